@@ -22,7 +22,8 @@ def _decimal_text(expr: str) -> str:
     return f"CASE WHEN regexp_full_match({expr}, '{DECIMAL_TEXT}') THEN TRY_CAST(trim({expr}) AS DOUBLE) END"
 
 
-def _days_after(epoch: dt.date, column: str) -> str:
+def days_after_sql(epoch: dt.date, column: str) -> str:
+    """SQL for ``epoch`` plus ``trunc(column)`` days, NULL when out of range."""
     lo, hi = to_epoch_days_range(epoch)
     return (
         f"CASE WHEN trunc({column}) BETWEEN {lo} AND {hi} "
@@ -65,7 +66,7 @@ SELECT
   CAST(year(dep) AS INTEGER) AS immigration_departure_year,
   airline AS immigration_airline
 FROM (
-  SELECT *, {_days_after(epoch, 'arrdate')} AS arr, {_days_after(epoch, 'depdate')} AS dep
+  SELECT *, {days_after_sql(epoch, 'arrdate')} AS arr, {days_after_sql(epoch, 'depdate')} AS dep
   FROM arrival_records
 ) r
 """

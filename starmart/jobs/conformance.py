@@ -117,18 +117,23 @@ REJECTED_ARRIVALS_SQL = (
     + "] AS fails FROM clean_arrivals f\n) WHERE len(list_filter(fails, lambda x: x IS NOT NULL)) > 0"
 )
 
-INTEGRITY_BEFORE_CONFORM_SQL = (
-    STAR_CTES_SQL
-    + "SELECT relation, orphan_keys, orphan_rows, orphan_rows = 0 AS passed FROM (\n"
-    + "\nUNION ALL\n".join(
-        f"""  SELECT '{rel}' AS relation, CAST(count(*) AS BIGINT) AS orphan_keys,
+def integrity_sql(fact_cte: str) -> str:
+    """The integrity report over one of the star's CTEs (``clean_arrivals`` or ``conformed_fact``)."""
+    return (
+        STAR_CTES_SQL
+        + "SELECT relation, orphan_keys, orphan_rows, orphan_rows = 0 AS passed FROM (\n"
+        + "\nUNION ALL\n".join(
+            f"""  SELECT '{rel}' AS relation, CAST(count(*) AS BIGINT) AS orphan_keys,
          CAST(coalesce(sum(n), 0) AS BIGINT) AS orphan_rows
-  FROM (SELECT f.{fc} AS k, count(*) AS n FROM clean_arrivals f
+  FROM (SELECT f.{fc} AS k, count(*) AS n FROM {fact_cte} f
         WHERE {_fail(fc, cte, dc)} GROUP BY f.{fc})"""
-        for rel, fc, cte, dc in FOREIGN_KEY_SQL
+            for rel, fc, cte, dc in FOREIGN_KEY_SQL
+        )
+        + "\n)"
     )
-    + "\n)"
-)
+
+
+INTEGRITY_BEFORE_CONFORM_SQL = integrity_sql("clean_arrivals")
 
 FACT_ROW_ACCOUNTING_SQL = (
     STAR_CTES_SQL

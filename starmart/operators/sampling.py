@@ -105,3 +105,28 @@ def stratified_keep_one(df: DataFrame, stratum: Column | str, fraction: float, s
         .select("__row.*")
     )
     return kept.unionByName(fallback)
+
+
+def export_sample(
+    df: DataFrame,
+    path: str,
+    n: int = 1000,
+    order_by: list[str] | None = None,
+    fmt: str = "parquet",
+    header: bool = False,
+    mode: str = "error",
+) -> None:
+    """Write the first ``n`` rows of ``df`` as one Parquet or delimited-text output.
+
+    The sample is bounded by ``n``, so it is written by a single task as one
+    file. Delimited text writes NULL as an empty field, with an optional header
+    line. ``mode='error'`` refuses an existing output.
+    """
+    rows = first_rows(df, n, order_by).coalesce(1)
+    writer = rows.write.mode(mode)
+    if fmt == "parquet":
+        writer.parquet(path)
+    elif fmt == "csv":
+        writer.option("header", header).csv(path)
+    else:
+        raise ValueError(f"unknown sample format {fmt!r}")

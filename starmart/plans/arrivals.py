@@ -383,3 +383,48 @@ CITIZENSHIP_KEY = ForeignKey("countries", "immigration_country_cit", "country_co
 def clean_dimensions(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The six cleaned dimensions from opened sources (keyed by source name)."""
     return {dim: cleaner(sources[src]) for dim, (src, cleaner) in DIMENSIONS.items()}
+
+
+# Declared schemas of the six cleaned dimensions, as written to the warehouse.
+DIMENSION_SCHEMAS = {
+    "demographics": StructType(
+        [
+            StructField("demo_state_code", StringType()),
+            StructField("demo_state", StringType()),
+            StructField("demo_median_age", DoubleType()),
+            StructField("demo_male_population", LongType()),
+            StructField("demo_total_population", LongType()),
+            StructField("demo_city", StringType()),
+            StructField("demo_race", StringType()),
+            StructField("demo_race_count", LongType()),
+            StructField("demo_other_races_count", LongType()),
+        ]
+    ),
+    "airports": StructType(
+        [
+            StructField("airport_ident", StringType()),
+            StructField("airport_type", StringType()),
+            StructField("airport_name", StringType()),
+            StructField("airport_elevation_ft", DoubleType()),
+        ]
+        + _strings(
+            "airport_continent",
+            "airport_iso_country",
+            "airport_region_country",
+            "airport_municipality",
+            "airport_gps_code",
+            "airport_iata_code",
+            "airport_local_code",
+            "airport_coordinates",
+        )
+    ),
+    "airlines": StructType(
+        [StructField("airline_id", LongType())]
+        + _strings(
+            "airline_name", "airline_iata", "airline_icao", "airline_callsign", "airline_country", "airline_active"
+        )
+    ),
+    "countries": StructType([StructField("country_code", IntegerType()), StructField("country_name", StringType())]),
+    "visa": StructType([StructField("visa_code", IntegerType()), StructField("visa_name", StringType())]),
+    "mode": StructType([StructField("mode_code", IntegerType()), StructField("mode_name", StringType())]),
+}

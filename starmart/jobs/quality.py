@@ -75,7 +75,7 @@ def dimension_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_conformance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source's columns and types against its declared schema."""
-    frames = parquet_catalog(tables_dir).open(spark)
+    frames = parquet_catalog(tables_dir).open(spark, declared=False)
     return schema_conformance_frame(
         spark,
         {TABLE_OF_SOURCE[n]: df for n, df in frames.items()},
@@ -86,7 +86,7 @@ def schema_conformance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine named sources opened with their declared formats: rows, columns, required columns present."""
     catalog = parquet_catalog(tables_dir)
-    return load_report(catalog.open(spark), catalog.specs)
+    return load_report(catalog.open(spark, declared=False), catalog.specs)
 
 
 # ------------------------------------------------------------------ SQL

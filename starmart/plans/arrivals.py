@@ -174,8 +174,8 @@ def raw_files_catalog(data_dir: str) -> Catalog:
 
 
 def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """One raw table from a folder of Parquet tables."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{table}.parquet"))
+    """One raw table from a folder of Parquet tables, read against its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(os.path.join(tables_dir, f"{table}.parquet"))
 
 
 # ---------------------------------------------------------------- fact

@@ -46,10 +46,15 @@ def canonical_columns(df: DataFrame, declared: StructType) -> DataFrame:
     return df.toDF(*[wanted.get(_norm(c), c) for c in df.columns])
 
 
-def open_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
-    """Open one source lazily; a missing path raises."""
+def open_source(spark: SparkSession, spec: SourceSpec, declared: bool = False) -> DataFrame:
+    """Open one source lazily; a missing path raises.
+
+    With ``declared`` a Parquet source is read against its declared schema
+    (schema on read), which skips the job that reads every file footer to
+    infer one. Without it the found schema is kept, so it can be checked.
+    """
     if spec.fmt == "parquet":
-        df = read_parquet_dataset(spark, spec.path)
+        df = read_parquet_dataset(spark, spec.path, spec.schema if declared else None)
     elif spec.fmt == "csv":
         df = read_delimited(spark, spec.path, sep=spec.sep)
     elif spec.fmt == "positional":
@@ -71,12 +76,13 @@ class Catalog:
 
     specs: dict[str, SourceSpec] = field(default_factory=dict)
 
-    def open(self, spark: SparkSession, names: list[str] | None = None) -> dict[str, DataFrame]:
-        return {n: open_source(spark, self.specs[n]) for n in (names or list(self.specs))}
+    def open(self, spark: SparkSession, names: list[str] | None = None, declared: bool = True) -> dict[str, DataFrame]:
+        """Open sources by name (all by default), against their declared schemas unless told not to."""
+        return {n: open_source(spark, self.specs[n], declared) for n in (names or list(self.specs))}
 
     def open_checked(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """Open every source and fail if a required column is missing or mistyped."""
-        frames = self.open(spark)
+        """Open every source as found and fail if a required column is missing or mistyped."""
+        frames = self.open(spark, declared=False)
         problems = []
         for name, df in frames.items():
             spec = self.specs[name]

@@ -53,21 +53,31 @@ def port_counts(fact: DataFrame) -> DataFrame:
     return fact.groupBy(PORT).agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def share_of_total(column: str) -> F.Column:
+    """``column`` over its total across all rows of a per-key aggregate.
+
+    The total is a window over the aggregate, so the fact is scanned once. The
+    window brings every per-key row into one task, which suits keys from a
+    bounded code list (ports, days), not keys that grow with the data.
+    """
+    return F.col(column) / F.sum(column).over(Window.partitionBy())
+
+
 def top_ports(fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` busiest ports, ties by port code; share of all rows.
 
-    The top-k runs over per-port counts. The total is a scalar subquery over
-    the same counts, not a join.
+    One scan of the fact: per-port counts (a partial aggregate on the map
+    side), the share over their total, then a top-k of ``n`` rows.
     """
-    counts = port_counts(fact)
-    total = counts.agg(F.sum("n_records")).scalar()
     order = [F.col("n_records").desc(), F.col(PORT).asc()]
-    top = counts.orderBy(*order).limit(n)
+    counts = port_counts(fact)
+    shared = counts.withColumn("share", share_of_total("n_records"))
+    top = shared.orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         F.col(PORT),
         F.col("n_records"),
-        (F.col("n_records") / total).alias("share"),
+        F.col("share"),
     )
 
 
@@ -239,5 +249,4 @@ def day_partition_counts(fact: DataFrame) -> DataFrame:
     per_day = fact.groupBy(F.col(DAY).alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct(PORT).alias("n_ports")
     )
-    total = per_day.agg(F.sum("n_rows")).scalar()
-    return per_day.withColumn("share", F.col("n_rows") / total)
+    return per_day.withColumn("share", share_of_total("n_rows"))

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.star_sql import CONFORMED_FACT_SQL, FOREIGN_KEY_SQL, STAR_CTES_SQL
 from starmart.operators.conform import integrity_report, orphans
-from starmart.plans import audit
+from starmart.plans import audit, warehouse
 from starmart.plans.arrivals import CITIZENSHIP_KEY, FOREIGN_KEYS
 from starmart.plans.star import Star
+from starmart.session import fresh_folder
 
 __all__ = ["CONFORMED_FACT_SQL"]
 
@@ -25,8 +26,17 @@ def conformed_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Arrival rows failing conformance, with the relations whose key did not resolve."""
-    return Star.from_tables(spark, tables_dir).rejected()
+    """Arrival rows failing conformance, with the relations whose key did not resolve.
+
+    The rows are written beside the conformed fact, partitioned the same way,
+    and returned as read back.
+    """
+    star = Star.from_tables(spark, tables_dir)
+    root = fresh_folder(spark, "conformance")
+    warehouse.write_fact(star.conformed(), warehouse.table_path(root, warehouse.FACT_DIR))
+    rejected_path = warehouse.table_path(root, warehouse.REJECTED_DIR)
+    warehouse.write_rejected(star.rejected(), rejected_path)
+    return warehouse.read_rejected(spark, rejected_path)
 
 
 def _orphans(spark: SparkSession, tables_dir: str, relation: str) -> DataFrame:

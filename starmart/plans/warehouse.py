@@ -4,6 +4,7 @@ Layout under a warehouse root::
 
     <root>/demographics ... <root>/mode    six dimension tables (Parquet)
     <root>/fact                            the conformed fact, one directory per arrival date
+    <root>/rejected                        rows that failed conformance, with the failed relations
     <root>/backfill_progress               days a backfill has finished (Parquet, appended)
 
 The dimensions are written before the fact. The fact is conformed against
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
 from starmart.operators.conform import all_ok, integrity_report, verdict
 from starmart.plans.arrivals import (
@@ -40,6 +41,7 @@ from starmart.plans.star import Star
 from starmart.sources.catalog import Catalog
 
 FACT_DIR = "fact"
+REJECTED_DIR = "rejected"
 PROGRESS_DIR = "backfill_progress"
 # Spark's directory name for rows whose partition value is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -48,6 +50,9 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 FACT_DATA_SCHEMA = StructType([f for f in FACT_SCHEMA.fields if f.name != PARTITION_COLUMN])
 FACT_READ_SCHEMA = StructType(FACT_DATA_SCHEMA.fields + [StructField(PARTITION_COLUMN, DateType())])
+REJECTED_DATA_SCHEMA = StructType(FACT_DATA_SCHEMA.fields + [StructField("failed_relations", ArrayType(StringType()))])
+REJECTED_READ_SCHEMA = StructType(REJECTED_DATA_SCHEMA.fields + [StructField(PARTITION_COLUMN, DateType())])
+REJECTED_COLUMNS = FACT_COLUMNS + ["failed_relations"]
 
 
 def table_path(root: str, name: str) -> str:
@@ -82,7 +87,7 @@ def write_dimensions(dims: dict[str, DataFrame], root: str, mode: str = "error")
     return paths
 
 
-def _fact_writer(fact: DataFrame, max_records_per_file: int):
+def _fact_writer(fact: DataFrame, max_records_per_file: int, columns: list[str] | None = None):
     """Fact rows routed by arrival date, with heavy days split.
 
     ``rebalance`` hash-partitions by date, so each day lands in few tasks and
@@ -92,7 +97,7 @@ def _fact_writer(fact: DataFrame, max_records_per_file: int):
     one task.
     """
     return (
-        fact.select(*FACT_COLUMNS)
+        fact.select(*(columns or FACT_COLUMNS))
         .hint("rebalance", PARTITION_COLUMN)
         .write.option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(PARTITION_COLUMN)
@@ -104,6 +109,11 @@ def write_fact(fact: DataFrame, path: str, mode: str = "error", max_records_per_
     _fact_writer(fact, max_records_per_file).mode(mode).parquet(path)
 
 
+def write_rejected(rejected: DataFrame, path: str, mode: str = "error") -> None:
+    """Rejected fact rows with their failed relations, laid out like the fact."""
+    _fact_writer(rejected, MAX_RECORDS_PER_FILE, REJECTED_COLUMNS).mode(mode).parquet(path)
+
+
 # ----------------------------------------------------------- read-back
 
 
@@ -117,6 +127,11 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT_READ_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows with their declared schema and column order."""
+    return spark.read.schema(REJECTED_READ_SCHEMA).parquet(path).select(*REJECTED_COLUMNS)
+
+
 def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(DIMENSION_SCHEMAS[name]).parquet(table_path(root, name))
 
@@ -168,7 +183,7 @@ def build_from_sources(
     epoch: dt.date = DEFAULT_EPOCH,
 ) -> BuildResult:
     """:func:`build` over sources that are already open (keyed by source name)."""
-    targets = [table_path(root, n) for n in DIMENSION_NAMES] + [table_path(root, FACT_DIR)]
+    targets = [table_path(root, n) for n in DIMENSION_NAMES + [FACT_DIR, REJECTED_DIR]]
     if mode == "error":
         existing = [p for p in targets if path_exists(spark, p)]
         if existing:
@@ -181,6 +196,7 @@ def build_from_sources(
 def _finish(spark: SparkSession, star: Star, root: str, mode: str) -> BuildResult:
     stored = star.with_dims(read_dimensions(spark, root))
     write_fact(stored.conformed(), table_path(root, FACT_DIR), mode)
+    write_rejected(stored.rejected(), table_path(root, REJECTED_DIR), mode)
     report = audit(spark, root)
     passed = verdict(report)
     if not passed:
@@ -203,9 +219,9 @@ def resume(
 
     A dimension counts as written only if its write committed (``_SUCCESS``)
     and it holds exactly the rows the cleaner gives now. Otherwise it is
-    rewritten. The fact is always rewritten with ``overwrite``, so old and new
-    files never mix. A second resume finds every dimension verified and
-    rewrites the same fact.
+    rewritten. The fact and the rejected rows are always rewritten with
+    ``overwrite``, so old and new files never mix. A second resume finds every
+    dimension verified and rewrites the same fact.
     """
     return resume_from_sources(spark, catalog.open_checked(spark), root, epoch)
 
@@ -283,8 +299,9 @@ def load_days(
     stored dimensions, and written with dynamic partition overwrite, so only
     the days that receive rows are replaced and every other day keeps its
     files. A day in ``days`` whose rows all fail conformance is cleared by
-    overwriting its directory with an empty table. Loading the same days again
-    gives the same fact.
+    overwriting its directory with an empty table. If the warehouse keeps
+    rejected rows, the same days of that table are replaced too. Loading the
+    same days again gives the same fact.
 
     ``stored`` is a :class:`Star` over the stored dimensions; pass one to reuse
     its measured key sets across many loads. ``surviving`` maps each day to
@@ -312,9 +329,26 @@ def load_days(
     for day in days:
         if day not in written:
             spark.createDataFrame([], FACT_DATA_SCHEMA).write.mode("overwrite").parquet(partition_dir(fact_path, day))
+    rejected_path = table_path(root, REJECTED_DIR)
+    if path_exists(spark, rejected_path):
+        _replace_days(spark, stored.rejected(batch), rejected_path, days, REJECTED_COLUMNS, REJECTED_DATA_SCHEMA)
     return spark.createDataFrame([(d, written.get(d, 0)) for d in days], LOAD_REPORT_SCHEMA)
 
 
+def _replace_days(spark, rows: DataFrame, path: str, days, columns: list[str], data_schema: StructType) -> None:
+    """Replace the requested days of a date-partitioned table; days without rows end empty."""
+    present = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
+    (
+        _fact_writer(rows, MAX_RECORDS_PER_FILE, columns)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(path)
+    )
+    for day in days:
+        if day not in present:
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(partition_dir(path, day))
+
+
 LOAD_REPORT_SCHEMA = "arrival_date date, n_rows bigint"
 
 

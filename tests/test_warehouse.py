@@ -36,6 +36,10 @@ def test_build_matches_conformed_fact_and_refuses_existing_output(spark, small_t
     expected = Star.from_tables(spark, small_tables).conformed()
     assert bag(result.fact.collect()) == bag(expected.collect())
     assert result.passed and result.report.count() == 6
+    rejected = warehouse.read_rejected(spark, os.path.join(scratch, "rejected"))
+    star = Star.from_tables(spark, small_tables)
+    assert bag(rejected.collect()) == bag(star.rejected().collect())
+    assert bag(result.fact.collect()) + bag(rejected.drop("failed_relations").collect()) == bag(star.fact.collect())
     with pytest.raises(FileExistsError):
         warehouse.build(spark, catalog, scratch)
     again = warehouse.build(spark, catalog, scratch, mode="overwrite")
@@ -81,8 +85,11 @@ def test_daily_load_replaces_only_its_days(spark, small_tables, scratch):
     report = warehouse.load_days(spark, raw, scratch, days)
     assert {r.arrival_date for r in report.collect()} == set(days)
     assert _files(other_dir) == before
-    full = Star.from_tables(spark, small_tables).conformed()
+    full_star = Star.from_tables(spark, small_tables)
+    full = full_star.conformed()
     assert bag(warehouse.read_fact(spark, fact_path).collect()) == bag(full.collect())
+    stored_rejected = warehouse.read_rejected(spark, os.path.join(scratch, "rejected"))
+    assert bag(stored_rejected.collect()) == bag(full_star.rejected().collect())
     # A day whose batch rows all fail conformance ends empty (visa code 4 matches no visa).
     failing = raw.withColumn("i94visa", F.lit(4.0))
     report = {r.arrival_date: r.n_rows for r in warehouse.load_days(spark, failing, scratch, [heavy]).collect()}

@@ -81,15 +81,15 @@ class Catalog:
         return {n: open_source(spark, self.specs[n], declared) for n in (names or list(self.specs))}
 
     def open_checked(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """Open every source as found and fail if a required column is missing or mistyped."""
+        """Open every source as found; fail if any declared column is missing or mistyped.
+
+        Extra columns are allowed; the cleaners never read them.
+        """
         frames = self.open(spark, declared=False)
         problems = []
         for name, df in frames.items():
-            spec = self.specs[name]
-            for row in schema_conformance(df, spec.schema):
-                if row[4] in ("missing", "type_mismatch") and (
-                    row[1] in spec.required or not spec.required
-                ):
+            for row in schema_conformance(df, self.specs[name].schema):
+                if row[4] in ("missing", "type_mismatch"):
                     problems.append(f"{name}.{row[1]}: {row[4]}")
         if problems:
             raise ValueError("sources do not match their declared schemas: " + ", ".join(problems))

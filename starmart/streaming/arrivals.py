@@ -2,7 +2,7 @@
 
 Every stream reads Parquet files of raw arrival records against the declared
 schema, which is fixed when the stream starts. A file that does not read as
-that schema fails the query instead of being skipped silently. Dimensions are
+Parquet fails the query instead of being skipped silently. Dimensions are
 static: the cleaned dimensions as stored in a warehouse, joined stream-to-static,
 with a key set broadcast only when its measured size allows.
 
@@ -49,11 +49,16 @@ DEFAULT_FILES_PER_BATCH = 4
 
 
 def record_stream(spark: SparkSession, input_dir: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """Raw arrival records from Parquet files as they land in ``input_dir``."""
+    """Raw arrival records from Parquet files as they land in ``input_dir``.
+
+    Every file that lands is read as Parquet with the declared schema. A file
+    that is not Parquet fails the micro-batch instead of being skipped, so
+    nothing is dropped silently. Names starting with ``_`` or ``.`` (commit
+    markers, temporary files) are ignored, as by every Spark file source.
+    """
     return (
         spark.readStream.schema(ARRIVAL_RECORDS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "*.parquet")
         .parquet(input_dir)
     )
 

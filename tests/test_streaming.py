@@ -63,3 +63,25 @@ def test_running_counts_dedup_and_orphans(spark, small_tables, scratch):
     assert bag(deduped.collect()) == bag(clean_arrivals(raw.dropDuplicates(["cicid"])).collect())
     batch = integrity_report(star.fact, star.keys, FOREIGN_KEYS).drop("passed")
     assert bag(streams.read_orphan_monitor(spark, orphan_out).collect()) == bag(batch.collect())
+
+
+def test_a_file_that_is_not_parquet_fails_the_stream(spark, small_tables, scratch):
+    star = Star.from_tables(spark, small_tables)
+    root = os.path.join(scratch, "wh")
+    warehouse.write_dimensions(star.dims, root)
+    incoming = os.path.join(scratch, "incoming")
+    read_table(spark, small_tables, "arrival_records").write.parquet(incoming)
+    with open(os.path.join(incoming, "stray.csv"), "w", encoding="utf-8") as fh:
+        fh.write("cicid,i94port\n1,AOI\n")
+    queries = streams.conformed_append(
+        spark, incoming, root, os.path.join(scratch, "fact"), os.path.join(scratch, "q"), os.path.join(scratch, "ckpt")
+    )
+    try:
+        streams.run_to_end(queries)
+        failed = False
+    except Exception:
+        failed = True
+    finally:
+        for q in queries:
+            q.stop()
+    assert failed

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from starmart.functions.parse import value_text
-from starmart.operators.conform import DEFAULT_MAX_BROADCAST_ROWS
+from starmart.operators.conform import DEFAULT_MAX_BROADCAST_ROWS, count_together
 
 _FLOATING = (DoubleType, FloatType)
 
@@ -68,37 +68,38 @@ def _hash_input(df: DataFrame, c: str) -> Column:
     return col
 
 
-def repeated_rows(df: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Whole rows that occur more than once, with their count ``n``.
+def _hashed(df: DataFrame) -> DataFrame:
+    hashed_in = [_hash_input(df, c) for c in df.columns]
+    return df.withColumns({"__h1": F.xxhash64(*hashed_in), "__h2": F.hash(*hashed_in)})
 
-    Exact, and designed so the full width of the table is shuffled only for
-    candidate rows:
 
-    1. Each row is reduced to two independent hashes, and the hashes are
-       grouped. Only 12 bytes per row cross the shuffle, and a partial
-       aggregate collapses copies within each task.
-    2. Hash pairs seen more than once are the candidates. If their measured
-       count is within the broadcast bound, they filter the table with a
-       broadcast semi join (no shuffle of the table). Only candidate rows are
-       then grouped exactly, which also removes hash collisions.
-    3. If there are too many candidates, the table is grouped exactly on all
-       columns directly.
+def hash_candidates(df: DataFrame) -> DataFrame:
+    """Pairs of row hashes seen more than once: rows that may be repeated.
+
+    Only the two hashes (12 bytes a row) cross the shuffle, and a partial
+    aggregate collapses copies within each task.
     """
-    cols = df.columns
-    hashed_in = [_hash_input(df, c) for c in cols]
-    h = df.select(F.xxhash64(*hashed_in).alias("__h1"), F.hash(*hashed_in).alias("__h2"))
-    candidates = h.groupBy("__h1", "__h2").count().where(F.col("count") > 1).select("__h1", "__h2")
-    if candidates.count() <= max_broadcast_rows:
-        narrowed = (
-            df.withColumns({"__h1": F.xxhash64(*hashed_in), "__h2": F.hash(*hashed_in)})
-            .join(F.broadcast(candidates), ["__h1", "__h2"], "left_semi")
-            .select(*[F.col(f"`{c}`") for c in cols])
-        )
+    return _hashed(df).groupBy("__h1", "__h2").count().where(F.col("count") > 1).select("__h1", "__h2")
+
+
+def repeated_rows(df: DataFrame, candidates: DataFrame | None, broadcast_ok: bool) -> DataFrame:
+    """Whole rows that occur more than once, with their count ``__n``.
+
+    Exact, and the full width of the table is shuffled only for candidate rows.
+    Each row is reduced to two independent hashes, and hash pairs seen more
+    than once are the candidates (:func:`hash_candidates`). When the candidate
+    set has been measured and is within the broadcast bound
+    (``broadcast_ok``), a broadcast semi join filters the table without a
+    shuffle. Only candidate rows are then grouped exactly, which also removes
+    hash collisions. Otherwise the table is grouped exactly on all columns
+    directly.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    if candidates is not None and broadcast_ok:
+        narrowed = _hashed(df).join(F.broadcast(candidates), ["__h1", "__h2"], "left_semi").select(*cols)
     else:
         narrowed = df
-    return narrowed.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__n")).where(
-        F.col("__n") > 1
-    )
+    return narrowed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
 
 
 def duplicate_profile(
@@ -109,11 +110,14 @@ def duplicate_profile(
     """Per table: repeated whole rows (kind ``row``) and repeated natural keys (kind ``key``).
 
     ``key_value`` joins the values with ``|`` in column order; NULLs compare
-    equal and print as empty text.
+    equal and print as empty text. The hash candidates of all tables are
+    measured together in one Spark job.
     """
+    candidates = {name: hash_candidates(df) for name, df in tables.items()}
+    sizes = count_together(candidates)
     parts = []
     for relation, df in tables.items():
-        rows = repeated_rows(df, max_broadcast_rows)
+        rows = repeated_rows(df, candidates[relation], sizes[relation] <= max_broadcast_rows)
         parts.append(
             rows.select(
                 F.lit(relation).alias("relation"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.star_sql import STAR_CTES_SQL
 from starmart.operators import profile, sampling
+from starmart.plans import audit
 from starmart.plans.arrivals import (
     DIMENSION_NAMES,
     FOREIGN_KEYS,
@@ -73,6 +74,12 @@ def dimension_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.key_uniqueness({fk.relation: (star.dims[fk.relation], fk.dim_column) for fk in FOREIGN_KEYS})
 
 
+def state_lookup_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two state lookups and the demographics state codes checked against each other."""
+    star = Star.from_tables(spark, tables_dir)
+    return audit.state_lookup_consistency(star.sources["states"], star.sources["cities"], star.dims["demographics"])
+
+
 def schema_conformance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source's columns and types against its declared schema."""
     frames = parquet_catalog(tables_dir).open(spark, declared=False)
@@ -190,3 +197,22 @@ SCHEMA_CONFORMANCE_CHECK_SQL = (
     + "FROM declared d FULL OUTER JOIN found f ON d.relation = f.relation"
     + " AND lower(trim(d.column_name)) = lower(trim(f.column_name))"
 )
+
+STATE_LOOKUP_CONSISTENCY_SQL = (
+    STAR_CTES_SQL
+    + """SELECT code, state_name, city_name, in_states, in_cities, in_demographics,
+  coalesce(upper(trim(state_name)) = upper(trim(city_name)), false) AS names_agree,
+  in_states AND in_cities AND in_demographics
+    AND coalesce(upper(trim(state_name)) = upper(trim(city_name)), false) AS consistent
+FROM (
+  SELECT code, min(CASE WHEN src = 'states' THEN name END) AS state_name,
+    min(CASE WHEN src = 'cities' THEN name END) AS city_name,
+    bool_or(src = 'states') AS in_states, bool_or(src = 'cities') AS in_cities,
+    bool_or(src = 'demographics') AS in_demographics
+  FROM (SELECT Abbreviation AS code, 'states' AS src, State AS name FROM state_codes
+        UNION ALL SELECT abr_city, 'cities', City FROM state_cities
+        UNION ALL SELECT demo_state_code, 'demographics', NULL FROM clean_demographics)
+  WHERE code IS NOT NULL
+  GROUP BY code
+)"""
+)

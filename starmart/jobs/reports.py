@@ -79,6 +79,17 @@ def approx_distinct_travellers_by_port(spark: SparkSession, tables_dir: str) ->
     return reports.approx_distinct_travellers_by_port(Star.from_tables(spark, tables_dir).fact)
 
 
+def citizenship_residence_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed arrivals whose citizenship and residence countries differ, per pair, with names."""
+    star = Star.from_tables(spark, tables_dir)
+    return reports.citizenship_residence_mismatch(star.conformed(), star.dims)
+
+
+def port_day_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How concentrated each arrival day is on its busiest ports."""
+    return reports.port_day_concentration(Star.from_tables(spark, tables_dir).conformed())
+
+
 _MIN_NAME = "(SELECT {key}, min({name}) AS {alias} FROM {cte} GROUP BY {key})"
 
 STAR_VIEW_SQL = (
@@ -194,3 +205,35 @@ DAY_PARTITION_COUNTS_SQL = (
   count(DISTINCT immigration_country_port) AS n_ports, count(*) / sum(count(*)) OVER () AS share
 FROM conformed_fact GROUP BY 1"""
 )
+
+CITIZENSHIP_RESIDENCE_MISMATCH_SQL = (
+    STAR_CTES_SQL
+    + """SELECT p.immigration_country_cit, cc.citizenship_country_name, p.immigration_country_origin,
+  oc.origin_country_name, p.n_records
+FROM (SELECT immigration_country_cit, immigration_country_origin, count(*) AS n_records FROM conformed_fact
+      WHERE immigration_country_cit IS NOT NULL AND immigration_country_origin IS NOT NULL
+        AND immigration_country_cit <> immigration_country_origin
+      GROUP BY 1, 2) p
+LEFT JOIN """
+    + _MIN_NAME.format(key="country_code", name="country_name", alias="citizenship_country_name", cte="clean_countries")
+    + """ cc ON cc.country_code = p.immigration_country_cit
+LEFT JOIN """
+    + _MIN_NAME.format(key="country_code", name="country_name", alias="origin_country_name", cte="clean_countries")
+    + " oc ON oc.country_code = p.immigration_country_origin"
+)
+
+PORT_DAY_CONCENTRATION_SQL = (
+    STAR_CTES_SQL
+    + """SELECT immigration_arrival_date AS arrival_date, CAST(sum(n) AS BIGINT) AS n_records, count(*) AS n_ports,
+  arg_min(immigration_country_port, rank) AS top_port, max(n) / sum(n) AS top_port_share,
+  CAST(min(CASE WHEN running * 2 >= day_total THEN rank END) AS INTEGER) AS ports_for_half
+FROM (
+  SELECT immigration_arrival_date, immigration_country_port, n,
+    row_number() OVER w AS rank,
+    sum(n) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+    sum(n) OVER (PARTITION BY immigration_arrival_date) AS day_total
+  FROM (SELECT immigration_arrival_date, immigration_country_port, count(*) AS n FROM conformed_fact GROUP BY 1, 2)
+  WINDOW w AS (PARTITION BY immigration_arrival_date ORDER BY n DESC, immigration_country_port)
+)
+GROUP BY immigration_arrival_date"""
+)

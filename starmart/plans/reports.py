@@ -250,3 +250,53 @@ def day_partition_counts(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct(PORT).alias("n_ports")
     )
     return per_day.withColumn("share", share_of_total("n_rows"))
+
+
+def citizenship_residence_mismatch(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Arrivals whose citizenship country differs from the residence country, per pair, with names.
+
+    Only rows where both codes are known count. The pairs are aggregated
+    first; the country names attach to the small result.
+    """
+    cit, res = F.col("immigration_country_cit"), F.col("immigration_country_origin")
+    pairs = (
+        fact.where(cit.isNotNull() & res.isNotNull() & (cit != res))
+        .groupBy(cit, res)
+        .agg(F.count(F.lit(1)).alias("n_records"))
+    )
+    named = attach(
+        pairs,
+        [
+            ("immigration_country_cit", one_row_per_key(dims["countries"], "country_code", {"country_name": "citizenship_country_name"})),
+            ("immigration_country_origin", one_row_per_key(dims["countries"], "country_code", {"country_name": "origin_country_name"})),
+        ],
+    )
+    return named.select(
+        "immigration_country_cit", "citizenship_country_name", "immigration_country_origin", "origin_country_name", "n_records"
+    )
+
+
+def port_day_concentration(fact: DataFrame) -> DataFrame:
+    """Per arrival day: rows, ports, the busiest port and its share, ports covering half the rows.
+
+    Ports are ranked by rows (ties by code) within each day over per-(day, port)
+    counts. A day's window partition therefore holds one row per port, however
+    heavy the day is.
+    """
+    counts = fact.groupBy(DAY, PORT).agg(F.count(F.lit(1)).alias("n"))
+    ranked_by = Window.partitionBy(DAY).orderBy(F.col("n").desc(), F.col(PORT).asc())
+    ranked = counts.select(
+        DAY,
+        PORT,
+        "n",
+        F.row_number().over(ranked_by).alias("rank"),
+        F.sum("n").over(ranked_by.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running"),
+        F.sum("n").over(Window.partitionBy(DAY)).alias("day_total"),
+    )
+    return ranked.groupBy(F.col(DAY).alias("arrival_date")).agg(
+        F.sum("n").alias("n_records"),
+        F.count(F.lit(1)).alias("n_ports"),
+        F.min_by(PORT, "rank").alias("top_port"),
+        (F.max("n") / F.sum("n")).alias("top_port_share"),
+        F.min(F.when(F.col("running") * 2 >= F.col("day_total"), F.col("rank"))).cast("int").alias("ports_for_half"),
+    )

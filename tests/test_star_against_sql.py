@@ -36,6 +36,9 @@ CASES = [
     (reports.carrier_activity, reports.CARRIER_ACTIVITY_SQL),
     (reports.top_carriers_per_port, reports.TOP_CARRIERS_PER_PORT_SQL),
     (reports.monthly_arrivals_rollup, reports.MONTHLY_ARRIVALS_ROLLUP_SQL),
+    (reports.citizenship_residence_mismatch, reports.CITIZENSHIP_RESIDENCE_MISMATCH_SQL),
+    (reports.port_day_concentration, reports.PORT_DAY_CONCENTRATION_SQL),
+    (quality.state_lookup_consistency, quality.STATE_LOOKUP_CONSISTENCY_SQL),
     (decoding.arrival_date_decode, decoding.ARRIVAL_DATE_DECODE_SQL),
     (decoding.expiration_date_parse, decoding.EXPIRATION_DATE_PARSE_SQL),
     (decoding.overstay_candidates, decoding.OVERSTAY_CANDIDATES_SQL),

@@ -48,17 +48,32 @@ def bag(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+# DuckDB type names and the Spark types that hold the same values.
+DUCK_TYPES = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "BOOLEAN": "boolean",
+    "VARCHAR[]": "array<string>",
+}
+
+
 def reference_rows(tables_dir: str, sql: str):
     con = duck(tables_dir)
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
+    types = [DUCK_TYPES.get(str(d[1]), str(d[1])) for d in rel.description]
+    return cols, types, rel.fetchall()
 
 
 def assert_matches_sql(df, tables_dir: str, sql: str) -> None:
-    """The DataFrame has the SQL result's column names and the same rows as a bag."""
-    cols, expected = reference_rows(tables_dir, sql)
+    """The DataFrame has the SQL result's column names and types and the same rows as a bag."""
+    cols, types, expected = reference_rows(tables_dir, sql)
     assert df.columns == cols, (df.columns, cols)
+    spark_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert spark_types == types, [(c, a, b) for c, a, b in zip(cols, spark_types, types) if a != b]
     got = [tuple(r) for r in df.collect()]
     b_got, b_exp = bag(got), bag(expected)
     if b_got != b_exp:

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
-from starmart.operators.conform import all_ok, integrity_report, verdict
+from starmart.operators.conform import all_ok, failed_relations, integrity_report, verdict
+from starmart.operators.reuse import persisted
 from starmart.plans.arrivals import (
     DEFAULT_EPOCH,
     DIMENSION_NAMES,
@@ -164,6 +165,7 @@ def build(
     root: str,
     mode: str = "error",
     epoch: dt.date = DEFAULT_EPOCH,
+    reuse_flags: bool = False,
 ) -> BuildResult:
     """Full build: read, clean, write dimensions, conform and write the fact, read back, audit.
 
@@ -171,8 +173,13 @@ def build(
     (a missing source path or column fails here). With ``mode='error'`` an
     existing output fails before anything is written. The build raises if the
     audit of the written warehouse does not pass.
+
+    The fact and the rejected rows are written by two passes over the raw
+    fact. With ``reuse_flags`` the fact is flagged once, persisted, and split
+    into both outputs. That is one pass, at the cost of holding the flagged
+    fact in executor memory and disk.
     """
-    return build_from_sources(spark, catalog.open_checked(spark), root, mode, epoch)
+    return build_from_sources(spark, catalog.open_checked(spark), root, mode, epoch, reuse_flags)
 
 
 def build_from_sources(
@@ -181,6 +188,7 @@ def build_from_sources(
     root: str,
     mode: str = "error",
     epoch: dt.date = DEFAULT_EPOCH,
+    reuse_flags: bool = False,
 ) -> BuildResult:
     """:func:`build` over sources that are already open (keyed by source name)."""
     targets = [table_path(root, n) for n in DIMENSION_NAMES + [FACT_DIR, REJECTED_DIR]]
@@ -190,13 +198,22 @@ def build_from_sources(
             raise FileExistsError(f"warehouse output already exists: {existing}")
     star = Star.from_sources(sources, epoch)
     write_dimensions(star.dims, root, mode)
-    return _finish(spark, star, root, mode)
+    return _finish(spark, star, root, mode, reuse_flags)
 
 
-def _finish(spark: SparkSession, star: Star, root: str, mode: str) -> BuildResult:
+def _finish(spark: SparkSession, star: Star, root: str, mode: str, reuse_flags: bool = False) -> BuildResult:
     stored = star.with_dims(read_dimensions(spark, root))
-    write_fact(stored.conformed(), table_path(root, FACT_DIR), mode)
-    write_rejected(stored.rejected(), table_path(root, REJECTED_DIR), mode)
+    if reuse_flags:
+        # One pass over the raw fact: flag it, keep it, and split it into kept and rejected rows.
+        with persisted(stored.flagged()) as flagged:
+            ok = all_ok(FOREIGN_KEYS)
+            write_fact(flagged.where(ok), table_path(root, FACT_DIR), mode)
+            rejected = flagged.where(~ok).withColumn("failed_relations", failed_relations(FOREIGN_KEYS))
+            write_rejected(rejected, table_path(root, REJECTED_DIR), mode)
+    else:
+        # Two independent passes: nothing is held between the writes.
+        write_fact(stored.conformed(), table_path(root, FACT_DIR), mode)
+        write_rejected(stored.rejected(), table_path(root, REJECTED_DIR), mode)
     report = audit(spark, root)
     passed = verdict(report)
     if not passed:

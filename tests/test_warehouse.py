@@ -160,3 +160,12 @@ def test_raw_day_filter_is_exact(spark):
         pushed = {r[0] for r in df.where(warehouse.raw_day_filter(DEFAULT_EPOCH, [day])).collect()}
         exact = {r[0] for r in df.where(days_after(DEFAULT_EPOCH, "arrdate") == F.lit(day)).collect()}
         assert pushed == exact, day
+
+
+def test_build_with_reused_flags_matches(spark, small_tables, scratch):
+    result = warehouse.build(spark, parquet_catalog(small_tables), scratch, reuse_flags=True)
+    star = Star.from_tables(spark, small_tables)
+    assert bag(result.fact.collect()) == bag(star.conformed().collect())
+    rejected = warehouse.read_rejected(spark, os.path.join(scratch, "rejected"))
+    assert bag(rejected.collect()) == bag(star.rejected().collect())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

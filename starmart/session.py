@@ -30,3 +30,25 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared root, unique to this call."""
     return f"{shared_root(spark)}/starmart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings the jobs are designed around, for a large cluster. They are
+# applied by whoever builds the session; nothing here changes a running session.
+CLUSTER_SETTINGS = {
+    # Adaptive execution: runtime join re-planning, partition coalescing, skew splitting.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Shuffle partitions sized for the largest stage; adaptive execution coalesces small ones.
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits of a size a task handles without spilling.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Broadcasts Spark picks by itself stay small; key sets are measured before any hint.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Daily loads replace only the days they write.
+    "spark.sql.sources.partitionOverwriteMode": "static",
+    # Results never depend on it, but casts that cannot succeed are written as try_cast anyway.
+    "spark.sql.ansi.enabled": "true",
+}

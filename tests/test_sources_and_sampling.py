@@ -152,3 +152,15 @@ def test_approx_stay_quantiles_rank_error(spark, tables):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (key, q)
+
+
+def test_preview_and_has_rows_on_empty_tables(spark, small_tables):
+    star = Star.from_tables(spark, small_tables)
+    empty = star.fact.where(F.lit(False))
+    tables = {"arrivals": star.fact, "nothing": empty}
+    previews = {r.relation: r.preview for r in sampling.preview(tables).collect()}
+    assert previews["nothing"] is None and previews["arrivals"].startswith("{")
+    flags = {r.relation: r.has_rows for r in sampling.has_rows(tables).collect()}
+    assert flags == {"arrivals": True, "nothing": False}
+    counts = {r.relation: r.n_rows for r in sampling.row_counts({("clean", "arrivals"): star.fact, ("clean", "nothing"): empty}).collect()}
+    assert counts["nothing"] == 0 and counts["arrivals"] == star.fact.count()

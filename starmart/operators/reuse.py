@@ -1,8 +1,9 @@
-"""Opt-in reuse of a DataFrame across several actions."""
+"""Opt-in reuse of a DataFrame across several actions, and independent actions run side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -23,3 +24,19 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         yield df
     finally:
         df.unpersist()
+
+
+def run_together(actions: list[Callable[[], object]], max_parallel: int = 8) -> list[object]:
+    """Run independent Spark actions at the same time and wait for all of them.
+
+    Each action is submitted from its own thread, so the scheduler can run
+    their stages side by side; Spark accepts jobs from several threads of one
+    session. Results come back in the order given. If an action fails, its
+    error is raised once every action has finished.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        wait(futures)
+    return [f.result() for f in futures]

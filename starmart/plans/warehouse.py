@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
 from starmart.operators.conform import all_ok, failed_relations, integrity_report, verdict
-from starmart.operators.reuse import persisted
+from starmart.operators.reuse import persisted, run_together
 from starmart.plans.arrivals import (
     DEFAULT_EPOCH,
     DIMENSION_NAMES,
@@ -80,11 +80,12 @@ def write_dimension(df: DataFrame, path: str, mode: str = "error") -> None:
 
 
 def write_dimensions(dims: dict[str, DataFrame], root: str, mode: str = "error") -> dict[str, str]:
-    """The six cleaned dimensions, each under ``<root>/<name>``."""
-    paths = {}
-    for name in DIMENSION_NAMES:
-        paths[name] = table_path(root, name)
-        write_dimension(dims[name], paths[name], mode)
+    """The six cleaned dimensions, each under ``<root>/<name>``, written side by side.
+
+    Returns once all six have committed.
+    """
+    paths = {name: table_path(root, name) for name in DIMENSION_NAMES}
+    run_together([lambda n=name: write_dimension(dims[n], paths[n], mode) for name in DIMENSION_NAMES])
     return paths
 
 
@@ -142,9 +143,14 @@ def read_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_dimension(spark, root, name) for name in DIMENSION_NAMES}
 
 
-def audit(spark: SparkSession, root: str) -> DataFrame:
-    """Integrity report of a written warehouse, read back with declared schemas."""
-    stored = Star({}, read_fact(spark, table_path(root, FACT_DIR)), read_dimensions(spark, root))
+def audit(spark: SparkSession, root: str, stored_dims: Star | None = None) -> DataFrame:
+    """Integrity report of a written warehouse, read back with declared schemas.
+
+    ``stored_dims`` may carry the dimensions already read back from ``root``
+    with their key sets measured, so they are not measured again.
+    """
+    fact = read_fact(spark, table_path(root, FACT_DIR))
+    stored = stored_dims.with_fact(fact) if stored_dims is not None else Star({}, fact, read_dimensions(spark, root))
     return integrity_report(stored.fact, stored.keys, FOREIGN_KEYS)
 
 
@@ -211,10 +217,14 @@ def _finish(spark: SparkSession, star: Star, root: str, mode: str, reuse_flags:
             rejected = flagged.where(~ok).withColumn("failed_relations", failed_relations(FOREIGN_KEYS))
             write_rejected(rejected, table_path(root, REJECTED_DIR), mode)
     else:
-        # Two independent passes: nothing is held between the writes.
-        write_fact(stored.conformed(), table_path(root, FACT_DIR), mode)
-        write_rejected(stored.rejected(), table_path(root, REJECTED_DIR), mode)
-    report = audit(spark, root)
+        # Two independent passes, side by side; nothing is held between them.
+        run_together(
+            [
+                lambda: write_fact(stored.conformed(), table_path(root, FACT_DIR), mode),
+                lambda: write_rejected(stored.rejected(), table_path(root, REJECTED_DIR), mode),
+            ]
+        )
+    report = audit(spark, root, stored)
     passed = verdict(report)
     if not passed:
         raise RuntimeError(f"integrity audit failed for warehouse {root}")

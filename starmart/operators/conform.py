@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +68,18 @@ class KeySets:
         df = self.frames[relation]
         return F.broadcast(df) if self.broadcastable[relation] else df
 
+    def persist(self) -> "KeySets":
+        """Keep the broadcastable key sets (bounded by the size check) for repeated use."""
+        for relation, df in self.frames.items():
+            if self.broadcastable[relation]:
+                df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        for relation, df in self.frames.items():
+            if self.broadcastable[relation]:
+                df.unpersist()
+
 
 def key_sets(
     dims: dict[str, DataFrame],

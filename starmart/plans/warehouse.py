@@ -20,6 +20,7 @@ the replacing. Nothing here deletes files itself.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -406,21 +407,32 @@ def backfill(
 ) -> DataFrame:
     """Load every arrival day, one day per load in ascending order (NULL last).
 
-    Each finished day is appended to ``<root>/backfill_progress``. A stopped
-    backfill therefore resumes at the first day not recorded there. The
-    dimensions must already be written under ``root``; their key sets are
-    measured once for all days. Returns the final fact.
+    Each finished day is appended to ``<root>/backfill_progress``, so a stopped
+    backfill resumes at the first day not recorded there. A day's progress row
+    is written while the next day loads. If the run stops between a load and
+    its progress row, that day is simply loaded again, which gives the same
+    result, because a load is idempotent. The dimensions must already be
+    written under ``root``. Their key sets are measured once and kept for the
+    whole backfill, so no day recomputes them. Returns the final fact.
     """
     progress = table_path(root, PROGRESS_DIR)
     done: set = set()
     if path_exists(spark, progress):
         done = {r["arrival_date"] for r in spark.read.parquet(progress).collect()}
     stored = Star({}, raw, read_dimensions(spark, root))
-    for day, n in day_plan(raw, stored, epoch):
-        if day in done:
-            continue
-        report = load_days(spark, raw, root, [day], epoch, stored, {day: n})
-        report.coalesce(1).write.mode("append").parquet(progress)
+    keys = stored.keys.persist()
+    try:
+        with ThreadPoolExecutor(max_workers=1) as recorder:
+            pending = []
+            for day, n in day_plan(raw, stored, epoch):
+                if day in done:
+                    continue
+                report = load_days(spark, raw, root, [day], epoch, stored, {day: n})
+                pending.append(recorder.submit(report.coalesce(1).write.mode("append").parquet, progress))
+            for f in pending:
+                f.result()
+    finally:
+        keys.unpersist()
     return read_fact(spark, table_path(root, FACT_DIR))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.star_sql import CONFORMED_FACT_SQL, FOREIGN_KEY_SQL, STAR_CTES_SQL
 from starmart.operators.conform import integrity_report, orphans
+from starmart.operators.reuse import run_together
 from starmart.plans import audit, warehouse
 from starmart.plans.arrivals import CITIZENSHIP_KEY, FOREIGN_KEYS
 from starmart.plans.star import Star
@@ -33,9 +34,13 @@ def rejected_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     star = Star.from_tables(spark, tables_dir)
     root = fresh_folder(spark, "conformance")
-    warehouse.write_fact(star.conformed(), warehouse.table_path(root, warehouse.FACT_DIR))
     rejected_path = warehouse.table_path(root, warehouse.REJECTED_DIR)
-    warehouse.write_rejected(star.rejected(), rejected_path)
+    run_together(
+        [
+            lambda: warehouse.write_fact(star.conformed(), warehouse.table_path(root, warehouse.FACT_DIR)),
+            lambda: warehouse.write_rejected(star.rejected(), rejected_path),
+        ]
+    )
     return warehouse.read_rejected(spark, rejected_path)
 
 

@@ -338,43 +338,51 @@ def load_days(
     requested day: the rows written for it.
     """
     fact_path = table_path(root, FACT_DIR)
+    rejected_path = table_path(root, REJECTED_DIR)
     pushed = raw_day_filter(epoch, days)
     source = raw.where(pushed) if pushed is not None else raw
     batch = clean_arrivals(source, epoch).where(in_days(PARTITION_COLUMN, days))
     if stored is None:
         stored = Star({}, batch, read_dimensions(spark, root))
-    conformed = stored.conformed(batch)
-    if surviving is None:
-        # Rows per day that survive conformance: at most one row per requested day.
-        surviving = {r[0]: r[1] for r in conformed.groupBy(PARTITION_COLUMN).count().collect()}
+    keep_rejected = path_exists(spark, rejected_path)
+    rejected_days: set = set()
+    if surviving is None or keep_rejected:
+        # Kept and rejected rows per day in one pass: at most one row per requested day.
+        ok = all_ok(FOREIGN_KEYS)
+        per_day = (
+            stored.flagged(batch)
+            .groupBy(PARTITION_COLUMN)
+            .agg(F.count_if(ok).alias("kept"), F.count_if(~ok).alias("rejected"))
+            .collect()
+        )
+        surviving = {r[0]: r["kept"] for r in per_day}
+        rejected_days = {r[0] for r in per_day if r["rejected"] > 0}
     written = {d: n for d, n in surviving.items() if d in days and n > 0}
-    (
-        _fact_writer(conformed, MAX_RECORDS_PER_FILE)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(fact_path)
-    )
+    writes = [lambda: _overwrite_days(stored.conformed(batch), fact_path, FACT_COLUMNS)]
+    if keep_rejected:
+        writes.append(lambda: _overwrite_days(stored.rejected(batch), rejected_path, REJECTED_COLUMNS))
+    run_together(writes)
     for day in days:
         if day not in written:
-            spark.createDataFrame([], FACT_DATA_SCHEMA).write.mode("overwrite").parquet(partition_dir(fact_path, day))
-    rejected_path = table_path(root, REJECTED_DIR)
-    if path_exists(spark, rejected_path):
-        _replace_days(spark, stored.rejected(batch), rejected_path, days, REJECTED_COLUMNS, REJECTED_DATA_SCHEMA)
+            _clear_day(spark, fact_path, day, FACT_DATA_SCHEMA)
+        if keep_rejected and day not in rejected_days:
+            _clear_day(spark, rejected_path, day, REJECTED_DATA_SCHEMA)
     return spark.createDataFrame([(d, written.get(d, 0)) for d in days], LOAD_REPORT_SCHEMA)
 
 
-def _replace_days(spark, rows: DataFrame, path: str, days, columns: list[str], data_schema: StructType) -> None:
-    """Replace the requested days of a date-partitioned table; days without rows end empty."""
-    present = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
+def _overwrite_days(rows: DataFrame, path: str, columns: list[str]) -> None:
+    """Replace exactly the days present in ``rows`` (dynamic partition overwrite)."""
     (
         _fact_writer(rows, MAX_RECORDS_PER_FILE, columns)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path)
     )
-    for day in days:
-        if day not in present:
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(partition_dir(path, day))
+
+
+def _clear_day(spark: SparkSession, path: str, day: dt.date | None, data_schema: StructType) -> None:
+    """Leave one day of a date-partitioned table empty: Spark overwrites its directory with no rows."""
+    spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(partition_dir(path, day))
 
 
 LOAD_REPORT_SCHEMA = "arrival_date date, n_rows bigint"

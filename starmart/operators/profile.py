@@ -102,6 +102,10 @@ def repeated_rows(df: DataFrame, candidates: DataFrame | None, broadcast_ok: boo
     return narrowed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
 
 
+# Tables up to this many rows are grouped exactly at once; the hash pass pays off only above it.
+EXACT_GROUPING_ROWS = 1_000_000
+
+
 def duplicate_profile(
     tables: dict[str, DataFrame],
     natural_keys: dict[str, list[str]],
@@ -110,14 +114,17 @@ def duplicate_profile(
     """Per table: repeated whole rows (kind ``row``) and repeated natural keys (kind ``key``).
 
     ``key_value`` joins the values with ``|`` in column order; NULLs compare
-    equal and print as empty text. The hash candidates of all tables are
-    measured together in one Spark job.
+    equal and print as empty text. One Spark job measures every table's rows
+    and hash candidates. A small table is then grouped exactly at once, and a
+    large one goes through its hash candidates (:func:`repeated_rows`).
     """
     candidates = {name: hash_candidates(df) for name, df in tables.items()}
-    sizes = count_together(candidates)
+    sizes = count_together({**{f"rows:{n}": df for n, df in tables.items()}, **candidates})
     parts = []
     for relation, df in tables.items():
-        rows = repeated_rows(df, candidates[relation], sizes[relation] <= max_broadcast_rows)
+        small = sizes[f"rows:{relation}"] <= EXACT_GROUPING_ROWS
+        via_hashes = None if small else candidates[relation]
+        rows = repeated_rows(df, via_hashes, sizes[relation] <= max_broadcast_rows)
         parts.append(
             rows.select(
                 F.lit(relation).alias("relation"),

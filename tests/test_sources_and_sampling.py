@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from oracle import bag
-from starmart.operators import sampling
+from starmart.operators import profile, sampling
 from starmart.plans import reports
 from starmart.plans.arrivals import AIRLINE_DAT_SCHEMA, ARRIVAL_RECORDS_SCHEMA, PARTITION_COLUMN, read_table
 from starmart.plans.star import Star
@@ -164,3 +164,11 @@ def test_preview_and_has_rows_on_empty_tables(spark, small_tables):
     assert flags == {"arrivals": True, "nothing": False}
     counts = {r.relation: r.n_rows for r in sampling.row_counts({("clean", "arrivals"): star.fact, ("clean", "nothing"): empty}).collect()}
     assert counts["nothing"] == 0 and counts["arrivals"] == star.fact.count()
+
+
+def test_repeated_rows_same_with_and_without_hash_pass(spark, odd_tables):
+    raw = read_table(spark, odd_tables, "arrival_records")
+    direct = profile.repeated_rows(raw, None, True)
+    hashed = profile.repeated_rows(raw, profile.hash_candidates(raw), True)
+    assert bag(direct.collect()) == bag(hashed.collect())
+    assert direct.count() > 0

@@ -6,6 +6,7 @@ Layout under a warehouse root::
     <root>/fact                            the conformed fact, one directory per arrival date
     <root>/rejected                        rows that failed conformance, with the failed relations
     <root>/backfill_progress               days a backfill has finished (Parquet, appended)
+    <root>/backfill_staging                raw records partitioned by arrival day, for a backfill
 
 The dimensions are written before the fact. The fact is conformed against
 the dimensions as stored, not against a second evaluation of the cleaners.
@@ -29,7 +30,9 @@ from pyspark.sql.types import ArrayType, DateType, StringType, StructField, Stru
 
 from starmart.operators.conform import all_ok, failed_relations, integrity_report, verdict
 from starmart.operators.reuse import persisted, run_together
+from starmart.functions.parse import days_after
 from starmart.plans.arrivals import (
+    ARRIVAL_RECORDS_SCHEMA,
     DEFAULT_EPOCH,
     DIMENSION_NAMES,
     DIMENSION_SCHEMAS,
@@ -45,6 +48,9 @@ from starmart.sources.catalog import Catalog
 FACT_DIR = "fact"
 REJECTED_DIR = "rejected"
 PROGRESS_DIR = "backfill_progress"
+STAGING_DIR = "backfill_staging"
+# Partition column of the staged raw records: their decoded arrival date.
+STAGE_DAY = "arrival_day"
 # Spark's directory name for rows whose partition value is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Upper bound on rows per fact file; a heavy day is spread over several files.
@@ -407,6 +413,27 @@ def day_plan(raw: DataFrame, stored: Star, epoch: dt.date = DEFAULT_EPOCH) -> li
     return dated + [(None, r[1]) for r in rows if r[0] is None]
 
 
+def stage_by_day(spark: SparkSession, raw: DataFrame, path: str, epoch: dt.date = DEFAULT_EPOCH) -> DataFrame:
+    """The raw records partitioned by their decoded arrival date, written once to ``path``.
+
+    Later reads of one day prune to that day's directory, so loading every day
+    separately costs one pass over the input in total, not one pass per day.
+    A staging table that already committed is reused, which lets a stopped
+    backfill resume without staging again.
+    """
+    if not is_complete(spark, path):
+        staged = raw.withColumn(STAGE_DAY, days_after(epoch, "arrdate"))
+        (
+            staged.hint("rebalance", STAGE_DAY)
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .partitionBy(STAGE_DAY)
+            .parquet(path)
+        )
+    schema = StructType(ARRIVAL_RECORDS_SCHEMA.fields + [StructField(STAGE_DAY, DateType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def backfill(
     spark: SparkSession,
     raw: DataFrame,
@@ -415,27 +442,33 @@ def backfill(
 ) -> DataFrame:
     """Load every arrival day, one day per load in ascending order (NULL last).
 
-    Each finished day is appended to ``<root>/backfill_progress``, so a stopped
+    The records are first staged by arrival day under ``<root>/backfill_staging``
+    (:func:`stage_by_day`), so each day's load reads only its own day. Each
+    finished day is appended to ``<root>/backfill_progress``, so a stopped
     backfill resumes at the first day not recorded there. A day's progress row
     is written while the next day loads. If the run stops between a load and
     its progress row, that day is simply loaded again, which gives the same
     result, because a load is idempotent. The dimensions must already be
     written under ``root``. Their key sets are measured once and kept for the
-    whole backfill, so no day recomputes them. Returns the final fact.
+    whole backfill, so no day recomputes them. Returns the final fact. The
+    staging table stays in place for resumption and can be dropped once the
+    backfill has finished.
     """
     progress = table_path(root, PROGRESS_DIR)
     done: set = set()
     if path_exists(spark, progress):
         done = {r["arrival_date"] for r in spark.read.parquet(progress).collect()}
+    staged = stage_by_day(spark, raw, table_path(root, STAGING_DIR), epoch)
     stored = Star({}, raw, read_dimensions(spark, root))
     keys = stored.keys.persist()
     try:
         with ThreadPoolExecutor(max_workers=1) as recorder:
             pending = []
-            for day, n in day_plan(raw, stored, epoch):
+            for day, n in day_plan(staged.drop(STAGE_DAY), stored, epoch):
                 if day in done:
                     continue
-                report = load_days(spark, raw, root, [day], epoch, stored, {day: n})
+                one_day = staged.where(in_days(STAGE_DAY, [day])).drop(STAGE_DAY)
+                report = load_days(spark, one_day, root, [day], epoch, stored, {day: n})
                 pending.append(recorder.submit(report.coalesce(1).write.mode("append").parquet, progress))
             for f in pending:
                 f.result()

@@ -178,7 +178,9 @@ def record_dedup(
     """
     raw = record_stream(spark, input_dir, files_per_batch)
     if dedup_watermark:
-        timed = raw.withColumn("__event", F.timestamp_seconds((F.col("arrdate") - F.lit(3653)) * 86400))
+        # Arrival time as an event time: days from the epoch, shifted to the Unix epoch.
+        shift = (dt.date(1970, 1, 1) - epoch).days
+        timed = raw.withColumn("__event", F.timestamp_seconds((F.col("arrdate") - F.lit(shift)) * 86400))
         unique = timed.withWatermark("__event", dedup_watermark).dropDuplicatesWithinWatermark(["cicid"]).drop("__event")
     else:
         unique = raw.dropDuplicates(["cicid"])

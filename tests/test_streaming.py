@@ -85,3 +85,14 @@ def test_a_file_that_is_not_parquet_fails_the_stream(spark, small_tables, scratc
         for q in queries:
             q.stop()
     assert failed
+
+
+def test_dedup_with_watermark_keeps_one_row_per_record(spark, small_tables, scratch):
+    incoming = os.path.join(scratch, "incoming")
+    raw, waves = _waves(spark, small_tables, incoming)
+    out, ckpt = os.path.join(scratch, "dedup"), os.path.join(scratch, "ckpt")
+    for wave in waves:
+        wave()
+        streams.run_to_end([streams.record_dedup(spark, incoming, out, ckpt, files_per_batch=2, dedup_watermark="400 days")])
+    deduped = streams.read_dedup_output(spark, out)
+    assert deduped.count() == raw.select("cicid").distinct().count()

@@ -33,10 +33,14 @@ from starmart.sources.catalog import Catalog
 
 @dataclass
 class Star:
-    """Sources (by source name), the cleaned fact and the six cleaned dimensions."""
+    """Sources (by source name), the cleaned fact and the six cleaned dimensions.
+
+    ``fact`` may be None when the star only supplies stored dimensions (and
+    their key sets) to facts passed in later, as in daily loads and streams.
+    """
 
     sources: dict[str, DataFrame]
-    fact: DataFrame
+    fact: DataFrame | None
     dims: dict[str, DataFrame]
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     _keys: KeySets | None = field(default=None, repr=False)

@@ -349,7 +349,7 @@ def load_days(
     source = raw.where(pushed) if pushed is not None else raw
     batch = clean_arrivals(source, epoch).where(in_days(PARTITION_COLUMN, days))
     if stored is None:
-        stored = Star({}, batch, read_dimensions(spark, root))
+        stored = Star({}, None, read_dimensions(spark, root))
     keep_rejected = path_exists(spark, rejected_path)
     rejected_days: set = set()
     if surviving is None or keep_rejected:
@@ -459,7 +459,7 @@ def backfill(
     if path_exists(spark, progress):
         done = {r["arrival_date"] for r in spark.read.parquet(progress).collect()}
     staged = stage_by_day(spark, raw, table_path(root, STAGING_DIR), epoch)
-    stored = Star({}, raw, read_dimensions(spark, root))
+    stored = Star({}, None, read_dimensions(spark, root))
     keys = stored.keys.persist()
     try:
         with ThreadPoolExecutor(max_workers=1) as recorder:

@@ -11,10 +11,10 @@ rather than to the dimension itself. That has two effects:
 
 A key set is broadcast only after its row count has been measured and found
 within ``max_broadcast_rows``. That way the fact is never shuffled for a
-dimension of bounded size. A larger key set gets no hint, and Spark plans a
-shuffle join. With adaptive execution that join can still become a broadcast
-at run time, and a hot fact key is split across tasks by the skew-join rule,
-which covers left semi, left anti and left outer joins.
+dimension of bounded size. A larger key set is checkpointed and gets no hint,
+so Spark plans a shuffle join. With adaptive execution that join can still
+become a broadcast at run time, and a hot fact key is split across tasks by the
+skew-join rule, which covers left semi, left anti and left outer joins.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import shared_root
+
 # Largest key set broadcast without a shuffle. At a few dozen bytes per key
 # this keeps a broadcast hash relation in the tens of megabytes.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
@@ -86,10 +88,23 @@ def key_sets(
     foreign_keys: list[ForeignKey] | tuple[ForeignKey, ...],
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> KeySets:
-    """Build and measure the key set of every dimension named by ``foreign_keys``."""
+    """Build and measure the key set of every dimension named by ``foreign_keys``.
+
+    A key set over the broadcast bound is checkpointed to the session's shared
+    checkpoint folder. Its ``distinct`` would otherwise hand the join a side
+    that is already hash-partitioned, which Spark reuses, and adaptive
+    execution splits skewed partitions only when both join sides come straight
+    from a shuffle. Read back from the checkpoint, the key set is shuffled like
+    the fact, so a hot fact key gets split across tasks.
+    """
     frames = {fk.relation: key_set(dims[fk.relation], fk.dim_column) for fk in foreign_keys}
     sizes = count_together(frames)
-    return KeySets(frames, {r: sizes[r] <= max_broadcast_rows for r in frames}, sizes)
+    broadcastable = {r: sizes[r] <= max_broadcast_rows for r in frames}
+    for relation, ok in broadcastable.items():
+        if not ok:
+            shared_root(frames[relation].sparkSession)
+            frames[relation] = frames[relation].checkpoint(eager=True)
+    return KeySets(frames, broadcastable, sizes)
 
 
 def conform(fact: DataFrame, keys: KeySets, foreign_keys) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starmart.jobs import conformance, quality, reports
 from starmart.plans import warehouse
-from starmart.plans.arrivals import DEFAULT_EPOCH, PARTITION_COLUMN, read_table
+from starmart.operators.conform import conform, key_sets
+from starmart.plans.arrivals import DEFAULT_EPOCH, FOREIGN_KEYS, PARTITION_COLUMN, read_table
 from starmart.plans.star import Star
 
 
@@ -69,3 +70,40 @@ def test_raw_day_filter_reaches_parquet(spark, small_tables):
     raw = read_table(spark, small_tables, "arrival_records")
     df = raw.where(warehouse.raw_day_filter(DEFAULT_EPOCH, [dt.date(2016, 4, 1)]))
     assert "PushedFilters: [IsNotNull(arrdate), GreaterThanOrEqual(arrdate" in _plan(df)
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_key_is_split_when_key_sets_are_not_broadcast(spark, tables):
+    previous = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    for k, v in SKEW_SETTINGS.items():
+        spark.conf.set(k, v)
+    try:
+        star = Star.from_tables(spark, tables)
+        port = "immigration_country_port"
+        # Half the rows moved onto one port, spread over many map tasks as a large input would be.
+        hot = star.fact.repartition(40).withColumn(
+            port, F.when(F.xxhash64("immigration_id") % 2 == 0, F.lit("AOI")).otherwise(F.col(port))
+        )
+        fks = [fk for fk in FOREIGN_KEYS if fk.relation == "airports"]
+        keys = key_sets(star.dims, fks, max_broadcast_rows=0)
+        out = conform(hot, keys, fks)
+        rows = out.collect()
+        plan = _plan(out)
+        assert "SortMergeJoin" in plan and "skew" in plan.lower()
+        expected = conform(hot, key_sets(star.dims, fks), fks).count()
+        assert len(rows) == expected
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

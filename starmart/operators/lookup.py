@@ -3,9 +3,9 @@
 A lookup whose key repeats would multiply rows in a plain join. So the lookup
 is first reduced to exactly one row per key, taking the smallest value of each
 attached column. Then it is left-joined. The reduced lookup is broadcast only
-when its measured row count is within a bound. Above the bound the join falls
-back to a shuffle join, which adaptive execution may still turn into a
-broadcast.
+when its measured row count is within a bound. Above the bound it is
+checkpointed and joined with a shuffle join, in which adaptive execution can
+split a hot key of the large table or still turn the join into a broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import DEFAULT_MAX_BROADCAST_ROWS, count_together
+from starmart.session import shared_root
 
 
 def one_row_per_key(lookup: DataFrame, key: str, values: dict[str, str]) -> DataFrame:
@@ -44,8 +45,11 @@ def attach(
     out = table
     for i, (column, lookup) in enumerate(attachments):
         k = f"__lookup_key_{i}"
-        side = lookup.withColumnRenamed("__lookup_key", k)
         if sizes[str(i)] <= max_broadcast_rows:
-            side = F.broadcast(side)
+            side = F.broadcast(lookup.withColumnRenamed("__lookup_key", k))
+        else:
+            # Read back from a checkpoint, so adaptive execution can split a hot key of ``table``.
+            shared_root(lookup.sparkSession)
+            side = lookup.checkpoint(eager=True).withColumnRenamed("__lookup_key", k)
         out = out.join(side, F.col(column) == F.col(k), "left").drop(k)
     return out

@@ -15,6 +15,7 @@ from starmart.operators.conform import (
     orphans,
     reject,
 )
+from starmart.operators.lookup import attach, one_row_per_key
 from starmart.plans.arrivals import FOREIGN_KEYS
 from starmart.plans.star import Star
 
@@ -92,3 +93,12 @@ def test_arrivals_integrity_fails_before_and_passes_after(spark, tables):
     after = integrity_report(star.conformed(), star.keys, FOREIGN_KEYS).collect()
     assert not all(r.passed for r in before)
     assert all(r.passed for r in after) and len(after) == 6
+
+
+def test_attach_without_broadcast_matches(spark, tables):
+    star = Star.from_tables(spark, tables)
+    names = one_row_per_key(star.dims["countries"], "country_code", {"country_name": "origin_country_name"})
+    small = attach(star.fact, [("immigration_country_origin", names)])
+    big = attach(star.fact, [("immigration_country_origin", names)], max_broadcast_rows=0)
+    assert bag(small.collect()) == bag(big.collect())
+    assert small.count() == star.fact.count()

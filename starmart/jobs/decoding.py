@@ -8,7 +8,6 @@ Most are map-only over one scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.functions.parse import DECIMAL_TEXT
 from starmart.jobs.star_sql import STAR_CTES_SQL, clean_arrivals_sql, days_after_sql
@@ -49,8 +48,7 @@ def airport_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Travellers (admission numbers) arriving more than once, with first and last arrival."""
-    raw = read_table(spark, tables_dir, "arrival_records")
-    return decode.repeated_admissions(clean_arrivals(raw).withColumn("record_key", F.col("immigration_id")))
+    return decode.repeated_admissions(clean_arrivals(read_table(spark, tables_dir, "arrival_records")))
 
 
 def input_cap(spark: SparkSession, tables_dir: str) -> DataFrame:

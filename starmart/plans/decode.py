@@ -157,7 +157,7 @@ def airport_locations(airports: DataFrame) -> DataFrame:
     )
 
 
-def repeated_admissions(fact_with_ids: DataFrame) -> DataFrame:
+def repeated_admissions(fact: DataFrame, record_id: str = "immigration_id") -> DataFrame:
     """Admission numbers held by more than one distinct record, with first and last arrival.
 
     Exact copies (same record id) count once, because records are counted
@@ -167,9 +167,9 @@ def repeated_admissions(fact_with_ids: DataFrame) -> DataFrame:
     of records is spread over many tasks.
     """
     return (
-        fact_with_ids.groupBy("immigration_admission_number")
+        fact.groupBy("immigration_admission_number")
         .agg(
-            F.count_distinct("record_key").alias("n_records"),
+            F.count_distinct(record_id).alias("n_records"),
             F.min("immigration_arrival_date").alias("first_arrival"),
             F.max("immigration_arrival_date").alias("last_arrival"),
             F.count_distinct("immigration_country_port").alias("n_ports"),

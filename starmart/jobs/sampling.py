@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.sampling import bernoulli, export_sample, stratified_keep_one
+from starmart.operators.sampling import bernoulli, export_sample, stratified_keep_one, with_draw
 from starmart.plans.arrivals import ARRIVAL_RECORDS_SCHEMA, PARTITION_COLUMN, read_table
 from starmart.plans.star import Star
 from starmart.session import fresh_folder
@@ -34,9 +34,14 @@ def bernoulli_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_day_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conformed arrivals sampled at 0.01 per arrival day, every day keeping at least one row."""
-    conformed = Star.from_tables(spark, tables_dir).conformed()
-    return stratified_keep_one(conformed, PARTITION_COLUMN, SAMPLE_FRACTION, SAMPLE_SEED)
+    """Conformed arrivals sampled at 0.01 per arrival day, every day keeping at least one row.
+
+    The draws are taken as the arrivals are read, before conformance, so they
+    do not depend on how the conformance joins are executed.
+    """
+    star = Star.from_tables(spark, tables_dir)
+    conformed = star.conformed(with_draw(star.fact, SAMPLE_SEED, "draw"))
+    return stratified_keep_one(conformed, PARTITION_COLUMN, SAMPLE_FRACTION, SAMPLE_SEED, draw="draw")
 
 
 SAMPLE_EXPORT_PARQUET_SQL = "SELECT * FROM arrival_records ORDER BY cicid LIMIT 1000"

@@ -79,21 +79,32 @@ def bernoulli(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def stratified_keep_one(df: DataFrame, stratum: Column | str, fraction: float, seed: int) -> DataFrame:
+def with_draw(df: DataFrame, seed: int, column: str = "__u") -> DataFrame:
+    """``df`` with a uniform [0, 1) draw per row, taken where the rows are read.
+
+    Draw before any shuffle. The values then depend only on the input splits,
+    so every re-evaluation and every task retry sees the same draws.
+    """
+    return df.withColumn(column, F.rand(seed))
+
+
+def stratified_keep_one(
+    df: DataFrame, stratum: Column | str, fraction: float, seed: int, draw: str | None = None
+) -> DataFrame:
     """Per stratum, each row kept with probability ``fraction``; a stratum left empty keeps one row.
 
-    Every row draws ``u`` uniform in [0, 1) once, before anything else touches
-    it, and carries it along. A row is kept when ``u < fraction``. For a
-    stratum where no row is kept, the row with the smallest ``u`` is added
-    instead. That row comes from a ``min_by`` aggregate, which works map-side,
-    so a heavy stratum costs one candidate row per task rather than being
-    gathered in one place.
+    Each row has a draw ``u`` uniform in [0, 1), either the existing column
+    ``draw`` (see :func:`with_draw`) or one drawn here. A row is kept when
+    ``u < fraction``. For a stratum where no row is kept, the row with the
+    smallest ``u`` is added instead. That row comes from a ``min_by``
+    aggregate, which works map-side, so a heavy stratum costs one candidate
+    row per task rather than being gathered in one place.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
-    cols = df.columns
+    cols = [c for c in df.columns if c != draw]
     key = F.col(stratum) if isinstance(stratum, str) else stratum
-    drawn = df.withColumn("__u", F.rand(seed)).withColumn("__stratum", key)
+    drawn = (df.withColumnRenamed(draw, "__u") if draw else with_draw(df, seed)).withColumn("__stratum", key)
     kept = drawn.where(F.col("__u") < fraction).select(*cols)
     fallback = (
         drawn.groupBy("__stratum")

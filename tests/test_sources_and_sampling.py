@@ -172,3 +172,15 @@ def test_repeated_rows_same_with_and_without_hash_pass(spark, odd_tables):
     hashed = profile.repeated_rows(raw, profile.hash_candidates(raw), True)
     assert bag(direct.collect()) == bag(hashed.collect())
     assert direct.count() > 0
+
+
+def test_stratified_sample_with_early_draw_is_stable(spark, tables):
+    star = Star.from_tables(spark, tables)
+    fact = star.conformed(sampling.with_draw(star.fact, 5, "draw"))
+    a = sampling.stratified_keep_one(fact, PARTITION_COLUMN, 0.01, 5, draw="draw")
+    b = sampling.stratified_keep_one(fact, PARTITION_COLUMN, 0.01, 5, draw="draw")
+    assert "draw" not in a.columns
+    assert bag(a.collect()) == bag(b.collect())
+    assert {r[0] for r in a.select(PARTITION_COLUMN).distinct().collect()} == {
+        r[0] for r in star.conformed().select(PARTITION_COLUMN).distinct().collect()
+    }

@@ -90,6 +90,11 @@ def port_day_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.port_day_concentration(Star.from_tables(spark, tables_dir).conformed())
 
 
+def arrivals_by_gender_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed arrivals per visa category, gender and ten-year age band."""
+    return reports.arrivals_by_gender_age_band(Star.from_tables(spark, tables_dir).conformed())
+
+
 _MIN_NAME = "(SELECT {key}, min({name}) AS {alias} FROM {cte} GROUP BY {key})"
 
 STAR_VIEW_SQL = (
@@ -237,3 +242,13 @@ FROM (
 )
 GROUP BY immigration_arrival_date"""
 )
+
+ARRIVALS_BY_GENDER_AGE_BAND_SQL = (
+    STAR_CTES_SQL
+    + """SELECT immigration_visa_code AS visa_code, gender,
+  CASE WHEN age IS NULL THEN NULL WHEN age < 0 THEN 'negative'
+       ELSE CAST(CAST(floor(age / 10) * 10 AS BIGINT) AS VARCHAR) || '-' || CAST(CAST(floor(age / 10) * 10 + 9 AS BIGINT) AS VARCHAR)
+  END AS age_band,
+  count(*) AS n_records
+FROM conformed_fact GROUP BY 1, 2, 3"""
+)

@@ -300,3 +300,24 @@ def port_day_concentration(fact: DataFrame) -> DataFrame:
         (F.max("n") / F.sum("n")).alias("top_port_share"),
         F.min(F.when(F.col("running") * 2 >= F.col("day_total"), F.col("rank"))).cast("int").alias("ports_for_half"),
     )
+
+
+def age_band() -> F.Column:
+    """Ten-year band of ``age`` as text (``30-39``); ``negative`` below 0, NULL when age is NULL."""
+    low = F.floor(F.col("age") / 10) * 10
+    return (
+        F.when(F.col("age").isNull(), F.lit(None).cast("string"))
+        .when(F.col("age") < 0, F.lit("negative"))
+        .otherwise(F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string")))
+    )
+
+
+def arrivals_by_gender_age_band(fact: DataFrame) -> DataFrame:
+    """Arrivals per visa category, gender and ten-year age band.
+
+    A negative age and a missing age form their own groups, so bad ages stay
+    visible instead of falling into a band.
+    """
+    return fact.groupBy(
+        F.col("immigration_visa_code").alias("visa_code"), F.col("gender"), age_band().alias("age_band")
+    ).agg(F.count(F.lit(1)).alias("n_records"))

@@ -38,6 +38,7 @@ CASES = [
     (reports.monthly_arrivals_rollup, reports.MONTHLY_ARRIVALS_ROLLUP_SQL),
     (reports.citizenship_residence_mismatch, reports.CITIZENSHIP_RESIDENCE_MISMATCH_SQL),
     (reports.port_day_concentration, reports.PORT_DAY_CONCENTRATION_SQL),
+    (reports.arrivals_by_gender_age_band, reports.ARRIVALS_BY_GENDER_AGE_BAND_SQL),
     (quality.state_lookup_consistency, quality.STATE_LOOKUP_CONSISTENCY_SQL),
     (decoding.arrival_date_decode, decoding.ARRIVAL_DATE_DECODE_SQL),
     (decoding.expiration_date_parse, decoding.EXPIRATION_DATE_PARSE_SQL),

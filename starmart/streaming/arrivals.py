@@ -168,6 +168,7 @@ def record_dedup(
     epoch: dt.date = DEFAULT_EPOCH,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     dedup_watermark: str | None = None,
+    salt_buckets: int = 16,
 ) -> StreamingQuery:
     """Cleaned arrivals with re-delivered records dropped: each record id reaches ``out`` once.
 
@@ -175,16 +176,32 @@ def record_dedup(
     does not re-emit a record written before. With ``dedup_watermark`` (for
     example ``"30 days"``) the state keeps ids only for that span of arrival
     time, and copies must arrive within it.
+
+    Copies of one record could make up a large share of a batch, and streaming
+    deduplication has no map-side step. So the dedup runs in two levels. The
+    first keys on (record id, a random bucket of ``salt_buckets``), which
+    spreads a hot record's copies over that many tasks and lets each
+    (id, bucket) through once. The second keys on the record id alone and sees
+    at most ``salt_buckets`` rows per record. Its state decides what is
+    emitted, so a replayed batch that draws other buckets still emits each
+    record once. ``salt_buckets=1`` gives a single level.
     """
-    raw = record_stream(spark, input_dir, files_per_batch)
+    records = record_stream(spark, input_dir, files_per_batch)
     if dedup_watermark:
         # Arrival time as an event time: days from the epoch, shifted to the Unix epoch.
         shift = (dt.date(1970, 1, 1) - epoch).days
-        timed = raw.withColumn("__event", F.timestamp_seconds((F.col("arrdate") - F.lit(shift)) * 86400))
-        unique = timed.withWatermark("__event", dedup_watermark).dropDuplicatesWithinWatermark(["cicid"]).drop("__event")
+        event = F.timestamp_seconds((F.col("arrdate") - F.lit(shift)) * 86400)
+        records = records.withColumn("__event", event).withWatermark("__event", dedup_watermark)
+
+    def drop_repeats(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.dropDuplicatesWithinWatermark(keys) if dedup_watermark else df.dropDuplicates(keys)
+
+    if salt_buckets > 1:
+        salted = records.withColumn("__bucket", (F.rand() * salt_buckets).cast("int"))
+        unique = drop_repeats(drop_repeats(salted, ["cicid", "__bucket"]).drop("__bucket"), ["cicid"])
     else:
-        unique = raw.dropDuplicates(["cicid"])
-    cleaned = clean_arrivals(unique, epoch)
+        unique = drop_repeats(records, ["cicid"])
+    cleaned = clean_arrivals(unique.drop("__event") if dedup_watermark else unique, epoch)
     return _start(
         cleaned,
         lambda w: w.format("parquet").outputMode("append").option("path", out),

@@ -96,3 +96,18 @@ def test_dedup_with_watermark_keeps_one_row_per_record(spark, small_tables, scra
         streams.run_to_end([streams.record_dedup(spark, incoming, out, ckpt, files_per_batch=2, dedup_watermark="400 days")])
     deduped = streams.read_dedup_output(spark, out)
     assert deduped.count() == raw.select("cicid").distinct().count()
+
+
+def test_dedup_of_a_hot_record(spark, small_tables, scratch):
+    raw = read_table(spark, small_tables, "arrival_records")
+    one = raw.where(F.col("cicid").isNotNull()).limit(1)
+    incoming = os.path.join(scratch, "incoming")
+    # One record delivered 3,000 times across six files, beside the ordinary records.
+    hot = one.withColumn("__x", F.explode(F.sequence(F.lit(1), F.lit(3000)))).drop("__x")
+    out, ckpt = os.path.join(scratch, "dedup"), os.path.join(scratch, "ckpt")
+    raw.unionByName(hot).repartition(6).write.parquet(incoming)
+    streams.run_to_end([streams.record_dedup(spark, incoming, out, ckpt, files_per_batch=2)])
+    deduped = streams.read_dedup_output(spark, out)
+    assert deduped.count() == raw.select("cicid").distinct().count()
+    hot_id = one.first()["cicid"]
+    assert deduped.where(F.col("immigration_id") == int(hot_id)).count() == 1

@@ -272,3 +272,29 @@ def read_orphan_monitor(spark: SparkSession, out: str) -> DataFrame:
         ]
     )
     return totals.select(F.inline(rows))
+
+
+def compact_running(spark: SparkSession, out: str, keys: list[str], value: str, snapshot: str) -> int:
+    """Fold the per-batch folders of a running aggregate into a snapshot; return its last batch id.
+
+    The snapshot holds, per key, the latest (largest) value and the batch it
+    came from. Readers combine it with only the batch folders after that id,
+    which partition pruning reads alone (:func:`read_running`). Batch folders
+    are left in place. Compacting again folds the newer batches into a fresh
+    snapshot folder.
+    """
+    updates = spark.read.parquet(out)
+    latest = updates.groupBy(*keys).agg(F.max(value).alias(value), F.max("batch_id").alias("batch_id"))
+    latest.write.mode("error").parquet(snapshot)
+    last = spark.read.parquet(snapshot).agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else int(last)
+
+
+def read_running(
+    spark: SparkSession, out: str, keys: list[str], value: str, snapshot: str | None = None, after: int = -1
+) -> DataFrame:
+    """The current value of a running aggregate: the latest per key over snapshot and newer batches."""
+    updates = spark.read.parquet(out).where(F.col("batch_id") > after).select(*keys, value)
+    if snapshot is not None:
+        updates = updates.unionByName(spark.read.parquet(snapshot).select(*keys, value))
+    return updates.groupBy(*keys).agg(F.max(value).alias(value))

@@ -111,3 +111,23 @@ def test_dedup_of_a_hot_record(spark, small_tables, scratch):
     assert deduped.count() == raw.select("cicid").distinct().count()
     hot_id = one.first()["cicid"]
     assert deduped.where(F.col("immigration_id") == int(hot_id)).count() == 1
+
+
+def test_compacted_running_counts_read_the_same(spark, small_tables, scratch):
+    star = Star.from_tables(spark, small_tables)
+    root = os.path.join(scratch, "wh")
+    warehouse.write_dimensions(star.dims, root)
+    incoming = os.path.join(scratch, "incoming")
+    raw, waves = _waves(spark, small_tables, incoming)
+    out, ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
+    keys = ["immigration_arrival_date", "immigration_country_port"]
+    waves[0]()
+    streams.run_to_end([streams.daily_counts(spark, incoming, root, out, ckpt, files_per_batch=2)])
+    snapshot = os.path.join(scratch, "snapshot")
+    last = streams.compact_running(spark, out, keys, "n_records", snapshot)
+    waves[1]()
+    streams.run_to_end([streams.daily_counts(spark, incoming, root, out, ckpt, files_per_batch=2)])
+    compacted = streams.read_running(spark, out, keys, "n_records", snapshot, last)
+    assert bag(compacted.collect()) == bag(streams.read_daily_counts(spark, out).collect())
+    plan = compacted._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan

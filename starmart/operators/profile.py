@@ -114,17 +114,21 @@ def duplicate_profile(
     """Per table: repeated whole rows (kind ``row``) and repeated natural keys (kind ``key``).
 
     ``key_value`` joins the values with ``|`` in column order; NULLs compare
-    equal and print as empty text. One Spark job measures every table's rows
-    and hash candidates. A small table is then grouped exactly at once, and a
-    large one goes through its hash candidates (:func:`repeated_rows`).
+    equal and print as empty text. One Spark job counts every table's rows. A
+    small table is then grouped exactly at once. The hash candidates of the
+    large ones are measured in a second job, and each large table goes
+    through its candidates (:func:`repeated_rows`).
     """
-    candidates = {name: hash_candidates(df) for name, df in tables.items()}
-    sizes = count_together({**{f"rows:{n}": df for n, df in tables.items()}, **candidates})
+    rows_per_table = count_together(tables)
+    large = {n: df for n, df in tables.items() if rows_per_table[n] > EXACT_GROUPING_ROWS}
+    candidates = {name: hash_candidates(df) for name, df in large.items()}
+    sizes = count_together(candidates)
     parts = []
     for relation, df in tables.items():
-        small = sizes[f"rows:{relation}"] <= EXACT_GROUPING_ROWS
-        via_hashes = None if small else candidates[relation]
-        rows = repeated_rows(df, via_hashes, sizes[relation] <= max_broadcast_rows)
+        if relation in large:
+            rows = repeated_rows(df, candidates[relation], sizes[relation] <= max_broadcast_rows)
+        else:
+            rows = repeated_rows(df, None, False)
         parts.append(
             rows.select(
                 F.lit(relation).alias("relation"),

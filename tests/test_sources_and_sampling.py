@@ -184,3 +184,12 @@ def test_stratified_sample_with_early_draw_is_stable(spark, tables):
     assert {r[0] for r in a.select(PARTITION_COLUMN).distinct().collect()} == {
         r[0] for r in star.conformed().select(PARTITION_COLUMN).distinct().collect()
     }
+
+
+def test_duplicate_profile_same_through_hash_pass(spark, odd_tables, monkeypatch):
+    raw = {"arrival_records": read_table(spark, odd_tables, "arrival_records")}
+    keys = {"arrival_records": ["cicid"]}
+    direct = profile.duplicate_profile(raw, keys)
+    monkeypatch.setattr(profile, "EXACT_GROUPING_ROWS", 0)
+    hashed = profile.duplicate_profile(raw, keys)
+    assert bag(direct.collect()) == bag(hashed.collect())

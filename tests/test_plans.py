@@ -107,3 +107,22 @@ def test_hot_key_is_split_when_key_sets_are_not_broadcast(spark, tables):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_heavy_day_is_spread_over_several_files(spark, tables, scratch):
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        # A large input arrives as many files; adaptive execution splits a heavy day along them.
+        many = os.path.join(scratch, "many-files")
+        Star.from_tables(spark, tables).conformed().repartition(16).write.parquet(many)
+        fact = spark.read.parquet(many)
+        path = os.path.join(scratch, "fact")
+        warehouse.write_fact(fact, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    heaviest = fact.groupBy(PARTITION_COLUMN).count().orderBy(F.desc("count")).first()[0]
+    day_dir = warehouse.partition_dir(path, heaviest)
+    files = [f for f in os.listdir(day_dir) if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert warehouse.read_fact(spark, path).count() == fact.count()

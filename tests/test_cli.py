@@ -8,6 +8,7 @@ from oracle import bag
 from starmart.__main__ import jobs, main
 from starmart.plans import warehouse
 from starmart.plans.star import Star
+from starmart.session import CLUSTER_SETTINGS
 
 
 def test_every_job_is_reachable():
@@ -25,3 +26,18 @@ def test_build_audit_load_and_job(spark, small_tables, scratch):
     out = os.path.join(scratch, "top")
     assert main(["job", "top_ports", "--source", small_tables, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_cluster_settings_are_runtime_sql_settings(spark):
+    previous = {k: spark.conf.get(k, None) for k in CLUSTER_SETTINGS}
+    try:
+        for key, value in CLUSTER_SETTINGS.items():
+            assert spark.conf.isModifiable(key), key
+            spark.conf.set(key, value)
+            assert spark.conf.get(key) == value
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

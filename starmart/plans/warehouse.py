@@ -96,7 +96,9 @@ def write_dimensions(dims: dict[str, DataFrame], root: str, mode: str = "error")
     return paths
 
 
-def _fact_writer(fact: DataFrame, max_records_per_file: int, columns: list[str] | None = None):
+def _fact_writer(
+    fact: DataFrame, max_records_per_file: int, columns: list[str] | None = None, rebalance: bool = True
+):
     """Fact rows routed by arrival date, with heavy days split.
 
     ``rebalance`` hash-partitions by date, so each day lands in few tasks and
@@ -105,12 +107,10 @@ def _fact_writer(fact: DataFrame, max_records_per_file: int, columns: list[str]
     file into the same day directory, so a heavy day never funnels through
     one task.
     """
-    return (
-        fact.select(*(columns or FACT_COLUMNS))
-        .hint("rebalance", PARTITION_COLUMN)
-        .write.option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(PARTITION_COLUMN)
-    )
+    rows = fact.select(*(columns or FACT_COLUMNS))
+    if rebalance:
+        rows = rows.hint("rebalance", PARTITION_COLUMN)
+    return rows.write.option("maxRecordsPerFile", max_records_per_file).partitionBy(PARTITION_COLUMN)
 
 
 def write_fact(fact: DataFrame, path: str, mode: str = "error", max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
@@ -325,6 +325,7 @@ def load_days(
     epoch: dt.date = DEFAULT_EPOCH,
     stored: Star | None = None,
     surviving: dict | None = None,
+    grouped_by_day: bool = False,
 ) -> DataFrame:
     """Load the arrivals of ``days`` into a warehouse, replacing only those days.
 
@@ -340,8 +341,11 @@ def load_days(
     ``stored`` is a :class:`Star` over the stored dimensions; pass one to reuse
     its measured key sets across many loads. ``surviving`` maps each day to
     its conformed row count when the caller already knows it (see
-    :func:`day_plan`); otherwise a pre-pass counts them. Returns one row per
-    requested day: the rows written for it.
+    :func:`day_plan`); otherwise a pre-pass counts them. ``grouped_by_day``
+    says the input already comes in files that each hold one day, of bounded
+    size (as from :func:`stage_by_day`). Each input split then writes its own
+    file without a rebalance shuffle. Returns one row per requested day: the
+    rows written for it.
     """
     fact_path = table_path(root, FACT_DIR)
     rejected_path = table_path(root, REJECTED_DIR)
@@ -364,9 +368,10 @@ def load_days(
         surviving = {r[0]: r["kept"] for r in per_day}
         rejected_days = {r[0] for r in per_day if r["rejected"] > 0}
     written = {d: n for d, n in surviving.items() if d in days and n > 0}
-    writes = [lambda: _overwrite_days(stored.conformed(batch), fact_path, FACT_COLUMNS)]
+    rebalance = not grouped_by_day
+    writes = [lambda: _overwrite_days(stored.conformed(batch), fact_path, FACT_COLUMNS, rebalance)]
     if keep_rejected:
-        writes.append(lambda: _overwrite_days(stored.rejected(batch), rejected_path, REJECTED_COLUMNS))
+        writes.append(lambda: _overwrite_days(stored.rejected(batch), rejected_path, REJECTED_COLUMNS, rebalance))
     run_together(writes)
     for day in days:
         if day not in written:
@@ -376,10 +381,10 @@ def load_days(
     return spark.createDataFrame([(d, written.get(d, 0)) for d in days], LOAD_REPORT_SCHEMA)
 
 
-def _overwrite_days(rows: DataFrame, path: str, columns: list[str]) -> None:
+def _overwrite_days(rows: DataFrame, path: str, columns: list[str], rebalance: bool = True) -> None:
     """Replace exactly the days present in ``rows`` (dynamic partition overwrite)."""
     (
-        _fact_writer(rows, MAX_RECORDS_PER_FILE, columns)
+        _fact_writer(rows, MAX_RECORDS_PER_FILE, columns, rebalance)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path)
@@ -468,7 +473,7 @@ def backfill(
                 if day in done:
                     continue
                 one_day = staged.where(in_days(STAGE_DAY, [day])).drop(STAGE_DAY)
-                report = load_days(spark, one_day, root, [day], epoch, stored, {day: n})
+                report = load_days(spark, one_day, root, [day], epoch, stored, {day: n}, grouped_by_day=True)
                 pending.append(recorder.submit(report.coalesce(1).write.mode("append").parquet, progress))
             for f in pending:
                 f.result()

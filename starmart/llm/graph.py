@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import shared_root
+from starmart.llm.tables import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` of the edges ``(a, b)`` to the smallest node it can reach, ``component``.
 
     Each round, a node takes the smallest label among its neighbours and then
-    its label's own label, so chains shorten by at least half. Rounds are kept
-    in the checkpoint folder; only the number of changed labels reaches the
-    driver. Loops and repeated edges do no harm; a NULL end drops the edge.
+    its label's own label, so chains shorten by at least half. Each round's
+    labels are written to the shared folder and read back, so plans stay short;
+    only whether a label changed reaches the driver. Loops and repeated edges
+    do no harm; a NULL end drops the edge.
     """
-    shared_root(edges.sparkSession)
     known = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    both = known.select("a", "b").union(known.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")).checkpoint()
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(known.select(F.inline(ways)).distinct(), "graph-edges")
+    lowest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
+    labels = stored(lowest.select("node", F.least("node", "b").alias("component")), "graph-labels")
     while True:
         near = (
             both.join(labels.withColumnRenamed("node", "b"), "b")
@@ -30,9 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.col("component").alias("__old"), F.least("component", "__near").alias("__label")
         )
         jump = labels.select(F.col("node").alias("__label"), F.col("component").alias("__next"))
-        moved = lower.join(jump, "__label", "left").select(
-            "node", F.least("__label", "__next").alias("component"), "__old"
-        ).checkpoint()
+        moved = lower.join(jump, "__label", "left").select("node", F.least("__label", "__next").alias("component"), "__old")
+        moved = stored(moved, "graph-labels")
         labels = moved.select("node", "component")
         if moved.where(F.col("component") != F.col("__old")).isEmpty():
             return labels

@@ -11,7 +11,8 @@ with the next entries only while their sizes are close enough, and an entry
 whose position leaves too few shingles to share is passed over.
 
 *Answer skipping.* Sets that the index connects, directly or through others,
-are compared together. The overlaps of a set with all others are derived from
+are compared together, unless short sketches of two sets already show too many
+differences. The overlaps of a set with all others are derived from
 those of a very similar set, by reading the index lists of only the shingles in
 which the two differ.
 
@@ -44,6 +45,8 @@ from starmart.session import shared_root
 LOAD_CLASSES = 1 << 16
 # Entries of an index list compared pair by pair; entries further apart are chained.
 LIST_REACH = 32
+# Bits of a set's sketch.
+SKETCH_BITS = 1024
 # Sets and shingles compared in one task.
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 4_000_000
 
@@ -59,17 +62,20 @@ def _load_class(codes: np.ndarray) -> np.ndarray:
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per document, and a last row with how often the task met each load class."""
     load = np.zeros(LOAD_CLASSES, dtype=np.int64)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("load", pa.list_(pa.int64()))])
+    longs = pa.list_(pa.int64())
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", longs), ("load", longs)])
     for batch in batches:
         for part in chunks(batch, "text"):
-            sizes, nodes = [], []
+            sizes, nodes, sketches = [], [], []
             found = list(shingle_sets(part.column("text"), width))
             for codes in found:
                 sizes.append(len(codes))
                 nodes.append(_set_code(codes) if len(codes) else None)
+                odd = np.bincount((codes & U(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             load += np.bincount(_load_class(np.concatenate(found)), minlength=LOAD_CLASSES)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(sizes), pa.list_(pa.int64()))],
+                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, longs), pa.nulls(len(sizes), longs)],
                 schema=schema,
             )
     yield pa.RecordBatch.from_pylist([{"load": load.tolist()}], schema=schema)
@@ -99,7 +105,11 @@ def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, load: np
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets from index entries sorted by shingle and place, in bounded memory."""
+    """Pairs of sets from index entries sorted by shingle and place, in bounded memory.
+
+    Where a list goes on past ``LIST_REACH`` entries of similar size, its sets
+    are tied together unseen (``tied``) and compared later.
+    """
     held = np.zeros((3, 0), dtype=np.int64)
     for batch in batches:
         rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
@@ -121,11 +131,27 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
                 np.add.at(chained, at + 1, 1)
                 np.add.at(chained, at + reach + 1, -1)
         on = np.flatnonzero(np.cumsum(chained)[:-1] > 0)
-        left.append(node[on - 1])
-        right.append(node[on])
-        a, b = np.concatenate(left), np.concatenate(right)
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+        opens = np.flatnonzero(np.diff(on, prepend=-2) > 1)
+        heads = np.repeat(on[opens] - 1, np.diff(np.append(opens, len(on))))
+        tied = np.repeat([0, 1], [sum(map(len, left)), len(on)])
+        a, b = np.concatenate([*left, node[heads]]), np.concatenate([*right, node[on]])
+        pairs = np.stack([np.minimum(a, b), np.maximum(a, b), tied])[:, a != b]
+        a, b, tied = np.unique(pairs, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(tied)], names=["a", "b", "tied"])
+
+
+def _may_match(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sketches leave room for the similarity.
+
+    A sketch bit is the parity of a set's shingles in one class. Each bit in
+    which two sketches differ stands for a different shingle of the two sets.
+    """
+    sets = described.where("node IS NOT NULL").groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n"))
+    sides = [sets.select(F.col("node").alias(k), F.col("sketch").alias(f"{k}_sketch"), F.col("n").alias(f"{k}_n")) for k in "ab"]
+    differ = F.expr("aggregate(zip_with(a_sketch, b_sketch, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
+    close = differ * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
+    loose = pairs.groupBy("a", "b").agg(F.max("tied").alias("tied"))
+    return loose.join(sides[0], "a").join(sides[1], "b").where((F.col("tied") == 1) | close).select("a", "b")
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -190,7 +216,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(
-        texts.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, node long, load array<long>"), "shingle-sets"
+        texts.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, node long, sketch array<long>, load array<long>"), "shingle-sets"
     )
     described = found.where("load IS NULL").drop("load")
     load = np.zeros(LOAD_CLASSES, dtype=np.int64)
@@ -204,10 +230,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     pairs = (
         entries.repartition("shingle")
         .sortWithinPartitions("shingle", "place")
-        .mapInArrow(partial(_candidates, percent=percent), "a long, b long")
-        .distinct()
+        .mapInArrow(partial(_candidates, percent=percent), "a long, b long, tied long")
     )
-    worlds = connected_components(pairs)
+    worlds = connected_components(_may_match(pairs, described, percent))
 
     # One document stands for each set that has a possible partner.
     stand_in = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.sum("n_shingles").alias("n")).join(worlds, "node")

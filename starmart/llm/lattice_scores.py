@@ -109,7 +109,8 @@ def _score_texts(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, ..
             at = np.minimum(np.searchsorted(codes, word), max(len(codes) - 1, 0))
             hit = codes[at] == word if len(codes) else np.zeros(len(word), dtype=bool)
             text, at = words.text[hit], at[hit]
-            sums = [np.bincount(text, weights=x[at], minlength=n) for x in (known, base, lattice)]
+            # Without any common word, numpy would return whole numbers.
+            sums = [np.bincount(text, weights=x[at], minlength=n).astype(float) for x in (known, base, lattice)]
             rest, other = words.text[~hit], word[~hit]
             order = np.lexsort((other, rest))
             rest, other = rest[order], other[order]

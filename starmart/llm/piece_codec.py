@@ -110,7 +110,8 @@ def _encode(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa
             new = {word for text in found for word in text if word not in known}
             if len(known) + len(new) > MEMORY:
                 known, new = {}, {word for text in found for word in text}
-            short = [w for w in new if len(w) <= FOREIGN_CHARS or len(w) <= SHORT_WORD and foreign(w) <= FOREIGN_CHARS]
+            # A lone space is left out: SentencePiece takes it for an empty text.
+            short = [w for w in new - {SPACE} if len(w) <= SHORT_WORD and (len(w) <= FOREIGN_CHARS or foreign(w) <= FOREIGN_CHARS)]
             plain = [word[1:].replace(SPACE, " ") for word in short]
             for word, numbers in zip(short, model.encode(plain, num_threads=1), strict=True):
                 known[word] = array("i", numbers).tobytes()

@@ -14,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional sign and ASCII digits, surrounded by optional spaces.
-INT_TEXT = r"^ *[+-]?[0-9]+ *$"
+INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Decimal text: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 # Eight digits, as in a packed MMddyyyy or yyyyMMdd date.
-EIGHT_DIGITS = r"^[0-9]{8}$"
+EIGHT_DIGITS = r"^[0-9]{8}\z"
 
 _FIRST_DATE = _dt.date(1, 1, 1)
 _LAST_DATE = _dt.date(9999, 12, 31)

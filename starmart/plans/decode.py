@@ -167,7 +167,8 @@ def repeated_admissions(fact: DataFrame, record_id: str = "immigration_id") -> D
     of records is spread over many tasks.
     """
     return (
-        fact.groupBy("immigration_admission_number")
+        fact.where(F.col("immigration_admission_number").isNotNull())
+        .groupBy("immigration_admission_number")
         .agg(
             F.count_distinct(record_id).alias("n_records"),
             F.min("immigration_arrival_date").alias("first_arrival"),

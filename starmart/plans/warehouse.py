@@ -21,6 +21,7 @@ the replacing. Nothing here deletes files itself.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -43,6 +44,7 @@ from starmart.plans.arrivals import (
     clean_arrivals,
 )
 from starmart.plans.star import Star
+from starmart.sources.catalog import schema_conformance
 from starmart.sources.catalog import Catalog
 
 FACT_DIR = "fact"
@@ -110,7 +112,9 @@ def _fact_writer(
     rows = fact.select(*(columns or FACT_COLUMNS))
     if rebalance:
         rows = rows.hint("rebalance", PARTITION_COLUMN)
-    return rows.write.option("maxRecordsPerFile", max_records_per_file).partitionBy(PARTITION_COLUMN)
+    # An overwrite replaces the whole table whatever the session's setting; day loads override this.
+    writer = rows.write.option("maxRecordsPerFile", max_records_per_file).option("partitionOverwriteMode", "static")
+    return writer.partitionBy(PARTITION_COLUMN)
 
 
 def write_fact(fact: DataFrame, path: str, mode: str = "error", max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
@@ -317,6 +321,18 @@ def raw_day_filter(epoch: dt.date, days: list[dt.date | None]) -> F.Column | Non
     return out
 
 
+def check_records(raw: DataFrame) -> None:
+    """Raise if arrival records lack a declared column or hold it in another type.
+
+    Without this check, a faulty batch would fail conformance row by row and
+    replace the stored days with nothing.
+    """
+    found = schema_conformance(raw, ARRIVAL_RECORDS_SCHEMA)
+    problems = [f"{column}: {status}" for _, column, _, _, status in found if status in ("missing", "type_mismatch")]
+    if problems:
+        raise ValueError("arrival records do not match their declared schema: " + ", ".join(problems))
+
+
 def load_days(
     spark: SparkSession,
     raw: DataFrame,
@@ -326,6 +342,7 @@ def load_days(
     stored: Star | None = None,
     surviving: dict | None = None,
     grouped_by_day: bool = False,
+    with_rejected: bool = True,
 ) -> DataFrame:
     """Load the arrivals of ``days`` into a warehouse, replacing only those days.
 
@@ -344,9 +361,12 @@ def load_days(
     :func:`day_plan`); otherwise a pre-pass counts them. ``grouped_by_day``
     says the input already comes in files that each hold one day, of bounded
     size (as from :func:`stage_by_day`). Each input split then writes its own
-    file without a rebalance shuffle. Returns one row per requested day: the
+    file without a rebalance shuffle. ``with_rejected=False`` leaves the table
+    of rejected rows alone. Records that do not match their declared schema
+    raise before anything is written. Returns one row per requested day: the
     rows written for it.
     """
+    check_records(raw)
     fact_path = table_path(root, FACT_DIR)
     rejected_path = table_path(root, REJECTED_DIR)
     pushed = raw_day_filter(epoch, days)
@@ -354,7 +374,7 @@ def load_days(
     batch = clean_arrivals(source, epoch).where(in_days(PARTITION_COLUMN, days))
     if stored is None:
         stored = Star({}, None, read_dimensions(spark, root))
-    keep_rejected = path_exists(spark, rejected_path)
+    keep_rejected = with_rejected and path_exists(spark, rejected_path)
     rejected_days: set = set()
     if surviving is None or keep_rejected:
         # Kept and rejected rows per day in one pass: at most one row per requested day.
@@ -399,23 +419,24 @@ def _clear_day(spark: SparkSession, path: str, day: dt.date | None, data_schema:
 LOAD_REPORT_SCHEMA = "arrival_date date, n_rows bigint"
 
 
-def stored_counts(spark: SparkSession, root: str, days: list[dt.date | None]) -> DataFrame:
-    """Rows now stored for each of ``days``; partition pruning reads only those days."""
-    stored = read_fact(spark, table_path(root, FACT_DIR)).where(in_days(PARTITION_COLUMN, days))
-    return stored.groupBy(F.col(PARTITION_COLUMN).alias("arrival_date")).agg(F.count(F.lit(1)).alias("n_rows"))
-
-
-def day_plan(raw: DataFrame, stored: Star, epoch: dt.date = DEFAULT_EPOCH) -> list[tuple[dt.date | None, int]]:
-    """Every decoded arrival date of the records (ascending, NULL last) with its conformed rows.
+def day_plan(raw: DataFrame, stored: Star, epoch: dt.date = DEFAULT_EPOCH) -> list[tuple[dt.date | None, int, int]]:
+    """Every decoded arrival date of the records (ascending, NULL last) with its conformed and rejected rows.
 
     One pass: the records are cleaned, flagged against the stored dimensions
     and reduced by a partial aggregate to one row per calendar day before they
     reach the driver.
     """
     flagged = stored.flagged(clean_arrivals(raw, epoch))
-    rows = flagged.groupBy(PARTITION_COLUMN).agg(F.count_if(all_ok(FOREIGN_KEYS)).alias("n")).collect()
-    dated = sorted((r[0], r[1]) for r in rows if r[0] is not None)
-    return dated + [(None, r[1]) for r in rows if r[0] is None]
+    ok = all_ok(FOREIGN_KEYS)
+    days = flagged.groupBy(PARTITION_COLUMN).agg(F.count_if(ok).alias("kept"), F.count_if(~ok).alias("rejected")).collect()
+    return sorted((tuple(r) for r in days), key=lambda r: (r[0] is None, r[0] or dt.date.min))
+
+
+def input_code(raw: DataFrame, epoch: dt.date) -> str:
+    """A short code of the records' content and the epoch, the same in any row order."""
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in raw.columns])
+    parts = raw.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.shiftright(row, 32))).first()
+    return hashlib.sha256(repr((tuple(parts), epoch)).encode()).hexdigest()[:16]
 
 
 def stage_by_day(spark: SparkSession, raw: DataFrame, path: str, epoch: dt.date = DEFAULT_EPOCH) -> DataFrame:
@@ -432,6 +453,7 @@ def stage_by_day(spark: SparkSession, raw: DataFrame, path: str, epoch: dt.date
             staged.hint("rebalance", STAGE_DAY)
             .write.mode("overwrite")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .option("partitionOverwriteMode", "static")
             .partitionBy(STAGE_DAY)
             .parquet(path)
         )
@@ -447,9 +469,12 @@ def backfill(
 ) -> DataFrame:
     """Load every arrival day, one day per load in ascending order (NULL last).
 
-    The records are first staged by arrival day under ``<root>/backfill_staging``
-    (:func:`stage_by_day`), so each day's load reads only its own day. Each
-    finished day is appended to ``<root>/backfill_progress``, so a stopped
+    The records are first staged by arrival day (:func:`stage_by_day`), so each
+    day's load reads only its own day. Staging and progress lie in folders named
+    for the input's content, under ``<root>/backfill_staging`` and
+    ``<root>/backfill_progress``, so another input starts afresh. Rejected rows
+    of all days are written at once, as a build does. Each finished day is
+    appended to the progress, so a stopped
     backfill resumes at the first day not recorded there. A day's progress row
     is written while the next day loads. If the run stops between a load and
     its progress row, that day is simply loaded again, which gives the same
@@ -459,21 +484,31 @@ def backfill(
     staging table stays in place for resumption and can be dropped once the
     backfill has finished.
     """
-    progress = table_path(root, PROGRESS_DIR)
+    check_records(raw)
+    run = input_code(raw, epoch)
+    progress = f"{table_path(root, PROGRESS_DIR)}/{run}"
     done: set = set()
     if path_exists(spark, progress):
-        done = {r["arrival_date"] for r in spark.read.parquet(progress).collect()}
-    staged = stage_by_day(spark, raw, table_path(root, STAGING_DIR), epoch)
+        # With a declared schema, a run stopped during its first progress write reads as none done.
+        done = {r["arrival_date"] for r in spark.read.schema(LOAD_REPORT_SCHEMA).parquet(progress).collect()}
+    staged = stage_by_day(spark, raw, f"{table_path(root, STAGING_DIR)}/{run}", epoch)
     stored = Star({}, None, read_dimensions(spark, root))
     keys = stored.keys.persist()
     try:
         with ThreadPoolExecutor(max_workers=1) as recorder:
             pending = []
-            for day, n in day_plan(staged.drop(STAGE_DAY), stored, epoch):
+            plan = day_plan(staged.drop(STAGE_DAY), stored, epoch)
+            if any(day not in done for day, _, _ in plan):
+                rejected = table_path(root, REJECTED_DIR)
+                _overwrite_days(stored.rejected(clean_arrivals(staged.drop(STAGE_DAY), epoch)), rejected, REJECTED_COLUMNS)
+                for day, _, n in plan:
+                    if n == 0 and path_exists(spark, partition_dir(rejected, day)):
+                        _clear_day(spark, rejected, day, REJECTED_DATA_SCHEMA)
+            for day, n, _ in plan:
                 if day in done:
                     continue
                 one_day = staged.where(in_days(STAGE_DAY, [day])).drop(STAGE_DAY)
-                report = load_days(spark, one_day, root, [day], epoch, stored, {day: n}, grouped_by_day=True)
+                report = load_days(spark, one_day, root, [day], epoch, stored, {day: n}, grouped_by_day=True, with_rejected=False)
                 pending.append(recorder.submit(report.coalesce(1).write.mode("append").parquet, progress))
             for f in pending:
                 f.result()

@@ -77,7 +77,15 @@ class Catalog:
     specs: dict[str, SourceSpec] = field(default_factory=dict)
 
     def open(self, spark: SparkSession, names: list[str] | None = None, declared: bool = True) -> dict[str, DataFrame]:
-        """Open sources by name (all by default), against their declared schemas unless told not to."""
+        """Open sources by name (all by default), against their declared schemas unless told not to.
+
+        A declared column that the files lack would read as NULL, so it raises.
+        """
+        for n in (names or list(self.specs)) if declared else ():
+            found = schema_conformance(open_source(spark, self.specs[n]), self.specs[n].schema)
+            missing = [column for _, column, _, _, status in found if status == "missing"]
+            if missing:
+                raise ValueError(f"source {n} lacks the columns {', '.join(missing)}")
         return {n: open_source(spark, self.specs[n], declared) for n in (names or list(self.specs))}
 
     def open_checked(self, spark: SparkSession) -> dict[str, DataFrame]:

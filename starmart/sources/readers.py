@@ -65,13 +65,18 @@ def read_positional(spark: SparkSession, path: str, schema: StructType, sep: str
 
 
 def read_parquet_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """One Parquet file, or every ``*.parquet`` file of a directory, as one table.
+    """One Parquet file of any name, or every ``*.parquet`` file of a directory, as one table.
 
-    Files of other kinds in the directory are skipped. Hive-style partition
-    directories are discovered. With ``schema`` the footers are not consulted
-    for the column list, which also lets an empty dataset be read.
+    Files of other kinds in a directory are skipped; a directory without any
+    Parquet file raises. Hive-style partition directories are discovered. With
+    ``schema`` the footers are not consulted for the column list.
     """
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(where) and files.getFileStatus(where).isFile():
+        return reader.parquet(path)
+    df = reader.option("pathGlobFilter", "*.parquet").parquet(path)
+    if not df.inputFiles():
+        raise FileNotFoundError(f"no *.parquet file in {path}")
+    return df

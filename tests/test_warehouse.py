@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from oracle import bag
+from starmart.sources.readers import read_parquet_dataset
 from starmart.functions.parse import days_after
 from starmart.plans import warehouse
 from starmart.plans.arrivals import DEFAULT_EPOCH, PARTITION_COLUMN, SOURCES, parquet_catalog
@@ -110,7 +112,7 @@ def test_backfill_equals_build_and_resumes(spark, small_tables, scratch):
     warehouse.write_dimensions(star.dims, root)
     fact = warehouse.backfill(spark, subset, root)
     assert bag(fact.collect()) == bag(star.conformed().collect())
-    progress = spark.read.parquet(os.path.join(root, "backfill_progress"))
+    progress = spark.read.parquet(os.path.join(root, "backfill_progress", "*"))
     assert progress.count() == 4
     before = _files(os.path.join(root, "fact"))
     again = warehouse.backfill(spark, subset, root)
@@ -169,3 +171,59 @@ def test_build_with_reused_flags_matches(spark, small_tables, scratch):
     rejected = warehouse.read_rejected(spark, os.path.join(scratch, "rejected"))
     assert bag(rejected.collect()) == bag(star.rejected().collect())
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_a_batch_without_a_column_raises_and_changes_nothing(spark, small_tables, scratch):
+    sources = parquet_catalog(small_tables).open_checked(spark)
+    warehouse.build_from_sources(spark, sources, scratch)
+    before = _files(os.path.join(scratch, "fact"))
+    faulty = sources["immigration"].drop("airline")
+    for load in (lambda: warehouse.load_days(spark, faulty, scratch, [None]), lambda: warehouse.backfill(spark, faulty, scratch)):
+        with pytest.raises(ValueError, match="airline: missing"):
+            load()
+    assert _files(os.path.join(scratch, "fact")) == before
+
+
+def test_opening_a_source_without_a_declared_column_raises(spark, small_tables, scratch):
+    catalog = parquet_catalog(scratch)
+    records = parquet_catalog(small_tables).open(spark, ["immigration"])["immigration"]
+    records.drop("airline").write.parquet(catalog.specs["immigration"].path)
+    with pytest.raises(ValueError, match="airline"):
+        catalog.open(spark, ["immigration"])
+
+
+def test_full_overwrite_leaves_no_old_day_in_a_dynamic_session(spark, small_tables, scratch):
+    fact = Star.from_tables(spark, small_tables).conformed()
+    path = os.path.join(scratch, "fact")
+    warehouse.write_fact(fact, path)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        warehouse.write_fact(fact.where(F.col(PARTITION_COLUMN).isNull()), path, "overwrite")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert warehouse.read_fact(spark, path).where(F.col(PARTITION_COLUMN).isNotNull()).count() == 0
+
+
+def test_backfill_of_more_days_loads_them_and_keeps_rejected_rows(spark, small_tables, scratch):
+    sources = parquet_catalog(small_tables).open_checked(spark)
+    raw = sources["immigration"]
+    day = _decoded_day(raw)
+    days = [r[0] for r in raw.select(day.alias("d")).where("d is not null").distinct().orderBy(F.desc("d")).limit(3).collect()]
+    warehouse.write_dimensions(Star.from_sources(sources).dims, scratch)
+    for picked in (days[:1], days):
+        subset = raw.where(day.isin(*picked))
+        star = Star.from_sources({**sources, "immigration": subset})
+        assert bag(warehouse.backfill(spark, subset, scratch).collect()) == bag(star.conformed().collect())
+        rejected = warehouse.read_rejected(spark, os.path.join(scratch, "rejected"))
+        assert bag(rejected.collect()) == bag(star.rejected().collect())
+
+
+def test_parquet_input_is_never_silently_empty(spark, small_tables, scratch):
+    records = parquet_catalog(small_tables).open(spark, ["immigration"])["immigration"]
+    file = os.path.join(scratch, "records")
+    shutil.copy(os.path.join(small_tables, "arrival_records.parquet"), file)
+    assert read_parquet_dataset(spark, file, records.schema).count() == records.count()
+    os.makedirs(os.path.join(scratch, "folder"))
+    shutil.copy(file, os.path.join(scratch, "folder", "data.bin"))
+    with pytest.raises(FileNotFoundError):
+        read_parquet_dataset(spark, os.path.join(scratch, "folder"), records.schema)

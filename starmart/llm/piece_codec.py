@@ -8,7 +8,8 @@ A giant text would keep one task busy for long. It is cut into chunks instead,
 at a space if one is near, and chunks are solved at the same time:
 
 1. For each way a piece can reach in from the previous chunk, and out into the
-   next, the best score of what lies between: a transfer matrix.
+   next, the best score of what lies between: a transfer matrix. A cut before a
+   space allows only one way, so chunks of whole words have a single entry.
 2. Matrices multiply associatively, with max for plus and plus for times. Their
    running products give the best state at every cut.
 3. With both of its states known, each chunk traces its own pieces.
@@ -25,7 +26,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -96,57 +97,85 @@ def _marked(text: str) -> str:
     return SPACE + text.replace(" ", SPACE)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
+def _word_encoder(words: Vocabulary) -> Callable[[list[str | None]], list[bytes]]:
+    """A function that gives marked texts' pieces as 32-bit numbers and remembers the words it has met."""
     model = sentencepiece.SentencePieceProcessor(model_proto=words.unigram)
     known: dict[str, bytes] = {}
 
     def foreign(word: str) -> int:
         return sum(letter not in words.scores for letter in word)
 
+    def encode_texts(texts: list[str | None]) -> list[bytes]:
+        found = [_WORD.findall(text) if text else [] for text in texts]
+        different = set().union(*found)
+        new = different.difference(known)
+        if len(known) + len(new) > MEMORY:
+            known.clear()
+            new = different
+        # A lone space is left out: SentencePiece takes it for an empty text.
+        short = [w for w in new - {SPACE} if len(w) <= SHORT_WORD and (len(w) <= FOREIGN_CHARS or foreign(w) <= FOREIGN_CHARS)]
+        plain = [word[1:].replace(SPACE, " ") for word in short]
+        for word, numbers in zip(short, model.encode(plain, num_threads=1), strict=True):
+            known[word] = array("i", numbers).tobytes()
+        for word in new.difference(short):
+            known[word] = best_pieces(word, words).tobytes()
+        return [b"".join(map(known.__getitem__, text)) for text in found]
+
+    return encode_texts
+
+
+def _lists(pieces: list[bytes], missing: pa.Array | None = None) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, pieces)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(pieces), dtype=np.int32)), mask=missing)
+
+
+def _encode(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
+    encode_texts = _word_encoder(words)
     for batch in batches:
         for part in chunks(batch, "text"):
             texts = part.column("text")
-            found = [_WORD.findall(_marked(text)) if text else [] for text in texts.to_pylist()]
-            new = {word for text in found for word in text if word not in known}
-            if len(known) + len(new) > MEMORY:
-                known, new = {}, {word for text in found for word in text}
-            # A lone space is left out: SentencePiece takes it for an empty text.
-            short = [w for w in new - {SPACE} if len(w) <= SHORT_WORD and (len(w) <= FOREIGN_CHARS or foreign(w) <= FOREIGN_CHARS)]
-            plain = [word[1:].replace(SPACE, " ") for word in short]
-            for word, numbers in zip(short, model.encode(plain, num_threads=1), strict=True):
-                known[word] = array("i", numbers).tobytes()
-            for word in new.difference(short):
-                known[word] = best_pieces(word, words).tobytes()
-            pieces = [b"".join(map(known.__getitem__, text)) for text in found]
-            ends = np.cumsum([0, *map(len, pieces)]) // 4
-            numbers = pa.array(np.frombuffer(b"".join(pieces), dtype=np.int32))
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), numbers, mask=texts.is_null())
-            yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, "pieces"])
+            pieces = encode_texts([_marked(text) if text else None for text in texts.to_pylist()])
+            yield pa.RecordBatch.from_arrays([*part.columns, _lists(pieces, texts.is_null())], names=[*part.schema.names, "pieces"])
+
+
+def _word_start(text: str, low: int, high: int) -> int:
+    """The last place in a range where a word with its spaces begins, or -1."""
+    at = text.rfind(SPACE, low, high)
+    while at >= low and text[at - 1] == SPACE:
+        at -= 1
+    return at if at >= low else -1
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """Chunks of marked texts, each with the few characters before and after it."""
+    """Chunks of marked texts; where a cut falls inside a word, with the few characters beyond it."""
     schema = pa.schema([("row", pa.int64()), ("n", pa.int32()), ("before", pa.string()), ("body", pa.string()), ("after", pa.string())])
     for batch in batches:
         for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            text, at, n = _marked(text), 0, -1
+            text, at, n, before = _marked(text), 0, 0, ""
             while at < len(text):
-                # Before a space if there is one in the second half; then no piece crosses the cut.
-                space = text.rfind(SPACE, at + size // 2, at + size) if at + size < len(text) else -1
-                end = space if space > at else at + size
-                body, n = text[at:end], n + 1
-                around = {"before": text[max(0, at - reach) : at], "after": text[end : end + reach]}
-                yield pa.RecordBatch.from_pylist([{"row": row, "n": n, "body": body, **around}], schema=schema)
-                at = end
+                end, after = at + size, ""
+                if end < len(text):
+                    word = _word_start(text, at + size // 2 + 1, end + 1)
+                    end, after = (word, "") if word > 0 else (end, text[end : end + reach])
+                yield pa.RecordBatch.from_pylist([{"row": row, "n": n, "before": before, "body": text[at:end], "after": after}], schema=schema)
+                before = text[max(0, end - reach) : end] if after else ""
+                at, n = end, n + 1
 
 
 def _transfer(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
-    """Each chunk's matrix as (characters taken by the previous chunk, by this one of the next, score)."""
+    """Each chunk's matrix as (characters taken by the previous chunk, by this one of the next, score).
+
+    A chunk of whole words has one state on either side. Every path takes its
+    one entry, so its score decides nothing and is left at zero.
+    """
     schema = pa.schema([("row", pa.int64()), ("n", pa.int32()), ("came", pa.int32()), ("went", pa.int32()), ("score", pa.float64())])
     for batch in batches:
         out = []
         for c in batch.to_pylist():
             before, body = c["before"], c["body"]
+            if not before and not c["after"]:
+                out.append({"row": c["row"], "n": c["n"], "came": 0, "went": 0, "score": 0.0})
+                continue
             text = body + c["after"]
             entries = [0] + [
                 s
@@ -191,13 +220,17 @@ def _states(table: pa.Table) -> pa.Table:
 
 
 def _trace_chunks(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
+    encode_texts = _word_encoder(words)
     for batch in batches:
         pieces = []
         for c in batch.to_pylist():
             text = c["body"] + c["after"]
-            _, back = _best(text, c["came"], len(c["body"]), words)
-            pieces.append(_trace(text, c["came"], len(c["body"]) + c["went"], back, words).tolist())
-        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("n"), pa.array(pieces, pa.list_(pa.int32()))], names=["row", "n", "part"])
+            if c["before"] or c["after"]:
+                _, back = _best(text, c["came"], len(c["body"]), words)
+                pieces.append(_trace(text, c["came"], len(c["body"]) + c["went"], back, words).tobytes())
+            else:
+                pieces += encode_texts([text])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("n"), _lists(pieces)], names=["row", "n", "part"])
 
 
 def encode(docs: DataFrame, vocabulary_file: str, giant_chars: int = GIANT_CHARS) -> DataFrame:

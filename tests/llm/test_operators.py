@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
-import os
 from collections import Counter
 
 import pytest
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import (
-    exact_dedup, lattice_scores, licence_rules, mixing, page_text, piece_codec, quality_rules, sharding, similar_sets, warc,
+    exact_dedup, jobs, lattice_scores, licence_rules, mixing, page_text, piece_codec, quality_rules, sharding, similar_sets, warc,
 )
 from starmart.llm.vocabulary import read_vocabulary
 
@@ -35,7 +34,7 @@ def docs(spark):
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return jobs.vocabulary_file()
 
 
 def test_packing_fills_shards_evenly_and_numbers_slots(docs, spark):

@@ -160,7 +160,8 @@ REPEATED_ADMISSIONS_SQL = (
     + """SELECT immigration_admission_number, count(DISTINCT immigration_id) AS n_records,
   min(immigration_arrival_date) AS first_arrival, max(immigration_arrival_date) AS last_arrival,
   count(DISTINCT immigration_country_port) AS n_ports
-FROM clean_arrivals GROUP BY 1 HAVING count(DISTINCT immigration_id) > 1"""
+FROM clean_arrivals WHERE immigration_admission_number IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT immigration_id) > 1"""
 )
 
 INPUT_CAP_SQL = clean_arrivals_sql().replace(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.star_sql import STAR_CTES_SQL
@@ -17,6 +19,7 @@ from starmart.plans.arrivals import (
 )
 from starmart.plans.star import Star
 from starmart.sources.catalog import load_report, schema_conformance_frame
+from starmart.sources.readers import read_parquet_dataset
 
 # Natural key of each raw table, used to report repeated keys.
 NATURAL_KEYS = {
@@ -36,6 +39,11 @@ def _raw_by_table(star: Star) -> dict[str, DataFrame]:
     return {TABLE_OF_SOURCE[name]: df for name, df in star.sources.items()}
 
 
+def _found_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every raw table with the columns and names its files hold, declared or not."""
+    return {table: read_parquet_dataset(spark, os.path.join(tables_dir, f"{table}.parquet")) for table in TABLE_OF_SOURCE.values()}
+
+
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of each warehouse table (six dimensions and the unconformed arrivals) as JSON."""
     star = Star.from_tables(spark, tables_dir)
@@ -60,12 +68,15 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts for every column of every raw source."""
-    return profile.null_profile(_raw_by_table(Star.from_tables(spark, tables_dir)))
+    return profile.null_profile(_found_tables(spark, tables_dir))
 
 
 def duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated whole rows and repeated natural keys in every raw source."""
-    return profile.duplicate_profile(_raw_by_table(Star.from_tables(spark, tables_dir)), NATURAL_KEYS)
+    tables = _found_tables(spark, tables_dir)
+    spelled = {t: {c.strip().lower(): c for c in df.columns} for t, df in tables.items()}
+    keys = {t: [spelled[t][k.lower()] for k in names] for t, names in NATURAL_KEYS.items()}
+    return profile.duplicate_profile(tables, keys)
 
 
 def dimension_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.sampling import bernoulli, export_sample, stratified_keep_one, with_draw
+from starmart.operators.sampling import bernoulli, export_sample, read_text_sample, stratified_keep_one, with_draw
 from starmart.plans.arrivals import ARRIVAL_RECORDS_SCHEMA, PARTITION_COLUMN, read_table
 from starmart.plans.star import Star
 from starmart.session import fresh_folder
@@ -25,7 +25,7 @@ def sample_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1000 arrival records of smallest record id exported as headerless CSV, read back."""
     path = fresh_folder(spark, "sample-csv")
     export_sample(read_table(spark, tables_dir, "arrival_records"), path, SAMPLE_SIZE, ["cicid"], "csv", header=False)
-    return spark.read.schema(ARRIVAL_RECORDS_SCHEMA).option("header", False).csv(path)
+    return read_text_sample(spark, path, ARRIVAL_RECORDS_SCHEMA)
 
 
 def bernoulli_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

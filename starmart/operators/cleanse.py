@@ -1,4 +1,4 @@
-"""Generic cleaning steps: fill, rename and project, filter, deduplicate.
+"""Generic cleaning steps: fill, rename and project, deduplicate.
 
 Each step is one narrow DataFrame operation. A cleaner composes them into a
 single ``select`` (Catalyst collapses adjacent projections), which keeps the
@@ -19,11 +19,6 @@ def filled(column: str, value) -> Column:
     return F.coalesce(F.col(column), F.lit(value if not isinstance(value, (int, float)) else str(value)))
 
 
-def fill_missing(df: DataFrame, values: dict[str, object]) -> DataFrame:
-    """Replace NULLs in the named text columns; other columns are untouched."""
-    return df.withColumns({c: filled(c, v) for c, v in values.items()})
-
-
 def rename_select(df: DataFrame, mapping: list[tuple[str | Column, str]]) -> DataFrame:
     """Project, rename and order columns in one ``select``.
 
@@ -36,8 +31,3 @@ def rename_select(df: DataFrame, mapping: list[tuple[str | Column, str]]) -> Dat
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Whole-row deduplication; NULLs compare equal."""
     return df.dropDuplicates()
-
-
-def keep_where(df: DataFrame, condition: Column) -> DataFrame:
-    """Keep rows where ``condition`` is true (NULL counts as false)."""
-    return df.where(condition)

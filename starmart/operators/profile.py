@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from starmart.functions.parse import value_text
-from starmart.operators.conform import DEFAULT_MAX_BROADCAST_ROWS, count_together
+from starmart.operators.conform import DEFAULT_MAX_BROADCAST_ROWS
+from starmart.session import shared_root
 
 _FLOATING = (DoubleType, FloatType)
 
@@ -82,30 +83,18 @@ def hash_candidates(df: DataFrame) -> DataFrame:
     return _hashed(df).groupBy("__h1", "__h2").count().where(F.col("count") > 1).select("__h1", "__h2")
 
 
-def repeated_rows(df: DataFrame, candidates: DataFrame | None, broadcast_ok: bool) -> DataFrame:
+def repeated_rows(df: DataFrame, candidates: DataFrame) -> DataFrame:
     """Whole rows that occur more than once, with their count ``__n``.
 
-    Exact, and the full width of the table is shuffled only for candidate rows.
-    Each row is reduced to two independent hashes, and hash pairs seen more
-    than once are the candidates (:func:`hash_candidates`). When the candidate
-    set has been measured and is within the broadcast bound
-    (``broadcast_ok``), a broadcast semi join filters the table without a
-    shuffle. Only candidate rows are then grouped exactly, which also removes
-    hash collisions. Otherwise the table is grouped exactly on all columns
-    directly.
+    ``candidates`` holds the hash pairs seen more than once
+    (:func:`hash_candidates`). Only rows with such hashes are grouped on all
+    columns, which also removes hash collisions.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    if candidates is not None and broadcast_ok:
-        narrowed = _hashed(df).join(F.broadcast(candidates), ["__h1", "__h2"], "left_semi").select(*cols)
-    else:
-        narrowed = df
+    narrowed = _hashed(df).join(candidates, ["__h1", "__h2"], "left_semi").select(*cols)
     return narrowed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
 
 
-# Tables up to this many rows are grouped exactly at once; the hash pass pays off only above it.
-EXACT_GROUPING_ROWS = 1_000_000
-
-
 def duplicate_profile(
     tables: dict[str, DataFrame],
     natural_keys: dict[str, list[str]],
@@ -114,23 +103,20 @@ def duplicate_profile(
     """Per table: repeated whole rows (kind ``row``) and repeated natural keys (kind ``key``).
 
     ``key_value`` joins the values with ``|`` in column order; NULLs compare
-    equal and print as empty text. One Spark job counts every table's rows. A
-    small table is then grouped exactly at once. The hash candidates of the
-    large ones are measured in a second job, and each large table goes
-    through its candidates (:func:`repeated_rows`).
+    equal and print as empty text. One job finds the hashes that repeat in any
+    table and checkpoints them. They are broadcast if few enough. Otherwise
+    adaptive execution can split a hash with very many copies, because it is
+    joined to a stored table.
     """
-    rows_per_table = count_together(tables)
-    large = {n: df for n, df in tables.items() if rows_per_table[n] > EXACT_GROUPING_ROWS}
-    candidates = {name: hash_candidates(df) for name, df in large.items()}
-    sizes = count_together(candidates)
+    shared_root(next(iter(tables.values())).sparkSession)
+    hashes = [hash_candidates(df).withColumn("__table", F.lit(name)) for name, df in tables.items()]
+    candidates = reduce(DataFrame.unionByName, hashes).checkpoint()
+    few = candidates.count() <= max_broadcast_rows
     parts = []
     for relation, df in tables.items():
-        if relation in large:
-            rows = repeated_rows(df, candidates[relation], sizes[relation] <= max_broadcast_rows)
-        else:
-            rows = repeated_rows(df, None, False)
+        own = candidates.where(F.col("__table") == relation).drop("__table")
         parts.append(
-            rows.select(
+            repeated_rows(df, F.broadcast(own) if few else own).select(
                 F.lit(relation).alias("relation"),
                 F.lit("row").alias("kind"),
                 key_text(df, df.columns).alias("key_value"),

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.parse import row_json
 
@@ -33,29 +34,18 @@ def first_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> Data
 def preview(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: its name and any one of its rows as JSON (NULL fields left out).
 
-    An empty table gives a NULL preview. Each branch reads only until its
-    first row.
+    An empty table gives a NULL preview. Each table is read only until its
+    first row: one task starts, and more follow only while none is found.
     """
-    parts = [
-        df.select(row_json(*df.columns).alias("preview"))
-        .limit(1)
-        .agg(F.max("preview").alias("preview"))
-        .select(F.lit(name).alias("relation"), "preview")
-        for name, df in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    found = {name: df.select(row_json(*df.columns).alias("preview")).take(1) for name, df in tables.items()}
+    rows = [(name, first[0].preview if first else None) for name, first in found.items()]
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, "relation string, preview string")
 
 
 def has_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: whether it has at least one row (reads at most one row each)."""
-    parts = [
-        df.select(F.lit(1).alias("one"))
-        .limit(1)
-        .agg((F.count(F.lit(1)) > 0).alias("has_rows"))
-        .select(F.lit(name).alias("relation"), "has_rows")
-        for name, df in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per table: whether it has at least one row (read as in :func:`preview`)."""
+    rows = [(name, bool(df.select(F.lit(1)).take(1))) for name, df in tables.items()]
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, "relation string, has_rows boolean")
 
 
 def row_counts(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
@@ -118,6 +108,16 @@ def stratified_keep_one(
     return kept.unionByName(fallback)
 
 
+# Delimited text that keeps outer spaces, quotes and backslashes as they are.
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
+def read_text_sample(spark: SparkSession, path: str, schema: StructType | str, header: bool = False) -> DataFrame:
+    """Read delimited text that :func:`export_sample` wrote; values may hold line breaks."""
+    # Empty fields are NULL in any case. Naming another mark for NULL keeps empty text from becoming NULL too.
+    return spark.read.schema(schema).options(header=header, multiLine=True, nullValue="\0", **_EXACT_TEXT).csv(path)
+
+
 def export_sample(
     df: DataFrame,
     path: str,
@@ -130,14 +130,15 @@ def export_sample(
     """Write the first ``n`` rows of ``df`` as one Parquet or delimited-text output.
 
     The sample is bounded by ``n``, so it is written by a single task as one
-    file. Delimited text writes NULL as an empty field, with an optional header
-    line. ``mode='error'`` refuses an existing output.
+    file. Delimited text keeps every value exactly: NULL is an empty field and
+    empty text a quoted one; :func:`read_text_sample` reads it back.
+    ``mode='error'`` refuses an existing output.
     """
     rows = first_rows(df, n, order_by).coalesce(1)
     writer = rows.write.mode(mode)
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", header).csv(path)
+        writer.options(header=header, **_EXACT_TEXT).csv(path)
     else:
         raise ValueError(f"unknown sample format {fmt!r}")

@@ -43,7 +43,7 @@ from starmart.plans.arrivals import (
     clean_arrivals,
 )
 from starmart.plans.star import Star
-from starmart.plans.warehouse import FACT_READ_SCHEMA, read_dimensions, read_fact
+from starmart.plans.warehouse import FACT_READ_SCHEMA, path_exists, read_dimensions, read_fact
 
 DEFAULT_FILES_PER_BATCH = 4
 
@@ -95,7 +95,12 @@ def conformed_append(
     own day's directory. The other appends rejected rows, with the relations
     they failed, to ``quarantine_path``. Each commits through its own
     checkpoint, so after any number of restarts every record is written once.
+
+    A fact that a batch build wrote is refused: once a stream adds its log of
+    files there, readers follow the log and no longer see the built rows.
     """
+    if path_exists(spark, fact_path) and not path_exists(spark, f"{fact_path}/_spark_metadata"):
+        raise ValueError(f"{fact_path} was not written by a stream; append to a folder of its own")
     stored = Star({}, None, read_dimensions(spark, warehouse_root))
     flagged = stored.flagged(clean_arrivals(record_stream(spark, input_dir, files_per_batch), epoch))
     ok = all_ok(FOREIGN_KEYS)

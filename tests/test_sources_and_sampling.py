@@ -10,9 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from oracle import bag
+from starmart.jobs import quality
 from starmart.operators import profile, sampling
 from starmart.plans import reports
-from starmart.plans.arrivals import AIRLINE_DAT_SCHEMA, ARRIVAL_RECORDS_SCHEMA, PARTITION_COLUMN, read_table
+from starmart.plans.arrivals import AIRLINE_DAT_SCHEMA, ARRIVAL_RECORDS_SCHEMA, PARTITION_COLUMN, TABLE_OF_SOURCE, read_table
 from starmart.plans.star import Star
 from starmart.sources.catalog import SourceSpec, open_source
 from starmart.sources.readers import clean_header, read_delimited, read_parquet_dataset, read_positional
@@ -166,10 +167,10 @@ def test_preview_and_has_rows_on_empty_tables(spark, small_tables):
     assert counts["nothing"] == 0 and counts["arrivals"] == star.fact.count()
 
 
-def test_repeated_rows_same_with_and_without_hash_pass(spark, odd_tables):
+def test_repeated_rows_match_grouping_whole_rows(spark, odd_tables):
     raw = read_table(spark, odd_tables, "arrival_records")
-    direct = profile.repeated_rows(raw, None, True)
-    hashed = profile.repeated_rows(raw, profile.hash_candidates(raw), True)
+    direct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    hashed = profile.repeated_rows(raw, profile.hash_candidates(raw))
     assert bag(direct.collect()) == bag(hashed.collect())
     assert direct.count() > 0
 
@@ -186,10 +187,33 @@ def test_stratified_sample_with_early_draw_is_stable(spark, tables):
     }
 
 
-def test_duplicate_profile_same_through_hash_pass(spark, odd_tables, monkeypatch):
+def test_duplicate_profile_same_with_and_without_broadcast(spark, odd_tables):
     raw = {"arrival_records": read_table(spark, odd_tables, "arrival_records")}
     keys = {"arrival_records": ["cicid"]}
-    direct = profile.duplicate_profile(raw, keys)
-    monkeypatch.setattr(profile, "EXACT_GROUPING_ROWS", 0)
-    hashed = profile.duplicate_profile(raw, keys)
-    assert bag(direct.collect()) == bag(hashed.collect())
+    sent = profile.duplicate_profile(raw, keys)
+    joined = profile.duplicate_profile(raw, keys, max_broadcast_rows=-1)
+    assert bag(sent.collect()) == bag(joined.collect())
+
+
+def test_profiles_see_undeclared_columns_and_raw_names(spark, small_tables, scratch):
+    for table in TABLE_OF_SOURCE.values():
+        df = spark.read.parquet(os.path.join(small_tables, f"{table}.parquet"))
+        if table == "travel_modes":
+            # Invented rows that differ in the undeclared column only.
+            df = df.limit(1).withColumnRenamed("mode_name", "mode_name ").withColumn("note", F.explode(F.array(F.lit("a"), F.lit("b"))))
+        df.write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    nulls = quality.null_profile(spark, scratch).where("relation = 'travel_modes'").collect()
+    assert {(r.column_name, r.n_null) for r in nulls} == {("cod_mode", 0), ("mode_name ", 0), ("note", 0)}
+    repeats = quality.duplicate_profile(spark, scratch).where("relation = 'travel_modes'").collect()
+    assert [r.kind for r in repeats] == ["key"]
+
+
+def test_text_sample_keeps_every_value(spark, scratch):
+    # Invented values that delimited text tends to change.
+    values = [" outer ", "", None, 'a "quoted" one', "a,b", "back\\slash", '\\"', "two\nlines", "\\", '"']
+    df = spark.createDataFrame([(i, v, v) for i, v in enumerate(values)], "id long, first string, last string")
+    for header in (False, True):
+        path = os.path.join(scratch, f"text-{header}")
+        sampling.export_sample(df, path, 100, ["id"], "csv", header=header)
+        back = sampling.read_text_sample(spark, path, df.schema, header)
+        assert [tuple(r) for r in back.orderBy("id").collect()] == [(i, v, v) for i, v in enumerate(values)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import bag
@@ -65,6 +66,13 @@ def test_running_counts_dedup_and_orphans(spark, small_tables, scratch):
     assert bag(streams.read_orphan_monitor(spark, orphan_out).collect()) == bag(batch.collect())
 
 
+def test_append_to_a_built_fact_is_refused(spark, small_tables, scratch):
+    fact = os.path.join(scratch, "fact")
+    Star.from_tables(spark, small_tables).conformed().write.parquet(fact)
+    with pytest.raises(ValueError, match="not written by a stream"):
+        streams.conformed_append(spark, scratch, scratch, fact, f"{scratch}/rejected", f"{scratch}/progress")
+
+
 def test_a_file_that_is_not_parquet_fails_the_stream(spark, small_tables, scratch):
     star = Star.from_tables(spark, small_tables)
     root = os.path.join(scratch, "wh")

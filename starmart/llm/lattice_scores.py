@@ -176,7 +176,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str) ->
             break
         least = row.total
     often = F.col("total") >= F.lit(least).cast("long")
-    table = scored.where(often).select("code", (F.col("trained") > 0).alias("known"), "base", "lattice").toPandas().sort_values("code")
+    table = scored.where(often).select("code", (F.col("trained") > 0).alias("known"), "base", "lattice").toArrow().sort_by("code")
     common = tuple(table[c].to_numpy() for c in ("code", "known", "base", "lattice"))
     shared = docs.sparkSession.sparkContext.broadcast(common)
 

@@ -6,7 +6,9 @@ Each stage reads what the one before it kept:
 2. ``exact dedup`` leaves one document of each text.
 3. ``near dedup`` leaves one document of each group of similar texts.
 4. ``source mixing`` puts the documents into an order with fixed source shares.
-5. ``encoding`` adds the numbers of each text's pieces.
+5. ``encoding`` adds the numbers of each text's pieces, and each document's place
+   in the mixed order: sort by ``mix_slot, mix_row``. Stored files alone do not
+   keep an order, since Spark reads them back by size.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return piece_codec.encode(docs, jobs.vocabulary_file())
+    mixed = mixing.mix_sources(docs, mixing.tempered_parts(docs))
+    return piece_codec.encode(mixed.select(*docs.columns, "mix_slot", "mix_row"), jobs.vocabulary_file())
 
 
 STAGES = [

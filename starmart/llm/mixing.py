@@ -69,7 +69,9 @@ def mix_sources(docs: DataFrame, parts: dict[str, int], block_rows: int = 16) ->
     known = [s for s in parts if s != REST]
     source = F.coalesce("source", F.lit(""))
     rows = docs.withColumn("mix_source", F.when(source.isin(known), source).otherwise(F.lit(REST)))
-    rows = numbered(rows, "mix_source", F.col("doc_id"), "__place")
+    # With the text, documents that share an identifier find the same place whenever the mix is worked out again.
+    order = F.struct("doc_id", F.xxhash64("text")) if "text" in docs.columns else F.col("doc_id")
+    rows = numbered(rows, "mix_source", order, "__place")
     rows = rows.withColumn("mix_block", F.floor(F.col("__place") / block_rows)).withColumn(
         "mix_row", (F.col("__place") % block_rows).cast("int")
     )

@@ -185,3 +185,11 @@ def test_pipeline_keeps_one_clean_copy(spark, small_tables):
     kept = corpus_pipeline.run(spark, small_tables)
     assert 0 < kept.count() < spark.read.parquet(f"{small_tables}/documents.parquet").count()
     assert kept.select("text").distinct().count() == kept.count() and "pieces" in kept.columns
+
+
+def test_pipeline_result_keeps_the_mixed_order(spark, small_tables, scratch):
+    spark.read.parquet(f"{small_tables}/documents.parquet").repartition(4).write.parquet(f"{scratch}/documents.parquet")
+    kept = corpus_pipeline.run(spark, scratch)
+    found = [r.doc_id for r in kept.orderBy("mix_slot", "mix_row").collect()]
+    assert kept.select("mix_slot", "mix_row").distinct().count() == len(found)
+    assert found == [r.doc_id for r in mixing.in_mixed_order(kept, mixing.tempered_parts(kept)).collect()]

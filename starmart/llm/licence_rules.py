@@ -1,10 +1,10 @@
 """Licence statements in documents, found by ordered signature rules.
 
-A rule is a regular expression with a label, a priority and the keywords that a
-text must hold before the expression is tried. Most texts hold none, so most
-texts meet no expression at all. Where detections overlap, the rule with the
-higher priority wins, then the longer match; a detection inside an accepted one
-is suppressed.
+A rule is a regular expression with a label, a priority and the keywords that
+each of its matches contains. It is tried only on texts that hold them, which
+changes no result. Most texts hold none, so most texts meet no expression at
+all. Where detections overlap, the rule with the higher priority wins, then the
+longer match; a detection inside an accepted one is suppressed.
 
 Three fixed phrases are looked up besides, by their words: ``cc by``, ``general
 public license`` and ``all rights reserved``. They are always reported.
@@ -14,6 +14,7 @@ Defined cases: a NULL or empty text has no words and no labels.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starmart.llm.words import U, chunks, find_words
+from starmart.llm.words import chunks, find_words
 
 # Words are runs of ASCII letters and digits and of all characters outside ASCII.
 LETTERS = np.zeros(256, dtype=bool)
@@ -30,38 +31,38 @@ LETTERS[48:58] = LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Label, and how the licence is named, in lower case.
+# Label, how the licence is named, in lower case, and keywords as in ``Rule``.
 NAMES = [
-    ("mit", r"mit(?: \(?expat\)?)?"),
-    ("apache-2.0", r"apache(?: software)?(?: license)?,? ?(?:version|v\.?)? ?2(?:\.0)?"),
-    ("apache-1.1", r"apache(?: software)? license,? ?(?:version|v\.?)? ?1\.1"),
-    ("bsd-2-clause", r"(?:simplified bsd|bsd[- ]2[- ]clause|2[- ]clause bsd|freebsd)"),
-    ("bsd-3-clause", r"(?:new bsd|modified bsd|revised bsd|bsd[- ]3[- ]clause|3[- ]clause bsd)"),
-    ("bsd-4-clause", r"(?:original bsd|bsd[- ]4[- ]clause|4[- ]clause bsd)"),
-    ("bsd", r"bsd"),
-    ("isc", r"isc"),
-    ("zlib", r"zlib(?:/libpng)?"),
-    ("boost-1.0", r"boost software(?: license)?,?(?: version)? ?1\.0"),
-    ("mpl-1.1", r"mozilla public license,? ?(?:version|v\.?)? ?1\.1"),
-    ("mpl-2.0", r"mozilla public license,? ?(?:version|v\.?)? ?2(?:\.0)?"),
-    ("epl-1.0", r"eclipse public license,? ?(?:version|v\.?|-)? ?1(?:\.0)?"),
-    ("epl-2.0", r"eclipse public license,? ?(?:version|v\.?|-)? ?2(?:\.0)?"),
-    ("eupl-1.2", r"european union public licen[cs]e,? ?(?:version|v\.?)? ?1\.2"),
-    ("cddl-1.0", r"common development and distribution license,? ?(?:version|v\.?)? ?1(?:\.0)?"),
-    ("agpl-3.0", r"(?:gnu )?affero general public license,? ?(?:version|v\.?)? ?3(?:\.0)?"),
-    ("lgpl-2.1", r"(?:gnu )?(?:lesser|library) general public license,? ?(?:version|v\.?)? ?2\.1"),
-    ("lgpl-3.0", r"(?:gnu )?lesser general public license,? ?(?:version|v\.?)? ?3(?:\.0)?"),
-    ("gpl-2.0", r"(?:gnu )?(?:general public license|gpl),? ?(?:version|v\.?)? ?2(?:\.0)?"),
-    ("gpl-3.0", r"(?:gnu )?(?:general public license|gpl),? ?(?:version|v\.?)? ?3(?:\.0)?"),
-    ("gfdl-1.3", r"gnu free documentation license,? ?(?:version|v\.?)? ?1\.3"),
-    ("artistic-2.0", r"artistic license,? ?(?:version|v\.?)? ?2(?:\.0)?"),
-    ("wtfpl", r"do what the fuck you want to public license"),
-    ("unlicense", r"unlicense"),
-    ("ms-pl", r"microsoft public license"),
-    ("ofl-1.1", r"sil open font license,? ?(?:version|v\.?)? ?1\.1"),
-    ("odbl-1.0", r"open (?:data commons open )?database license"),
-    ("postgresql", r"postgresql"),
-    ("psf-2.0", r"python software foundation"),
+    ("mit", r"mit(?: \(?expat\)?)?", "mit"),
+    ("apache-2.0", r"apache(?: software)?(?: license)?,? ?(?:version|v\.?)? ?2(?:\.0)?", "apache"),
+    ("apache-1.1", r"apache(?: software)? license,? ?(?:version|v\.?)? ?1\.1", "apache"),
+    ("bsd-2-clause", r"(?:simplified bsd|bsd[- ]2[- ]clause|2[- ]clause bsd|freebsd)", "bsd"),
+    ("bsd-3-clause", r"(?:new bsd|modified bsd|revised bsd|bsd[- ]3[- ]clause|3[- ]clause bsd)", "bsd"),
+    ("bsd-4-clause", r"(?:original bsd|bsd[- ]4[- ]clause|4[- ]clause bsd)", "bsd"),
+    ("bsd", r"bsd", "bsd"),
+    ("isc", r"isc", "isc"),
+    ("zlib", r"zlib(?:/libpng)?", "zlib"),
+    ("boost-1.0", r"boost software(?: license)?,?(?: version)? ?1\.0", "boost software"),
+    ("mpl-1.1", r"mozilla public license,? ?(?:version|v\.?)? ?1\.1", "mozilla public license"),
+    ("mpl-2.0", r"mozilla public license,? ?(?:version|v\.?)? ?2(?:\.0)?", "mozilla public license"),
+    ("epl-1.0", r"eclipse public license,? ?(?:version|v\.?|-)? ?1(?:\.0)?", "eclipse public license"),
+    ("epl-2.0", r"eclipse public license,? ?(?:version|v\.?|-)? ?2(?:\.0)?", "eclipse public license"),
+    ("eupl-1.2", r"european union public licen[cs]e,? ?(?:version|v\.?)? ?1\.2", "european union public licen"),
+    ("cddl-1.0", r"common development and distribution license,? ?(?:version|v\.?)? ?1(?:\.0)?", "common development and distribution license"),
+    ("agpl-3.0", r"(?:gnu )?affero general public license,? ?(?:version|v\.?)? ?3(?:\.0)?", "affero general public license"),
+    ("lgpl-2.1", r"(?:gnu )?(?:lesser|library) general public license,? ?(?:version|v\.?)? ?2\.1", "general public license"),
+    ("lgpl-3.0", r"(?:gnu )?lesser general public license,? ?(?:version|v\.?)? ?3(?:\.0)?", "lesser general public license"),
+    ("gpl-2.0", r"(?:gnu )?(?:general public license|gpl),? ?(?:version|v\.?)? ?2(?:\.0)?", "general public license|gpl"),
+    ("gpl-3.0", r"(?:gnu )?(?:general public license|gpl),? ?(?:version|v\.?)? ?3(?:\.0)?", "general public license|gpl"),
+    ("gfdl-1.3", r"gnu free documentation license,? ?(?:version|v\.?)? ?1\.3", "gnu free documentation license"),
+    ("artistic-2.0", r"artistic license,? ?(?:version|v\.?)? ?2(?:\.0)?", "artistic license"),
+    ("wtfpl", r"do what the fuck you want to public license", "do what the fuck you want to public license"),
+    ("unlicense", r"unlicense", "unlicense"),
+    ("ms-pl", r"microsoft public license", "microsoft public license"),
+    ("ofl-1.1", r"sil open font license,? ?(?:version|v\.?)? ?1\.1", "sil open font license"),
+    ("odbl-1.0", r"open (?:data commons open )?database license", "database license"),
+    ("postgresql", r"postgresql", "postgresql"),
+    ("psf-2.0", r"python software foundation", "python software foundation"),
 ]
 # Creative Commons conditions by their short form, with the long one.
 CREATIVE_COMMONS = [
@@ -73,56 +74,58 @@ CREATIVE_COMMONS = [
     ("by-nc-nd", "attribution[- ]non ?-?commercial[- ]no ?-?deriv(?:ative)?s"),
 ]
 CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
-# Ways to grant a licence; each goes with every name.
+# Ways to grant a licence, with keywords; each goes with every name.
 GRANTS = [
-    r"(?:licensed|released|distributed|published|available|provided|redistributed) under (?:the )?(?:terms of (?:the )?)?{}(?: license)?",
-    r"under the terms (?:and conditions )?of the {}(?: license)?",
-    r"(?:subject to|governed by|covered by) the {}(?: license)?",
-    r"license: ?{}(?: license)?\s*$",
-    r"the {} license(?: \(|,? applies| text| below)",
+    (r"(?:licensed|released|distributed|published|available|provided|redistributed) under (?:the )?(?:terms of (?:the )?)?{}(?: license)?", "d under|available under"),
+    (r"under the terms (?:and conditions )?of the {}(?: license)?", "under the terms"),
+    (r"(?:subject to|governed by|covered by) the {}(?: license)?", "subject to the|ed by the"),
+    (r"license: ?{}(?: license)?\s*$", "license:"),
+    (r"the {} license(?: \(|,? applies| text| below)", " license"),
 ]
 # Sentences that belong to one licence, or to none in particular.
 SENTENCES = [
-    ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy", "permission"),
-    ("isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", "permission"),
-    ("bsd", r"redistributions? (?:of source code must|in binary form must) (?:retain|reproduce) the above copyright", "redistributions"),
-    ("zlib", r"this software is provided 'as-is', without any express or implied warranty", "warranty"),
+    ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy", "permission is hereby granted"),
+    ("isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", "permission to use"),
+    ("bsd", r"redistributions? (?:of source code must|in binary form must) (?:retain|reproduce) the above copyright", "redistribution"),
+    ("zlib", r"this software is provided 'as-is', without any express or implied warranty", "without any express"),
     ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered"),
-    ("public-domain", r"(?:released|placed|dedicated) (?:in)?to the public domain", "domain"),
-    ("cc0-1.0", r"(?:cc0|creative commons zero)(?: 1\.0)?(?: universal)?", "cc0"),
+    ("public-domain", r"(?:released|placed|dedicated) (?:in)?to the public domain", "to the public domain"),
+    ("cc0-1.0", r"(?:cc0|creative commons zero)(?: 1\.0)?(?: universal)?", "cc0|creative commons zero"),
     ("copyright", r"copyright (?:\(c\)|©)?\s*(?:19|20)\d\d", "copyright"),
-    ("copyright", r"(?:\(c\)|©) ?(?:copyright )?(?:19|20)\d\d(?:[-,] ?(?:19|20)\d\d)*", "c"),
-    ("no-warranty", r"without warrant(?:y|ies) (?:or conditions )?of any kind", "warranty"),
+    ("copyright", r"(?:\(c\)|©) ?(?:copyright )?(?:19|20)\d\d(?:[-,] ?(?:19|20)\d\d)*", "(c)|©"),
+    ("no-warranty", r"without warrant(?:y|ies) (?:or conditions )?of any kind", "without warrant"),
     ("proprietary", r"(?:proprietary and confidential|confidential and proprietary)", "proprietary"),
 ]
 
 
 class Rule(NamedTuple):
-    """``keywords``: the rule is tried only on texts that hold all of these words."""
+    """Every match of ``pattern`` contains one of the alternatives, parted by ``|``, of each of ``keywords``."""
 
     label: str
     priority: int
     weight: float
-    keywords: frozenset[str]
+    keywords: tuple[str, ...]
     pattern: str
 
 
 def signature_rules() -> list[Rule]:
     """All rules, most specific first: identifiers, grants by name, Creative Commons, sentences."""
     rules = []
-    for label, name in NAMES:
-        rules.append(Rule(label, 90, 1.0, frozenset({"spdx"}), rf"spdx-license-identifier: ?{re.escape(label)}(?:-only|-or-later)?\b"))
-        for grant in GRANTS:
-            word = "license" if grant.startswith(("license", "the")) else "under" if "under" in grant else "the"
+    for label, name, word in NAMES:
+        spdx = rf"spdx-license-identifier: ?{re.escape(label)}(?:-only|-or-later)?\b"
+        rules.append(Rule(label, 90, 1.0, ("spdx-license-identifier",), spdx))
+        for grant, phrase in GRANTS:
             # A version makes a name more specific than the family it belongs to.
-            rules.append(Rule(label, 80 if re.search(r"\d", label) else 70, 0.95, frozenset({word}), r"\b" + grant.format(name)))
+            # A name ends with its word: "under mitigating circumstances" grants nothing.
+            pattern = r"\b" + grant.format(rf"{name}(?!\w)")
+            rules.append(Rule(label, 80 if re.search(r"\d", label) else 70, 0.95, (word, phrase), pattern))
     for short, long in CREATIVE_COMMONS:
         for version in CC_VERSIONS:
             label, number = f"cc-{short}-{version}", re.escape(version)
-            rules.append(Rule(label, 85, 0.95, frozenset({"cc"}), rf"\bcc[- ]{short}[- ]{number}\b"))
-            rules.append(Rule(label, 85, 0.95, frozenset({"creative"}), rf"creative commons {long}(?: license)?,? ?{number}"))
-            rules.append(Rule(label, 85, 0.9, frozenset({"creativecommons"}), rf"creativecommons\.org/licenses/{short}/{number}"))
-    return rules + [Rule(label, 60, 0.6, frozenset({word}), pattern) for label, pattern, word in SENTENCES]
+            rules.append(Rule(label, 85, 0.95, ("cc by|cc-by",), rf"\bcc[- ]{short}[- ]{number}\b"))
+            rules.append(Rule(label, 85, 0.95, ("creative commons attribution",), rf"creative commons {long}(?: license)?,? ?{number}"))
+            rules.append(Rule(label, 85, 0.9, ("creativecommons.org/licenses/",), rf"creativecommons\.org/licenses/{short}/{number}"))
+    return rules + [Rule(label, 60, 0.6, (word,), pattern) for label, pattern, word in SENTENCES]
 
 
 def detect(text: str, rules: list[tuple[Rule, re.Pattern]]) -> list[tuple[Rule, int, int]]:
@@ -136,16 +139,32 @@ def detect(text: str, rules: list[tuple[Rule, re.Pattern]]) -> list[tuple[Rule,
     return accepted
 
 
+def by_keywords(rules: list[Rule]) -> dict[str, dict[str, list[tuple[Rule, re.Pattern]]]]:
+    """Compiled rules under their first and their last keywords."""
+    tree: dict[str, dict[str, list[tuple[Rule, re.Pattern]]]] = {}
+    for rule in rules:
+        group = tree.setdefault(rule.keywords[0], {}).setdefault(rule.keywords[-1], [])
+        group.append((rule, re.compile(rule.pattern, re.MULTILINE)))
+    return tree
+
+
+def worth_trying(text: str, tree: dict[str, dict[str, list[tuple[Rule, re.Pattern]]]]) -> list[tuple[Rule, re.Pattern]]:
+    """The rules whose keywords ``text``, in lower case, holds; no other rule can match."""
+
+    def holds(keywords: str) -> bool:
+        return any(word in text for word in keywords.split("|"))
+
+    groups = [(last, group) for first, below in tree.items() if holds(first) for last, group in below.items()]
+    held = {last: holds(last) for last in {last for last, _ in groups}}
+    return [pair for last, group in groups if held[last] for pair in group]
+
+
 def _code(word: str) -> np.uint64:
     return find_words(pa.array([word]), LETTERS).code[0]
 
 
 def _scan(batches: Iterator[pa.RecordBatch], rules: list[Rule]) -> Iterator[pa.RecordBatch]:
-    compiled = [(rule, re.compile(rule.pattern, re.MULTILINE)) for rule in rules]
-    # "under" and "the" are everywhere; a licence's name is what makes a grant worth trying.
-    gate = sorted({w for rule in rules for w in rule.keywords if w not in ("under", "the", "c")} | {"licensed", "terms", "gpl", "bsd", "mit", "copyright"})
-    gate_codes = np.array([_code(w) for w in gate], dtype=U)
-    order = np.argsort(gate_codes)
+    tree = by_keywords(rules)
     phrases = [([_code(w) for w in phrase.split()], label) for phrase, label in PHRASES.items()]
     for batch in batches:
         for part in chunks(batch, "text"):
@@ -168,21 +187,12 @@ def _scan(batches: Iterator[pa.RecordBatch], rules: list[Rule]) -> Iterator[pa.R
             owner = words.text[place]
             n_base = np.bincount(owner, minlength=n)
             to = np.cumsum(n_base)
-            at = np.minimum(np.searchsorted(gate_codes[order], words.code), len(order) - 1)
-            gated = np.flatnonzero(gate_codes[order][at] == words.code)
-            held: dict[int, set[str]] = {}
-            for t, k in set(zip(words.text[gated].tolist(), order[at[gated]].tolist(), strict=True)):
-                held.setdefault(t, set()).add(gate[k])
             labels, scores = [set(b) for b in base], np.where(n_base > 0, 0.5, 0.0)
-            texts = part.column("text")
-            for t, keys in held.items():
-                if keys == {"mit"}:  # also a common German word
-                    continue
-                text = texts[t].as_py().lower()
-                present = keys | {w for w in ("under", "the", "c") if w in text}
-                detections = detect(text, [(r, p) for r, p in compiled if r.keywords <= present])
+            for t, text in enumerate(part.column("text")):
+                text = (text.as_py() or "").lower()
+                detections = detect(text, worth_trying(text, tree))
                 labels[t].update(r.label for r, _, _ in detections)
-                missed = np.prod([1 - r.weight for r, _, _ in detections]) if detections else 1.0
+                missed = math.prod(1 - r.weight for r, _, _ in detections)
                 scores[t] = 1 - (1 - scores[t]) * missed
             first = [int(place[e - c] - b) if c else None for e, c, b in zip(to, n_base, before, strict=True)]
             last = [int(place[e - 1] - b) if c else None for e, c, b in zip(to, n_base, before, strict=True)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -171,6 +172,26 @@ def test_licence_phrases_and_rules(docs):
     assert rows[4].n_words == 0 and rows[4].labels == "" and rows[4].first_word is None
 
 
+# Invented statements, and sentences that only look like one.
+STATEMENTS = {
+    "Released under Apache 2.0": "apache-2.0", "© 2021 Acme": "copyright", "Released under MIT": "mit", "License: MIT": "mit",
+    "Without warranties of any kind": "no-warranty", "Creative Commons Zero": "cc0-1.0", "CC-BY-SA-4.0": "cc-by,cc-by-sa-4.0",
+    "subject to the GPL v3": "gpl-3.0", "covered by the FreeBSD license": "bsd-2-clause", "SPDX-License-Identifier: ISC": "isc",
+    "available under the GNU General Public License, version 2": "gpl,gpl-2.0", "Provided under Zlib": "zlib",
+    "Er kam mit dem Rad": "", "Released under mitigating circumstances": "",
+}
+
+
+def test_keywords_hide_no_licence(spark):
+    rules = licence_rules.signature_rules()
+    compiled = [(r, re.compile(r.pattern, re.MULTILINE)) for r in rules]
+    found = licence_rules.scan_licences(spark.createDataFrame(list(enumerate(STATEMENTS)), "doc_id long, text string"))
+    for r, (text, labels) in zip(found.orderBy("doc_id").collect(), STATEMENTS.items(), strict=True):
+        every = {rule.label for rule, _, _ in licence_rules.detect(text.lower(), compiled)}
+        assert set(r.labels.split(",")) - {""} == every | set(r.base_labels.split(",")) - {""}
+        assert r.labels == labels and (r.score > 0) == bool(labels)
+
+
 def test_operators_accept_empty_tables(docs, vocabulary):
     none = docs.where("false")
     for result in (

@@ -11,12 +11,14 @@ links make up most of them. The second pass gives each short undecided block
 the label of its nearest decided neighbours: content if both sides are, or if
 the nearer one is.
 
-Defined cases: a NULL or empty page has empty text. Tags left open close with
-the element around them.
+Defined cases: a NULL or empty page has empty text. Elements whose end tag HTML
+lets authors leave out, such as list items, close where the next one starts.
+Other tags left open close with the element around them.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -53,19 +55,58 @@ _MARKS = frozenset(
 )
 
 
+# Start tags that end other elements: those they end, and the elements beyond which they end nothing.
+_CELLS, _ROW_GROUPS = ("td", "th"), ("thead", "tbody", "tfoot")
+_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    "option": (("option",), ("select", "datalist")),
+    "optgroup": (("option", "optgroup"), ("select",)),
+    **dict.fromkeys(_CELLS, (_CELLS, ("table", "tr"))),
+    "tr": (("tr", *_CELLS), ("table",)),
+    **dict.fromkeys(_ROW_GROUPS, ((*_ROW_GROUPS, "tr", *_CELLS), ("table",))),
+    "body": (("head",), ()),
+}
+# A paragraph ends where one of these starts, and so does a head left open.
+_AFTER_PARAGRAPH = frozenset(
+    """address article aside blockquote details dialog dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header
+    hr li main menu nav ol p pre section table ul""".split()
+)
+_AROUND_PARAGRAPH = ("button", "caption", "object", "table", "td", "th")
+
+
 class _Blocks(HTMLParser):
     """Collects ``(text parts, characters in links, inside an article)`` per block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []  # tag, left out, article
-        self.links = 0
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open
         self.blocks: list[tuple[list[str], list[int], bool]] = []
         self.new = True
 
+    def _last(self, tags) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=-1)
+
+    def _cut(self, at: int) -> None:
+        """Close the open element at ``at`` with all it holds."""
+        for tag, *_ in reversed(self.open[at:]):
+            self.places[tag].pop()
+        del self.open[at:]
+
+    def _close(self, tags, within) -> None:
+        """Close all ``tags`` inside the last open element of ``within``."""
+        edge = self._last(within)
+        while (at := self._last(tags)) > edge:
+            self._cut(at)
+
     def handle_starttag(self, tag, attrs):
         if tag not in _INLINE:
             self.new = True
+        if tag in _AFTER_PARAGRAPH:
+            self._close(("p", "head"), _AROUND_PARAGRAPH)
+        if tag in _ENDS:
+            self._close(*_ENDS[tag])
         if tag in _EMPTY:
             return
         _, out, article = self.open[-1] if self.open else ("", False, False)
@@ -73,17 +114,14 @@ class _Blocks(HTMLParser):
             marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
             words = marks.replace("-", " ").replace("_", " ").split()
             out = tag in _LEFT_OUT or not _MARKS.isdisjoint(words) or (tag == "header" and not article)
+        self.places[tag].append(len(self.open))
         self.open.append((tag, out, article or tag in ("article", "main")))
-        self.links += tag == "a"
 
     def handle_endtag(self, tag):
         if tag not in _INLINE:
             self.new = True
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[i][0] == tag:
-                self.links -= sum(t[0] == "a" for t in self.open[i:])
-                del self.open[i:]
-                return
+        if self.places[tag]:
+            self._cut(self.places[tag][-1])
 
     def handle_data(self, data):
         _, out, article = self.open[-1] if self.open else ("", False, False)
@@ -94,7 +132,7 @@ class _Blocks(HTMLParser):
             self.new = False
         parts, linked, _ = self.blocks[-1]
         parts.append(data)
-        linked[0] += len(data) if self.links else 0
+        linked[0] += len(data) if self.places["a"] else 0
 
 
 def _judge(text: str, linked: int, article: bool) -> bool | None:

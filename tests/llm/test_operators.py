@@ -164,6 +164,13 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize(
+    "before", ["<form><select>" + "<option>Country" * 249 + "</select></form>", "<div class=menu><ul>" + "<li>Entry" * 250 + "</ul></div>"]
+)
+def test_elements_without_end_tags_hide_no_article(before):
+    assert page_text.main_text(f"<head><title>T</title><body>{before}<article><p>The text<p>goes on</article>") == "The text goes on"
+
+
 def test_licence_phrases_and_rules(docs):
     rows = {r.doc_id: r for r in licence_rules.scan_licences(docs).collect()}
     r = rows[TEXTS.index("all Rights-Reserved; CC BY 4.0")]

@@ -1,8 +1,10 @@
 """Main text of web pages by two passes of block rules.
 
 A page falls into blocks, the text between block-level tags. Parts that are
-never content are left out at once: scripts, menus, forms and elements whose
-class or id names an advert, a notice, a sidebar or comments.
+never content are left out at once, such as scripts and menus. Forms, page
+headers and elements whose class or id names an advert, a notice, a sidebar or
+comments are marked. A marked element is left out too, unless it is a wrapper:
+it holds an article, or most of the text of the article or page around it.
 
 The first pass judges each remaining block by its length, by the share of its
 characters inside links and by the share of stop words. Running text has many
@@ -40,7 +42,7 @@ STOP_WORDS = frozenset(
 )
 # Elements without readable content, or with content that is not the page's own.
 _LEFT_OUT = frozenset(
-    "script style head title template noscript iframe object svg math canvas audio video nav footer aside form button select textarea menu dialog".split()
+    "script style head title template noscript iframe object svg math canvas audio video nav footer aside button select textarea menu dialog".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -76,13 +78,20 @@ _AROUND_PARAGRAPH = ("button", "caption", "object", "table", "td", "th")
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text parts, characters in links, inside an article)`` per block."""
+    """Collects ``(text parts, characters in links, article, mark, block)``, one for each marked element in a block.
+
+    Articles and marked elements are numbered from 1 in page order; 0 stands for none.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, left out, article
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, left out, article, mark
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open
-        self.blocks: list[tuple[list[str], list[int], bool]] = []
+        self.parts: list[tuple[list[str], list[int], int, int, int]] = []
+        self.block = 0
+        self.articles = 0
+        self.marks = [(0, 0)]  # the marked element and the article around each marked element
+        self.wrappers: set[int] = set()  # marked elements that hold an article
         self.new = True
 
     def _last(self, tags) -> int:
@@ -109,13 +118,22 @@ class _Blocks(HTMLParser):
             self._close(*_ENDS[tag])
         if tag in _EMPTY:
             return
-        _, out, article = self.open[-1] if self.open else ("", False, False)
-        if not out and tag not in ("html", "body", "article", "main"):
-            marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            words = marks.replace("-", " ").replace("_", " ").split()
-            out = tag in _LEFT_OUT or not _MARKS.isdisjoint(words) or (tag == "header" and not article)
+        _, out, article, mark = self.open[-1] if self.open else ("", False, 0, 0)
+        out = out or tag in _LEFT_OUT
+        if not out and tag in ("article", "main"):
+            self.articles += 1
+            article, around = self.articles, mark
+            while around and around not in self.wrappers:
+                self.wrappers.add(around)
+                around = self.marks[around][0]
+        elif not out and tag not in ("html", "body"):
+            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+            words = names.replace("-", " ").replace("_", " ").split()
+            if tag == "form" or not _MARKS.isdisjoint(words) or (tag == "header" and not article):
+                self.marks.append((mark, article))
+                mark = len(self.marks) - 1
         self.places[tag].append(len(self.open))
-        self.open.append((tag, out, article or tag in ("article", "main")))
+        self.open.append((tag, out, article, mark))
 
     def handle_endtag(self, tag):
         if tag not in _INLINE:
@@ -124,17 +142,39 @@ class _Blocks(HTMLParser):
             self._cut(self.places[tag][-1])
 
     def handle_data(self, data):
-        _, out, article = self.open[-1] if self.open else ("", False, False)
+        _, out, article, mark = self.open[-1] if self.open else ("", False, 0, 0)
         if out:
             return
-        if self.new or not self.blocks or self.blocks[-1][2] != article:
-            self.blocks.append(([], [0], article))
-            self.new = False
-        parts, linked, _ = self.blocks[-1]
+        last = self.parts[-1] if self.parts else None
+        self.block += self.new or last[2] != article
+        self.new = False
+        if not last or last[2:] != (article, mark, self.block):
+            last = ([], [0], article, mark, self.block)
+            self.parts.append(last)
+        parts, linked, *_ = last
         parts.append(data)
         linked[0] += len(data) if self.places["a"] else 0
 
 
+def _left_out(parser: _Blocks) -> list[bool]:
+    """For each marked element, whether its text is left out."""
+    held, sizes = [0] * len(parser.marks), [0] * (parser.articles + 1)
+    for parts, linked, article, mark, _ in parser.parts:
+        size = max(0, len(" ".join("".join(parts).split())) - linked[0])
+        held[mark] += size
+        sizes[article] += size
+    # Elements come after those around them.
+    for mark in range(len(held) - 1, 0, -1):
+        held[parser.marks[mark][0]] += held[mark]
+    found = any(sizes[1:])
+    out = [False]
+    for mark, (around, article) in enumerate(parser.marks[1:], 1):
+        # Beside an article, even a long marked element is not the page's content.
+        most = 2 * held[mark] > sizes[article] and (article > 0 or not found)
+        out.append(out[around] or not (most or mark in parser.wrappers))
+    return out
+
+
 def _judge(text: str, linked: int, article: bool) -> bool | None:
     """Content, not content, or undecided."""
     if linked > MANY_LINKS * len(text):
@@ -157,7 +197,14 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    found = [(" ".join("".join(parts).split()), linked[0], article) for parts, linked, article in parser.blocks]
+    out = _left_out(parser)
+    blocks: dict[int, tuple[list[str], list[int], bool]] = {}
+    for parts, linked, article, mark, block in parser.parts:
+        if not out[mark]:
+            texts, links, _ = blocks.setdefault(block, ([], [], article > 0))
+            texts += parts
+            links += linked
+    found = [(" ".join("".join(texts).split()), sum(links), article) for texts, links, article in blocks.values()]
     found = [b for b in found if b[0]]
     labels = [_judge(*b) for b in found]
     before: list[tuple[int, bool]] = []

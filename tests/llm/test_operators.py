@@ -171,6 +171,18 @@ def test_elements_without_end_tags_hide_no_article(before):
     assert page_text.main_text(f"<head><title>T</title><body>{before}<article><p>The text<p>goes on</article>") == "The text goes on"
 
 
+def test_marked_wrappers_keep_the_article():
+    words = "It was the first of the days that they had for the work on the house. " * 5
+    for page in (
+        "<div id=page class=has-header><div class=sidebar>Other</div><article>{}</article></div>",
+        "<article><div class='content no-sidebar'>{}</div><div class=comments>Nice!</div></article>",
+        "<form><div class='content no-sidebar'><p>{}</div><div class=comments>Nice!</div></form>",
+        f"<article>{{}}</article><div id=comments>{words * 2}</div>",
+    ):
+        assert page_text.main_text(page.format(words)) == words.strip()
+    assert page_text.main_text("<article>Wo<span class=ad>Buy</span>rd and more</article>") == "Word and more"
+
+
 def test_licence_phrases_and_rules(docs):
     rows = {r.doc_id: r for r in licence_rules.scan_licences(docs).collect()}
     r = rows[TEXTS.index("all Rights-Reserved; CC BY 4.0")]

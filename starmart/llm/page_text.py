@@ -9,9 +9,10 @@ it holds an article, or most of the text of the article or page around it.
 The first pass judges each remaining block by its length, by the share of its
 characters inside links and by the share of stop words. Running text has many
 stop words and few links. Blocks of a marked article count as content unless
-links make up most of them. The second pass gives each short undecided block
-the label of its nearest decided neighbours: content if both sides are, or if
-the nearer one is.
+links make up most of them. Where the page's long blocks have too few known stop
+words, its language is not a known one, and length and links decide alone. The
+second pass gives each short undecided block the label of its nearest decided
+neighbours: content if both sides are, or if the nearer one is.
 
 Defined cases: a NULL or empty page has empty text. Elements whose end tag HTML
 lets authors leave out, such as list items, close where the next one starts.
@@ -20,6 +21,7 @@ Other tags left open close with the element around them.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -32,6 +34,8 @@ from starmart.llm.words import chunks
 LONG_BLOCK, SHORT_BLOCK = 200, 70
 MANY_STOP_WORDS, SOME_STOP_WORDS = 0.3, 0.2
 MANY_LINKS = 0.5
+# A character of these scripts says about as much as three letters.
+_DENSE = re.compile("[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -175,19 +179,36 @@ def _left_out(parser: _Blocks) -> list[bool]:
     return out
 
 
-def _judge(text: str, linked: int, article: bool) -> bool | None:
+def _length(text: str) -> int:
+    return len(text) + 2 * len(_DENSE.findall(text))
+
+
+def _stop_words(text: str) -> tuple[int, int]:
+    """Stop words and all words."""
+    words = text.lower().split()
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def _language_known(blocks: list[tuple[str, int, bool]]) -> bool:
+    """Whether stop words are as frequent in the page's long blocks as in running text."""
+    counts = [_stop_words(text) for text, linked, _ in blocks if linked <= MANY_LINKS * len(text) and _length(text) >= SHORT_BLOCK]
+    return sum(n for n, _ in counts) >= SOME_STOP_WORDS * sum(n for _, n in counts)
+
+
+def _judge(text: str, linked: int, article: bool, known: bool) -> bool | None:
     """Content, not content, or undecided."""
     if linked > MANY_LINKS * len(text):
         return None if article else False
     if article:
         return True
-    words = text.lower().split()
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
-    if len(text) < SHORT_BLOCK:
+    if _length(text) < SHORT_BLOCK:
         return None
-    if stops >= MANY_STOP_WORDS or (stops >= SOME_STOP_WORDS and len(text) > LONG_BLOCK):
+    if not known:
+        return True
+    stops, words = _stop_words(text)
+    if stops >= MANY_STOP_WORDS * words or (stops >= SOME_STOP_WORDS * words and len(text) > LONG_BLOCK):
         return True
-    return None if stops >= SOME_STOP_WORDS else False
+    return None if stops >= SOME_STOP_WORDS * words else False
 
 
 def main_text(html: str | None) -> str:
@@ -206,7 +227,8 @@ def main_text(html: str | None) -> str:
             links += linked
     found = [(" ".join("".join(texts).split()), sum(links), article) for texts, links, article in blocks.values()]
     found = [b for b in found if b[0]]
-    labels = [_judge(*b) for b in found]
+    known = all(article for *_, article in found) or _language_known(found)
+    labels = [_judge(*b, known) for b in found]
     before: list[tuple[int, bool]] = []
     last = (-len(found) - 1, False)
     for i, label in enumerate(labels):

@@ -183,6 +183,20 @@ def test_marked_wrappers_keep_the_article():
     assert page_text.main_text("<article>Wo<span class=ad>Buy</span>rd and more</article>") == "Word and more"
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Вчера в городе открылась новая библиотека, и многие жители пришли посмотреть на её залы и книги. Она работает каждый день.",
+        "昨天城里新开了一座图书馆，许多居民前来参观它的大厅和藏书，孩子们也很喜欢这里。",
+        "Wczoraj w mieście otwarto nową bibliotekę i wielu mieszkańców przyszło zobaczyć jej sale oraz książki.",
+        "It was the first of the days that they had for the work on the house, and it was a good day for all of them.",
+    ],
+)
+def test_pages_without_article_markup_keep_text_of_any_language(text):
+    links = "<p>" + "<a href=x>Menu entry</a> " * 12
+    assert page_text.main_text(f"<body>{links}<div><p>{text}<p>{text}</div>{links}") == f"{text} {text}"
+
+
 def test_licence_phrases_and_rules(docs):
     rows = {r.doc_id: r for r in licence_rules.scan_licences(docs).collect()}
     r = rows[TEXTS.index("all Rights-Reserved; CC BY 4.0")]

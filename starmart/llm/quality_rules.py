@@ -4,7 +4,8 @@ A document fails by itself when it has too few words or repeats itself too
 much. A host (the ``source`` column) fails when too large a share of its
 documents does. Small hosts have unreliable shares, so each share is shrunk
 towards the corpus by a beta prior whose mean and strength are estimated from
-how much the hosts differ. Documents of a failed host go too.
+how much the hosts differ. Documents of a failed host go too. In a corpus where
+most documents fail, a host fails only if it is clearly worse than the corpus.
 
 Everything runs as built-in column functions; a document's rules are evaluated
 inside its own row, so no text is shuffled.
@@ -26,6 +27,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A host fails from this shrunk share of failing documents on.
 MAX_HOST_FAILURE = 0.5
+# A failed host's share of good documents is below this part of the corpus-wide share.
+MAX_HOST_GOOD = 0.75
 
 _SYMBOLS = "#*$%&|<>"
 # A place in a text fits this many bits: a string holds at most 2**31 bytes, a word and its space take two.
@@ -108,7 +111,10 @@ def host_verdicts(docs: DataFrame, host: str, failed: str) -> DataFrame:
     between = (square / n - mean * mean) - chance * count / n if n else 0.0
     strength = max(1.0, chance / between - 1) if between > 0 else float(max(n or 0, 1)) ** 2
     rate = (F.col("failures") + mean * strength) / (F.col("docs") + strength)
-    return hosts.withColumn("failure_rate", rate).withColumn("host_failed", F.col("failure_rate") >= MAX_HOST_FAILURE)
+    bad = (F.least("failure_rate", F.col("failures") / F.col("docs")) >= MAX_HOST_FAILURE) & (
+        1 - F.col("failure_rate") < MAX_HOST_GOOD * (1 - mean)
+    )
+    return hosts.withColumn("failure_rate", rate).withColumn("host_failed", bad)
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

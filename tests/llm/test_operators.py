@@ -96,6 +96,14 @@ def test_a_host_with_mostly_failures_fails(spark):
     assert [r.host for r in hosts.where("host_failed").collect()] == ["h0"]
 
 
+def test_hosts_stay_where_most_documents_fail_evenly(spark):
+    rows = [(i, f"h{i % 10}", i // 10 % 5 < 3) for i in range(1000)]
+    uneven = [*rows, *((i, "good", False) for i in range(3)), *((i, "bad", True) for i in range(100))]
+    for found, failed in ((rows, []), (uneven, ["bad"])):
+        hosts = quality_rules.host_verdicts(spark.createDataFrame(found, "doc_id long, host string, failed boolean"), "host", "failed")
+        assert [r.host for r in hosts.where("host_failed").collect()] == failed
+
+
 def test_mix_stays_within_one_block_of_the_weights():
     parts = {"a": 7, "b": 2, "c": 1}
     placed = Counter()

@@ -32,7 +32,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.graph import connected_components
@@ -63,7 +63,7 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
     """A row per document, and a last row with how often the task met each load class."""
     load = np.zeros(LOAD_CLASSES, dtype=np.int64)
     longs = pa.list_(pa.int64())
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", longs), ("load", longs)])
+    schema = pa.schema([("doc_id", pa.int64()), ("text_code", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", longs), ("load", longs)])
     for batch in batches:
         for part in chunks(batch, "text"):
             sizes, nodes, sketches = [], [], []
@@ -75,7 +75,14 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             load += np.bincount(_load_class(np.concatenate(found)), minlength=LOAD_CLASSES)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, longs), pa.nulls(len(sizes), longs)],
+                [
+                    part.column("doc_id"),
+                    part.column("text_code"),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(nodes, pa.int64()),
+                    pa.array(sketches, longs),
+                    pa.nulls(len(sizes), longs),
+                ],
                 schema=schema,
             )
     yield pa.RecordBatch.from_pylist([{"load": load.tolist()}], schema=schema)
@@ -204,6 +211,10 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": nodes[apart], "b": nodes[group[apart]]})
 
 
+def _text_code() -> Column:
+    return F.xxhash64("text")
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose ``width``-word shingle sets have a Jaccard similarity of ``percent`` / 100.
 
@@ -213,10 +224,22 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ASCII white space and A-Z count as a-z. Rows with a NULL ``doc_id`` are
     linked too, but give no component its name.
     """
+    return _grouped(docs, width, percent).select("doc_id", "n_shingles", "component_id", "set_code")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``similar_groups`` with each row's ``text_code`` and ``first``, the row that stands for its component.
+
+    ``first`` holds the smallest ``doc_id`` and, of the rows that share it, the
+    smallest ``text_code``. It is NULL for texts without words.
+    """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(
-        texts.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, node long, sketch array<long>, load array<long>"), "shingle-sets"
+        texts.withColumn("text_code", _text_code()).mapInArrow(
+            partial(_describe, width=width), "doc_id long, text_code long, n_shingles long, node long, sketch array<long>, load array<long>"
+        ),
+        "shingle-sets",
     )
     described = found.where("load IS NULL").drop("load")
     load = np.zeros(LOAD_CLASSES, dtype=np.int64)
@@ -264,24 +287,34 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     families = connected_components(links)
 
-    nodes = described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_code")
+    nodes = described.where("node IS NOT NULL").groupBy("node").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("copies"))
     nodes = stored(
         nodes.join(families, "node", "left").withColumn("component", F.coalesce("component", "node")), "set-families"
     )
-    named = nodes.groupBy("component").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("members"))
-    named = attach_groups(nodes, named, "component", "members").select("node", "component_id", "copies")
+    named = nodes.groupBy("component").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("members"))
+    named = attach_groups(nodes.drop("first"), named, "component", "members").select("node", "first", "copies")
     return attach_groups(described, named, "node", "copies").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.col("node").alias("set_code")
+        "doc_id", "text_code", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.col("node").alias("set_code"), "first"
     )
 
 
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep, of each group of similar documents, the one with the smallest ``doc_id``.
+    """Keep one row of each group of similar documents, that with the smallest ``doc_id``.
 
     The columns of ``docs`` stay as they are. Documents without words all stay.
-    Rows that share ``doc_id`` are kept or dropped together.
+    Rows are told apart by ``doc_id`` and text, so a repeated or missing
+    ``doc_id`` neither drops nor saves another row.
     """
     shared_root(docs.sparkSession)
-    groups = similar_groups(docs, width, percent)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
+    groups = stored(_grouped(docs, width, percent).where("first IS NOT NULL").select("doc_id", "text_code", "first"), "similar-rows")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_code") == F.col("first.text_code"))
+    names = [F.col("doc_id").alias("__id"), F.col("text_code").alias("__code")]
+    key = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (_text_code() == F.col("__code"))
+    left = docs.join(groups.where(~stays).select(*names).distinct(), key, "left_anti")
+    again = groups.where(stays).groupBy(*names).count().where("count > 1").drop("count")
+    if again.isEmpty():
+        return left
+    # Of rows that agree in both, one stays.
+    repeated = left.join(again, key, "left_semi").withColumn("__code", _text_code()).dropDuplicates(["doc_id", "__code"])
+    return left.join(again, key, "left_anti").unionByName(repeated.drop("__code"))

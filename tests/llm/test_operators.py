@@ -65,6 +65,18 @@ def test_similar_groups_match_comparing_all_pairs(docs, width, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_row_of_each_similar_group_stays_whatever_its_identifiers(spark):
+    other, third = LONG.replace("text", "page"), LONG.replace("text", "book")
+    rows = [
+        (1, LONG), (2, LONG + " more"), (2, "a clean text"),  # an identifier of two texts
+        (None, other), (None, other + " more"), (7, third), (7, third + " more"), (7, third.upper()),
+        (8, "twice the same"), (8, "twice the same"), (None, None), (None, None), (9, ""),
+    ]
+    left = similar_sets.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r.doc_id for r in left) == Counter([1, 2, None, 7, 8, None, None, 9])
+    assert (2, "a clean text") in left and len({r.text for r in left if r.text}) == 5
+
+
 @pytest.mark.parametrize("keep,best", [("largest", max), ("smallest", min)])
 def test_one_row_of_each_text_stays(docs, keep, best):
     rows = exact_dedup.find_copies(docs, keep).collect()

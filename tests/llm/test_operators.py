@@ -125,6 +125,20 @@ def test_mix_stays_within_one_block_of_the_weights():
         assert all(abs(placed[s] - p * t / 10) < 1 for s, p in parts.items())
 
 
+@pytest.mark.parametrize("tree_sources,blocks", [(10_000, 2), (100, 4)])
+def test_every_source_keeps_its_own_share(spark, monkeypatch, tree_sources, blocks):
+    monkeypatch.setattr(mixing, "TREE_SOURCES", tree_sources)
+    sizes = {f"s{i}": 4 for i in range(1500)} | {"big": 2500, "middle": 100}
+    rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    placed = mixing.mix_sources(docs, mixing.tempered_parts(docs), block_rows=1).collect()
+    total = sum(n**0.5 for n in sizes.values())
+    assert len({r.mix_slot for r in placed}) == len(rows)
+    for r in placed:
+        share = sizes[r.mix_source] ** 0.5 / total
+        assert abs(r.mix_block - share * r.mix_slot) < blocks and abs(r.mix_block + 1 - share * (r.mix_slot + 1)) < blocks
+
+
 def test_mixing_keeps_all_rows(docs):
     mixed = mixing.in_mixed_order(docs, mixing.tempered_parts(docs))
     assert mixed.columns == docs.columns and mixed.count() == docs.count()

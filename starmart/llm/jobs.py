@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.llm import (
     exact_dedup,
     lattice_scores,
+    lexical_search,
     licence_rules,
     mixing,
     page_text,
@@ -17,6 +18,7 @@ from starmart.llm import (
     quality_rules,
     sharding,
     similar_sets,
+    token_counts,
     warc,
 )
 
@@ -89,3 +91,13 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence statements of every document."""
     return licence_rules.scan_licences(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4,096."""
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), vocabulary_file())

@@ -82,10 +82,11 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def find_words(column: pa.Array, letters: np.ndarray = NOT_SPACE) -> Words:
-    """Words (longest runs of the bytes flagged in ``letters``) with A-Z lower-cased."""
+def find_words(column: pa.Array, letters: np.ndarray = NOT_SPACE, lower: bool = True) -> Words:
+    """Words (longest runs of the bytes flagged in ``letters``), by default with A-Z lower-cased."""
     data, bounds = text_buffer(column)
-    data = LOWER[data]
+    if lower:
+        data = LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = letters[data]
     step = np.diff(inside)
@@ -98,10 +99,10 @@ def find_words(column: pa.Array, letters: np.ndarray = NOT_SPACE) -> Words:
     if len(joined):
         start, end = np.sort(np.concatenate([start, joined])), np.sort(np.concatenate([end, joined]))
     text = np.searchsorted(bounds[1:], start, side="right")
-    return Words(text, start, end, _codes(data, start, end), data, len(column))
+    return Words(text, start, end, range_codes(data, start, end), data, len(column))
 
 
-def _codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def range_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A polynomial hash of each word, from running sums over windows of the buffer."""
     out, i = np.empty(len(start), dtype=U), 0
     while i < len(start):

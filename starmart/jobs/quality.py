@@ -58,7 +58,7 @@ def table_has_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every raw source, every cleaned table and the conformed fact."""
-    star = Star.from_tables(spark, tables_dir)
+    star = Star.from_sources(parquet_catalog(tables_dir).open(spark))
     tables = {("raw", t): df for t, df in _raw_by_table(star).items()}
     tables.update({("clean", d): df for d, df in star.dims.items()})
     tables[("clean", "arrivals")] = star.fact
@@ -87,7 +87,7 @@ def dimension_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_lookup_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two state lookups and the demographics state codes checked against each other."""
-    star = Star.from_tables(spark, tables_dir)
+    star = Star.from_sources(parquet_catalog(tables_dir).open(spark))
     return audit.state_lookup_consistency(star.sources["states"], star.sources["cities"], star.dims["demographics"])
 
 

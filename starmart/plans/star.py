@@ -23,6 +23,7 @@ from starmart.operators.conform import (
 )
 from starmart.plans.arrivals import (
     DEFAULT_EPOCH,
+    DIMENSIONS,
     FOREIGN_KEYS,
     clean_arrivals,
     clean_dimensions,
@@ -31,6 +32,10 @@ from starmart.plans.arrivals import (
 from starmart.sources.catalog import Catalog
 
 
+# Sources that the fact and the dimensions come from.
+STAR_SOURCES = ["immigration", *(source for source, _ in DIMENSIONS.values())]
+
+
 @dataclass
 class Star:
     """Sources (by source name), the cleaned fact and the six cleaned dimensions.
@@ -62,7 +67,7 @@ class Star:
         epoch: dt.date = DEFAULT_EPOCH,
         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     ) -> "Star":
-        return cls.from_sources(catalog.open(spark), epoch, max_broadcast_rows)
+        return cls.from_sources(catalog.open(spark, STAR_SOURCES), epoch, max_broadcast_rows)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, epoch: dt.date = DEFAULT_EPOCH) -> "Star":

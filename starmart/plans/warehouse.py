@@ -7,6 +7,7 @@ Layout under a warehouse root::
     <root>/rejected                        rows that failed conformance, with the failed relations
     <root>/backfill_progress               days a backfill has finished (Parquet, appended)
     <root>/backfill_staging                raw records partitioned by arrival day, for a backfill
+    <root>/day_swaps                       new contents of stored days while they are being put in place
 
 The dimensions are written before the fact. The fact is conformed against
 the dimensions as stored, not against a second evaluation of the cleaners.
@@ -15,13 +16,15 @@ their declared schemas and the integrity audit passes.
 
 Writes use Spark's save modes. ``error`` refuses an existing output. Anything
 is replaced only when ``overwrite`` is asked, and Spark's file committer does
-the replacing. Nothing here deletes files itself.
+the replacing. The only files deleted here are the staged contents of a day
+swap, by the run that wrote them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -51,6 +54,7 @@ FACT_DIR = "fact"
 REJECTED_DIR = "rejected"
 PROGRESS_DIR = "backfill_progress"
 STAGING_DIR = "backfill_staging"
+SWAPS_DIR = "day_swaps"
 # Partition column of the staged raw records: their decoded arrival date.
 STAGE_DAY = "arrival_day"
 # Spark's directory name for rows whose partition value is NULL.
@@ -63,6 +67,12 @@ FACT_READ_SCHEMA = StructType(FACT_DATA_SCHEMA.fields + [StructField(PARTITION_C
 REJECTED_DATA_SCHEMA = StructType(FACT_DATA_SCHEMA.fields + [StructField("failed_relations", ArrayType(StringType()))])
 REJECTED_READ_SCHEMA = StructType(REJECTED_DATA_SCHEMA.fields + [StructField(PARTITION_COLUMN, DateType())])
 REJECTED_COLUMNS = FACT_COLUMNS + ["failed_relations"]
+# Files that a stream added hold one more column: the micro-batch that brought a row.
+BATCH_COLUMN = "stream_batch"
+STORED_SCHEMAS = {
+    FACT_DIR: StructType(FACT_READ_SCHEMA.fields + [StructField(BATCH_COLUMN, StringType())]),
+    REJECTED_DIR: StructType(REJECTED_READ_SCHEMA.fields + [StructField(BATCH_COLUMN, StringType())]),
+}
 
 
 def table_path(root: str, name: str) -> str:
@@ -374,25 +384,26 @@ def load_days(
     batch = clean_arrivals(source, epoch).where(in_days(PARTITION_COLUMN, days))
     if stored is None:
         stored = Star({}, None, read_dimensions(spark, root))
+    finish_swaps(spark, root)
     keep_rejected = with_rejected and path_exists(spark, rejected_path)
+    rebalance = not grouped_by_day
     rejected_days: set = set()
-    if surviving is None or keep_rejected:
-        # Kept and rejected rows per day in one pass: at most one row per requested day.
-        ok = all_ok(FOREIGN_KEYS)
-        per_day = (
-            stored.flagged(batch)
-            .groupBy(PARTITION_COLUMN)
-            .agg(F.count_if(ok).alias("kept"), F.count_if(~ok).alias("rejected"))
-            .collect()
-        )
-        surviving = {r[0]: r["kept"] for r in per_day}
-        rejected_days = {r[0] for r in per_day if r["rejected"] > 0}
+    if surviving is not None and not keep_rejected:
+        _overwrite_days(stored.conformed(batch), fact_path, FACT_COLUMNS, rebalance)
+    else:
+        # The batch is read and flagged once; the counts and both writes share it.
+        with persisted(stored.flagged(batch)) as flagged:
+            ok = all_ok(FOREIGN_KEYS)
+            # At most one row per requested day.
+            per_day = flagged.groupBy(PARTITION_COLUMN).agg(F.count_if(ok).alias("kept"), F.count_if(~ok).alias("rejected")).collect()
+            surviving = {r[0]: r["kept"] for r in per_day}
+            rejected_days = {r[0] for r in per_day if r["rejected"] > 0}
+            writes = [lambda: _overwrite_days(flagged.where(ok), fact_path, FACT_COLUMNS, rebalance)]
+            if keep_rejected:
+                failed = flagged.where(~ok).withColumn("failed_relations", failed_relations(FOREIGN_KEYS))
+                writes.append(lambda: _overwrite_days(failed, rejected_path, REJECTED_COLUMNS, rebalance))
+            run_together(writes)
     written = {d: n for d, n in surviving.items() if d in days and n > 0}
-    rebalance = not grouped_by_day
-    writes = [lambda: _overwrite_days(stored.conformed(batch), fact_path, FACT_COLUMNS, rebalance)]
-    if keep_rejected:
-        writes.append(lambda: _overwrite_days(stored.rejected(batch), rejected_path, REJECTED_COLUMNS, rebalance))
-    run_together(writes)
     for day in days:
         if day not in written:
             _clear_day(spark, fact_path, day, FACT_DATA_SCHEMA)
@@ -416,6 +427,73 @@ def _clear_day(spark: SparkSession, path: str, day: dt.date | None, data_schema:
     spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(partition_dir(path, day))
 
 
+# ----------------------------------------------------------- day swaps
+
+
+def stored_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The stored fact or rejected rows with the column that names a row's micro-batch; no rows if not yet written."""
+    path = table_path(root, table)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_SCHEMAS[table])
+    return spark.read.schema(STORED_SCHEMAS[table]).parquet(path)
+
+
+def append_rows(rows: DataFrame, root: str, table: str) -> None:
+    """Add rows to the days they belong to, beside what is stored there."""
+    columns = STORED_SCHEMAS[table].fieldNames()
+    _fact_writer(rows, MAX_RECORDS_PER_FILE, [c for c in columns if c in rows.columns]).mode("append").parquet(table_path(root, table))
+
+
+def swap_days(spark: SparkSession, root: str, contents: dict[str, tuple[DataFrame, list[dt.date | None]]]) -> None:
+    """Give stored days new contents that were computed from the stored rows themselves.
+
+    ``contents`` maps a table (the fact or the rejected rows) to its new rows
+    and the days they fill; a day without rows ends empty. All new contents are
+    written aside first, and the list of days last. From then on the swap can
+    be repeated (:func:`finish_swaps`), so a run that stops while days are
+    being replaced loses no row.
+    """
+    swap = f"{table_path(root, SWAPS_DIR)}/{uuid.uuid4().hex[:12]}"
+    for table, (rows, _) in contents.items():
+        _fact_writer(rows, MAX_RECORDS_PER_FILE, STORED_SCHEMAS[table].fieldNames()).parquet(f"{swap}/{table}")
+    days = [(table, day) for table, (_, filled) in contents.items() for day in filled]
+    spark.createDataFrame(days, _SWAP_DAYS).coalesce(1).write.parquet(f"{swap}/days")
+    _put_in_place(spark, root, swap)
+    # Without its marker the swap is never repeated, however far the deletion of this run's files gets.
+    for path in (f"{swap}/days/_SUCCESS", swap):
+        own = spark._jvm.org.apache.hadoop.fs.Path(path)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+_SWAP_DAYS = "relation string, day date"
+
+
+def _put_in_place(spark: SparkSession, root: str, swap: str) -> None:
+    listed = spark.read.schema(_SWAP_DAYS).parquet(f"{swap}/days").collect()
+    for table in sorted({r.relation for r in listed}):
+        path = table_path(root, table)
+        rows = spark.read.schema(STORED_SCHEMAS[table]).parquet(f"{swap}/{table}")
+        _overwrite_days(rows, path, rows.columns, rebalance=False)
+        filled = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
+        for day in {r.day for r in listed if r.relation == table} - filled:
+            _clear_day(spark, path, day, FACT_DATA_SCHEMA if table == FACT_DIR else REJECTED_DATA_SCHEMA)
+
+
+def finish_swaps(spark: SparkSession, root: str) -> int:
+    """Repeat day swaps that a stopped run left unfinished; return how many."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(root, SWAPS_DIR)}/*/days/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    swaps = [status.getPath().getParent().getParent().toString() for status in found or []]
+    open_swaps = [swap for swap in swaps if not is_complete(spark, f"{swap}/finished")]
+    for swap in open_swaps:
+        _put_in_place(spark, root, swap)
+        spark.createDataFrame([], _SWAP_DAYS).write.mode("overwrite").parquet(f"{swap}/finished")
+    return len(open_swaps)
+
+
+# ------------------------------------------------------------ backfill
+
+
 LOAD_REPORT_SCHEMA = "arrival_date date, n_rows bigint"
 
 
@@ -472,7 +550,9 @@ def backfill(
     The records are first staged by arrival day (:func:`stage_by_day`), so each
     day's load reads only its own day. Staging and progress lie in folders named
     for the input's content, under ``<root>/backfill_staging`` and
-    ``<root>/backfill_progress``, so another input starts afresh. Rejected rows
+    ``<root>/backfill_progress``, so another input starts afresh. A finished
+    run is closed, and the same input then loads every day again. Stored days
+    that the input lacks are cleared. Rejected rows
     of all days are written at once, as a build does. Each finished day is
     appended to the progress, so a stopped
     backfill resumes at the first day not recorded there. A day's progress row
@@ -486,7 +566,11 @@ def backfill(
     """
     check_records(raw)
     run = input_code(raw, epoch)
-    progress = f"{table_path(root, PROGRESS_DIR)}/{run}"
+    finish_swaps(spark, root)
+    earlier = 0
+    while is_complete(spark, f"{table_path(root, PROGRESS_DIR)}/{run}-{earlier}-closed"):
+        earlier += 1
+    progress = f"{table_path(root, PROGRESS_DIR)}/{run}-{earlier}"
     done: set = set()
     if path_exists(spark, progress):
         # With a declared schema, a run stopped during its first progress write reads as none done.
@@ -504,6 +588,11 @@ def backfill(
                 for day, _, n in plan:
                     if n == 0 and path_exists(spark, partition_dir(rejected, day)):
                         _clear_day(spark, rejected, day, REJECTED_DATA_SCHEMA)
+            planned = {day for day, _, _ in plan}
+            for table, schema in ((FACT_DIR, FACT_DATA_SCHEMA), (REJECTED_DIR, REJECTED_DATA_SCHEMA)):
+                for (day,) in stored_rows(spark, root, table).select(PARTITION_COLUMN).distinct().collect():
+                    if day not in planned:
+                        _clear_day(spark, table_path(root, table), day, schema)
             for day, n, _ in plan:
                 if day in done:
                     continue
@@ -512,6 +601,7 @@ def backfill(
                 pending.append(recorder.submit(report.coalesce(1).write.mode("append").parquet, progress))
             for f in pending:
                 f.result()
+            spark.createDataFrame([], LOAD_REPORT_SCHEMA).write.mode("overwrite").parquet(f"{progress}-closed")
     finally:
         keys.unpersist()
     return read_fact(spark, table_path(root, FACT_DIR))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starmart.operators.reuse import run_together
 from starmart.sources.readers import read_delimited, read_parquet_dataset, read_positional
 
 
@@ -77,16 +78,25 @@ class Catalog:
     specs: dict[str, SourceSpec] = field(default_factory=dict)
 
     def open(self, spark: SparkSession, names: list[str] | None = None, declared: bool = True) -> dict[str, DataFrame]:
-        """Open sources by name (all by default), against their declared schemas unless told not to.
+        """Open sources by name (all by default), each once, side by side.
 
-        A declared column that the files lack would read as NULL, so it raises.
+        Unless told otherwise, a source whose types differ from the declared
+        ones is read against its declared schema. A declared column that the
+        files lack would read as NULL, so it raises.
         """
-        for n in (names or list(self.specs)) if declared else ():
-            found = schema_conformance(open_source(spark, self.specs[n]), self.specs[n].schema)
-            missing = [column for _, column, _, _, status in found if status == "missing"]
+
+        def opened(spec: SourceSpec) -> DataFrame:
+            df = open_source(spark, spec)
+            if not declared:
+                return df
+            found = {column: status for _, column, _, _, status in schema_conformance(df, spec.schema)}
+            missing = [column for column, status in found.items() if status == "missing"]
             if missing:
-                raise ValueError(f"source {n} lacks the columns {', '.join(missing)}")
-        return {n: open_source(spark, self.specs[n], declared) for n in (names or list(self.specs))}
+                raise ValueError(f"source {spec.name} lacks the columns {', '.join(missing)}")
+            return df if set(found.values()) == {"ok"} else open_source(spark, spec, declared=True)
+
+        wanted = names or list(self.specs)
+        return dict(zip(wanted, run_together([lambda n=n: opened(self.specs[n]) for n in wanted]), strict=True))
 
     def open_checked(self, spark: SparkSession) -> dict[str, DataFrame]:
         """Open every source as found; fail if any declared column is missing or mistyped.

@@ -77,6 +77,7 @@ def read_parquet_dataset(spark: SparkSession, path: str, schema: StructType | No
     if files.exists(where) and files.getFileStatus(where).isFile():
         return reader.parquet(path)
     df = reader.option("pathGlobFilter", "*.parquet").parquet(path)
-    if not df.inputFiles():
+    # Only the number of files crosses from the JVM, not their names.
+    if not len(df._jdf.inputFiles()):
         raise FileNotFoundError(f"no *.parquet file in {path}")
     return df

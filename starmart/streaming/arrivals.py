@@ -27,6 +27,7 @@ copies are known to arrive within a time span.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ from starmart.plans.arrivals import (
     PARTITION_COLUMN,
     clean_arrivals,
 )
+from starmart.plans.deliveries import replace_rows, same_batch
 from starmart.plans.star import Star
 from starmart.plans.warehouse import FACT_READ_SCHEMA, path_exists, read_dimensions, read_fact
 
@@ -97,7 +99,8 @@ def conformed_append(
     checkpoint, so after any number of restarts every record is written once.
 
     A fact that a batch build wrote is refused: once a stream adds its log of
-    files there, readers follow the log and no longer see the built rows.
+    files there, readers follow the log and no longer see the built rows. Use
+    :func:`warehouse_append` for it.
     """
     if path_exists(spark, fact_path) and not path_exists(spark, f"{fact_path}/_spark_metadata"):
         raise ValueError(f"{fact_path} was not written by a stream; append to a folder of its own")
@@ -122,6 +125,37 @@ def conformed_append(
     ]
 
 
+def warehouse_append(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    epoch: dt.date = DEFAULT_EPOCH,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Add arriving records to a warehouse that a build or day loads have filled.
+
+    Conformed records become additional files in the fact's day folders, and
+    the others join the rejected rows, so every reader of the warehouse sees
+    them and a later day load replaces them with the rest of their day. New
+    rows carry the label of their micro-batch. Spark may repeat the batch that
+    was running when a query stopped, which is always the first one after a
+    restart. That batch first takes out what it had added before, so each
+    record is stored once. Load days only while the stream is stopped.
+    """
+    name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    running: dict[str, Star] = {}
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session, label = batch.sparkSession, f"{name}-{batch_id}"
+        earlier = None if running else same_batch(label)
+        stored = running.setdefault("star", Star({}, None, read_dimensions(session, warehouse_root)))
+        replace_rows(session, warehouse_root, clean_arrivals(batch, epoch), earlier, stored, label)
+
+    return _start(record_stream(spark, input_dir, files_per_batch), lambda w: w.foreachBatch(add), checkpoint, available_now)
+
+
 def read_stream_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The fact a stream appended, through the sink's log of committed files."""
     return read_fact(spark, fact_path)

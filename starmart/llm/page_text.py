@@ -56,9 +56,10 @@ _INLINE = frozenset(
 _MARKS = frozenset(
     """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar widget cookie cookies
     consent notice notices alert popup modal overlay newsletter subscribe signup menu navigation navbar nav breadcrumb breadcrumbs
-    pagination pager footer header masthead toolbar comment comments reply replies disqus discussion respond related recommended share
-    sharing social login search""".split()
+    pagination pager footer header masthead toolbar comment comments reply replies disqus discussion respond login""".split()
 )
+# Words that mark an element only if links make up most of its text; an article may also write about these.
+_LINK_MARKS = frozenset("related recommended share sharing social search".split())
 
 
 # Start tags that end other elements: those they end, and the elements beyond which they end nothing.
@@ -94,7 +95,8 @@ class _Blocks(HTMLParser):
         self.parts: list[tuple[list[str], list[int], int, int, int]] = []
         self.block = 0
         self.articles = 0
-        self.marks = [(0, 0)]  # the marked element and the article around each marked element
+        # The marked element and the article around each marked element, and whether only its links can mark it.
+        self.marks = [(0, 0, False)]
         self.wrappers: set[int] = set()  # marked elements that hold an article
         self.new = True
 
@@ -133,8 +135,9 @@ class _Blocks(HTMLParser):
         elif not out and tag not in ("html", "body"):
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
             words = names.replace("-", " ").replace("_", " ").split()
-            if tag == "form" or not _MARKS.isdisjoint(words) or (tag == "header" and not article):
-                self.marks.append((mark, article))
+            certain = tag == "form" or not _MARKS.isdisjoint(words) or (tag == "header" and not article)
+            if certain or not _LINK_MARKS.isdisjoint(words):
+                self.marks.append((mark, article, not certain))
                 mark = len(self.marks) - 1
         self.places[tag].append(len(self.open))
         self.open.append((tag, out, article, mark))
@@ -145,6 +148,13 @@ class _Blocks(HTMLParser):
         if self.places[tag]:
             self._cut(self.places[tag][-1])
 
+    def parse_html_declaration(self, i):
+        """Whatever else begins with ``<!`` is a comment up to the next ``>``, as in browsers."""
+        if self.rawdata.startswith("<!--", i):
+            return self.parse_comment(i)
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
+
     def handle_data(self, data):
         _, out, article, mark = self.open[-1] if self.open else ("", False, 0, 0)
         if out:
@@ -160,22 +170,42 @@ class _Blocks(HTMLParser):
         linked[0] += len(data) if self.places["a"] else 0
 
 
+def _parsed(html: str) -> _Blocks:
+    """Parse a whole page in time proportional to its length, however broken its tags are.
+
+    A tag whose quotes never close ends at its next ``>``. Without one, it ends
+    the page, and so does a comment left open.
+    """
+    parser = _Blocks()
+    parser.feed(html)
+    while parser.rawdata.startswith("<") and len(parser.rawdata) > 1 and not parser.cdata_elem:
+        rest, parser.rawdata = parser.rawdata, ""
+        end = -1 if rest.startswith("<!--") else rest.find(">")
+        if end >= 0:
+            parser.feed(rest[end + 1 :])
+    parser.close()
+    return parser
+
+
 def _left_out(parser: _Blocks) -> list[bool]:
     """For each marked element, whether its text is left out."""
-    held, sizes = [0] * len(parser.marks), [0] * (parser.articles + 1)
+    held, links, sizes = [0] * len(parser.marks), [0] * len(parser.marks), [0] * (parser.articles + 1)
     for parts, linked, article, mark, _ in parser.parts:
         size = max(0, len(" ".join("".join(parts).split())) - linked[0])
         held[mark] += size
+        links[mark] += linked[0]
         sizes[article] += size
     # Elements come after those around them.
     for mark in range(len(held) - 1, 0, -1):
         held[parser.marks[mark][0]] += held[mark]
+        links[parser.marks[mark][0]] += links[mark]
     found = any(sizes[1:])
     out = [False]
-    for mark, (around, article) in enumerate(parser.marks[1:], 1):
+    for mark, (around, article, by_links) in enumerate(parser.marks[1:], 1):
         # Beside an article, even a long marked element is not the page's content.
         most = 2 * held[mark] > sizes[article] and (article > 0 or not found)
-        out.append(out[around] or not (most or mark in parser.wrappers))
+        own_text = by_links and held[mark] > links[mark]
+        out.append(out[around] or not (most or own_text or mark in parser.wrappers))
     return out
 
 
@@ -197,10 +227,10 @@ def _language_known(blocks: list[tuple[str, int, bool]]) -> bool:
 
 def _judge(text: str, linked: int, article: bool, known: bool) -> bool | None:
     """Content, not content, or undecided."""
-    if linked > MANY_LINKS * len(text):
-        return None if article else False
     if article:
         return True
+    if linked > MANY_LINKS * len(text):
+        return False
     if _length(text) < SHORT_BLOCK:
         return None
     if not known:
@@ -215,9 +245,7 @@ def main_text(html: str | None) -> str:
     """The page's main text: blocks in page order, joined by one space."""
     if not html:
         return ""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
+    parser = _parsed(html)
     out = _left_out(parser)
     blocks: dict[int, tuple[list[str], list[int], bool]] = {}
     for parts, linked, article, mark, block in parser.parts:

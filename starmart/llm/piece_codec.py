@@ -38,17 +38,23 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tables import stored
 from starmart.llm.vocabulary import SPACE, Vocabulary, read_vocabulary
-from starmart.llm.words import chunks, gather, joined_bytes
+from starmart.llm.words import chunks, gather, joined_bytes, row_ranges
 
 # Texts with more characters are cut into chunks of this many.
 GIANT_CHARS = 32_768
 # SentencePiece adds scores as 32-bit floats. That is exact for words of up to this many characters
 # of which at most so many are no piece. Other words are solved here.
 SHORT_WORD, FOREIGN_CHARS = 150, 10
-# Different words remembered by a task.
-MEMORY = 1_000_000
+# Characters of the different words that a task remembers.
+MEMORY = 4_000_000
+# Pieces decoded at once.
+DECODED_PIECES = 500_000
+# Text encoded at once.
+_TEXT_BYTES = 1 << 20
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 _NO = float("-inf")
+# Numbers giant texts, beside whatever columns the documents have.
+_ROW = "__giant_row"
 
 
 def _best(text: str, start: int, stop: int, words: Vocabulary) -> tuple[list[float], list[int]]:
@@ -101,17 +107,20 @@ def _word_encoder(words: Vocabulary) -> Callable[[list[str | None]], list[bytes]
     """A function that gives marked texts' pieces as 32-bit numbers and remembers the words it has met."""
     model = sentencepiece.SentencePieceProcessor(model_proto=words.unigram)
     known: dict[str, bytes] = {}
+    held = 0
 
     def foreign(word: str) -> int:
         return sum(letter not in words.scores for letter in word)
 
     def encode_texts(texts: list[str | None]) -> list[bytes]:
+        nonlocal held
         found = [_WORD.findall(text) if text else [] for text in texts]
         different = set().union(*found)
         new = different.difference(known)
-        if len(known) + len(new) > MEMORY:
+        held += sum(map(len, new))
+        if held > MEMORY:
             known.clear()
-            new = different
+            new, held = different, sum(map(len, different))
         # A lone space is left out: SentencePiece takes it for an empty text.
         short = [w for w in new - {SPACE} if len(w) <= SHORT_WORD and (len(w) <= FOREIGN_CHARS or foreign(w) <= FOREIGN_CHARS)]
         plain = [word[1:].replace(SPACE, " ") for word in short]
@@ -132,7 +141,7 @@ def _lists(pieces: list[bytes], missing: pa.Array | None = None) -> pa.ListArray
 def _encode(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
     encode_texts = _word_encoder(words)
     for batch in batches:
-        for part in chunks(batch, "text"):
+        for part in chunks(batch, "text", _TEXT_BYTES):
             texts = part.column("text")
             pieces = encode_texts([_marked(text) if text else None for text in texts.to_pylist()])
             yield pa.RecordBatch.from_arrays([*part.columns, _lists(pieces, texts.is_null())], names=[*part.schema.names, "pieces"])
@@ -241,9 +250,9 @@ def encode(docs: DataFrame, vocabulary_file: str, giant_chars: int = GIANT_CHARS
     giant = F.coalesce(F.length("text") > giant_chars, F.lit(False))
     usual = docs.where(~giant).mapInArrow(partial(_encode, words=words), f"{plain}, pieces array<int>")
 
-    giants = stored(docs.where(giant).withColumn("row", F.monotonically_increasing_id()), "giant-texts")
+    giants = stored(docs.where(giant).withColumn(_ROW, F.monotonically_increasing_id()), "giant-texts")
     reach = words.longest - 1
-    cut = giants.select("row", "text").mapInArrow(
+    cut = giants.select(F.col(_ROW).alias("row"), "text").mapInArrow(
         partial(_cut, size=giant_chars, reach=reach), "row long, n int, before string, body string, after string"
     )
     cut = stored(cut.repartition("row", "n"), "text-chunks")
@@ -251,7 +260,7 @@ def encode(docs: DataFrame, vocabulary_file: str, giant_chars: int = GIANT_CHARS
     states = steps.groupBy("row").applyInArrow(lambda t: _states(t), "row long, n int, came int, went int")
     parts = cut.join(states, ["row", "n"]).mapInArrow(partial(_trace_chunks, words=words), "row long, n int, part array<int>")
     whole = parts.groupBy("row").agg(F.flatten(F.sort_array(F.collect_list(F.struct("n", "part"))).part).alias("pieces"))
-    return usual.unionByName(giants.join(whole, "row").drop("row"))
+    return usual.unionByName(giants.join(whole.withColumnRenamed("row", _ROW), _ROW).drop(_ROW))
 
 
 def _decode(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -259,15 +268,17 @@ def _decode(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa
     lengths = np.array([len(t) for t in words.texts])
     starts = np.cumsum(lengths) - lengths
     for batch in batches:
-        column = batch.column("pieces")
-        numbers = column.flatten().to_numpy(zero_copy_only=False)
-        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-        ends = np.append(0, np.cumsum(sizes))
-        bytes_to = np.append(0, np.cumsum(lengths[numbers]))[ends]
-        text = joined_bytes(data, starts[numbers], lengths[numbers])
-        first = np.minimum(bytes_to[:-1] + 1, bytes_to[1:])  # without the mark before the first word
-        restored = pc.if_else(column.is_valid(), gather(text, first, bytes_to[1:]), None)
-        yield pa.RecordBatch.from_arrays([*batch.columns, restored], names=[*batch.schema.names, "decoded"])
+        sizes = pc.fill_null(pc.list_value_length(batch.column("pieces")), 0).to_numpy(zero_copy_only=False)
+        for part in row_ranges(batch, sizes, DECODED_PIECES):
+            column = part.column("pieces")
+            numbers = column.flatten().to_numpy(zero_copy_only=False)
+            n_pieces = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+            ends = np.append(0, np.cumsum(n_pieces))
+            bytes_to = np.append(0, np.cumsum(lengths[numbers]))[ends]
+            text = joined_bytes(data, starts[numbers], lengths[numbers])
+            first = np.minimum(bytes_to[:-1] + 1, bytes_to[1:])  # without the mark before the first word
+            restored = pc.if_else(column.is_valid(), gather(text, first, bytes_to[1:]), None)
+            yield pa.RecordBatch.from_arrays([*part.columns, restored], names=[*part.schema.names, "decoded"])
 
 
 def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:

@@ -48,7 +48,7 @@ LIST_REACH = 32
 # Bits of a set's sketch.
 SKETCH_BITS = 1024
 # Sets and shingles compared in one task.
-BLOCK_SETS, BLOCK_SHINGLES = 2000, 4_000_000
+BLOCK_SETS, BLOCK_SHINGLES = 2000, 400_000
 
 
 def _set_code(codes: np.ndarray) -> int:

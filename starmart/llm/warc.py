@@ -5,14 +5,18 @@ appear atomically on any file system that Spark can write. A page whose content
 was already archived becomes a ``revisit`` record that names the ``response``
 record holding it, and the payload is stored once.
 
-``spark.read.format("warc")`` plans one partition per archive file. It parses a
-record's headers first. A record that fails the pushed filters on type or
-headers is passed over by its stated length, and its payload is neither read
-into memory nor decoded. A reader that needs no payload skips them all.
+``spark.read.format("warc")`` plans one partition per archive file, plain or
+compressed (``.gz``). It parses a record's headers first. A record that fails
+the pushed filters on type or headers is passed over by its stated length, and
+its payload is not kept. A reader that needs no payload skips them all. Spark
+pushes filters to such a source only where the session sets
+``spark.sql.python.filterPushdown.enabled``; otherwise it filters by itself.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 from collections.abc import Iterator
 
 from pyarrow import fs
@@ -20,13 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull
 
-from starmart.llm.tables import attach_groups, stored
+from starmart.llm.tables import attach_groups, checked_side, stored
 from starmart.session import fresh_folder
 
 # Shorter payloads are stored again rather than referred to.
 MIN_SHARED_BYTES = 1000
 # Records per archive file.
-FILE_RECORDS = 100_000
+FILE_RECORDS = 10_000
 _END = "\r\n\r\n"
 _HEADERS = {
     "record_type": "WARC-Type",
@@ -36,7 +40,9 @@ _HEADERS = {
     "payload_digest": "WARC-Payload-Digest",
     "payload_length": "X-Payload-Length",
 }
-SCHEMA = ", ".join(f"{name} string" for name in _HEADERS) + ", payload string"
+SCHEMA = ", ".join(f"{name} string" for name in _HEADERS) + ", payload binary"
+_SAME_PAYLOAD = "http://netpreservation.org/warc/1.1/revisit/identical-payload-digest"
+_PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
 
 
 class ArchiveFile(InputPartition):
@@ -51,64 +57,65 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WarcReader(DataSourceReader):
-    """Scans the archives of a folder; equality and membership filters on headers are pushed down."""
+    """Scans the archives of a folder, or one archive."""
 
     def __init__(self, path: str, with_payload: bool):
         self.path, self.with_payload = path, with_payload
         self.wanted: dict[str, set] = {}
 
-    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
-        for f in filters:
-            name = f.attribute[0] if len(f.attribute) == 1 else None
-            if name in _HEADERS and isinstance(f, (EqualTo, In)):
-                values = set(f.value) if isinstance(f, In) else {f.value}
-                self.wanted[name] = self.wanted.get(name, values) & values
-            elif not (name in self.wanted and isinstance(f, IsNotNull)):
-                yield f
-
     def partitions(self) -> list[ArchiveFile]:
         system, folder = _open(self.path)
-        files = system.get_file_info(fs.FileSelector(folder, recursive=True))
+        found = system.get_file_info(folder)
+        files = [found] if found.is_file else system.get_file_info(fs.FileSelector(folder, recursive=True))
         scheme = self.path.split("://")[0] + "://" if "://" in self.path else "file://"
         host = self.path.split("://")[1].split("/")[0] if "://" in self.path else ""
         root = scheme + host if host and not folder.startswith(host) else scheme
         return [ArchiveFile(root + f.path) for f in files if f.is_file and f.size and not f.base_name.startswith(("_", "."))]
 
-    def read(self, partition: ArchiveFile) -> Iterator[tuple]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[tuple]:
+        if partition is None:  # a folder without archives
+            return
         system, path = _open(partition.path)
-        with system.open_input_file(path) as file:
-            size, at = file.size(), 0
-            buffer, start = b"", 0
-            while at < size:
-                if at < start or at + 4096 > start + len(buffer):
-                    file.seek(at)
-                    buffer, start = file.read(1 << 20), at
-                end = buffer.find(_END.encode(), at - start)
-                while end < 0:  # headers longer than what was read
-                    more = file.read(1 << 20)
-                    if not more:
-                        raise ValueError(f"{partition.path}: headers without an end at byte {at}")
-                    buffer += more
-                    end = buffer.find(_END.encode(), at - start)
-                lines = buffer[at - start : end].decode("utf-8").split("\r\n")
-                headers = dict(line.split(": ", 1) for line in lines[1:])
-                body, length = start + end + len(_END), int(headers["Content-Length"])
-                at = body + length + len(_END)
-                values = {name: headers.get(header) for name, header in _HEADERS.items()}
-                if any(values[name] not in allowed for name, allowed in self.wanted.items()):
+        with system.open_input_file(path) as stored_file:
+            file = gzip.GzipFile(fileobj=stored_file) if path.endswith(".gz") else io.BufferedReader(stored_file, 1 << 20)
+            while line := file.readline():
+                if not line.strip():  # the line breaks behind a record
                     continue
+                if not line.startswith(b"WARC/"):
+                    raise ValueError(f"{partition.path}: expected a record, found {line[:40]!r}")
+                headers = {}
+                while line := file.readline().strip():
+                    name, _, value = line.partition(b":")
+                    headers[name.strip().lower().decode("latin-1")] = value.strip().decode(errors="replace")
+                length = int(headers["content-length"])
+                values = {name: headers.get(header.lower()) for name, header in _HEADERS.items()}
+                wanted = all(values[name] in allowed for name, allowed in self.wanted.items())
                 payload = None
-                if self.with_payload:
-                    payload = buffer[body - start : body - start + length]
+                if wanted and self.with_payload:
+                    payload = file.read(length)
                     if len(payload) < length:
-                        file.seek(body)
-                        payload = file.read(length)
-                    payload = payload.decode("utf-8")
-                yield (*values.values(), payload)
+                        raise ValueError(f"{partition.path}: the last record is cut short")
+                else:
+                    file.seek(length, io.SEEK_CUR)
+                if wanted:
+                    yield (*values.values(), payload)
+
+
+class FilteringWarcReader(WarcReader):
+    """Takes over equality and membership filters on headers."""
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        for f in filters:
+            name = f.attribute[0] if len(f.attribute) == 1 else None
+            if name in _HEADERS and isinstance(f, (EqualTo, In)):
+                values = set(f.value) if isinstance(f, In) else {f.value}
+                self.wanted[name] = self.wanted.get(name, values) & values
+            elif not (name in self.wanted and isinstance(f, IsNotNull)):
+                yield f
 
 
 class WarcSource(DataSource):
-    """``warc``: option ``path``, and ``payload`` (``false`` leaves the payload column NULL)."""
+    """``warc``: options ``path``, ``payload`` (``false`` leaves the payload NULL) and ``pushdown``, as the session has it."""
 
     @classmethod
     def name(cls) -> str:
@@ -118,14 +125,15 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> WarcReader:
-        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() == "true")
+        kind = FilteringWarcReader if self.options.get("pushdown", "false").lower() == "true" else WarcReader
+        return kind(self.options["path"], self.options.get("payload", "true").lower() == "true")
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """The records of all archives below ``path``: one string column per header, and ``payload``."""
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    """The records of all archives below ``path``: one string column per header, and the ``payload`` bytes."""
     spark.dataSource.register(WarcSource)
-    return spark.read.format("warc").option("payload", str(with_payload).lower()).load(path)
+    reader = spark.read.format("warc").option("pushdown", spark.conf.get(_PUSHDOWN, "false"))
+    return reader.option("payload", str(with_payload).lower()).load(path)
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -150,7 +158,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     revisits = attach_groups(digests, shared, "digest", "copies").where("page_id != holder OR (page_id IS NULL AND holder IS NOT NULL)")
     revisits = revisits.select(F.col("page_id").alias("__page"), F.col("digest").alias("__digest"), "holder").distinct()
     rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
-    rows = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("__page")) & (F.col("digest") == F.col("__digest")), "left")
+    # Only beyond the broadcast bound do the pages themselves have to be shuffled.
+    rows = rows.join(checked_side(revisits), F.col("page_id").eqNullSafe(F.col("__page")) & (F.col("digest") == F.col("__digest")), "left")
     again = F.col("__digest").isNotNull()
 
     def header(name: str, value) -> Column:
@@ -160,7 +169,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         header("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        F.coalesce(header("WARC-Record-ID", F.format_string("<urn:page:%s>", F.col("page_id").cast("string"))), F.lit("")),
+        header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
+        header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.when(again, header("WARC-Profile", F.lit(_SAME_PAYLOAD))).otherwise(""),
         F.when(again, header("WARC-Refers-To", F.format_string("<urn:page:%s>", F.col("holder").cast("string")))).otherwise(""),
         F.coalesce(header("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")), F.lit("")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
@@ -190,9 +201,9 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     response = F.col("record_type") == "response"
     kind = pages.schema["page_id"].dataType
     return records.select(
-        F.regexp_extract("record_id", page, 1).cast(kind).alias("page_id"),
+        F.regexp_extract("record_id", page, 1).try_cast(kind).alias("page_id"),
         F.when(response, F.octet_length("payload")).otherwise(F.col("payload_length").cast("long")).cast("long").alias("payload_bytes"),
-        F.when(response, F.sha1(F.col("payload").cast("binary"))).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        F.when(response, F.sha1("payload")).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type",
-        F.when(~response, F.regexp_extract("refers_to", page, 1).cast(kind)).alias("refers_to"),
+        F.when(~response, F.regexp_extract("refers_to", page, 1).try_cast(kind)).alias("refers_to"),
     )

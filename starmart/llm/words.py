@@ -61,9 +61,8 @@ class Words(NamedTuple):
     n_texts: int
 
 
-def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into row ranges of at most ``limit`` text bytes, or a single row."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+def row_ranges(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into row ranges whose ``sizes`` add up to at most ``limit``, or a single row."""
     ends, at = np.cumsum(sizes, dtype=np.int64), 0
     while at < batch.num_rows:
         done = ends[at - 1] if at else 0
@@ -72,6 +71,11 @@ def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
         at = to
 
 
+def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into row ranges of at most ``limit`` text bytes, or a single row."""
+    yield from row_ranges(batch, pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), limit)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes end to end, and where each begins and ends; null counts as empty."""
     whole = pc.fill_null(column, "").cast(pa.large_binary())

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import itertools
 import math
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -30,7 +32,9 @@ def docs(spark):
     rows = [(i, t, "en", None if i % 5 == 4 else f"s{i % 2}", len(t or ""), "extra") for i, t in enumerate(TEXTS)]
     rows += [rows[0], (None, LONG, None, None, None, None)]  # a repeated row and one without values
     # Extra columns whose names the operators also use.
-    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, kept string").cache()
+    made = spark.createDataFrame([(*r, "row") for r in rows], "doc_id long, text string, lang string, source string, n_chars long, kept string, row string")
+    yield made.cache()
+    made.unpersist()
 
 
 @pytest.fixture(scope="module")
@@ -186,8 +190,27 @@ def test_archives_refer_to_shared_payloads_and_skip_by_header(spark, scratch):
         data = (html or "").encode()
         assert (rows[i].payload_bytes, rows[i].payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
     warc.write_archives(df, f"{scratch}/archives")
-    found = warc.read_archives(spark, f"{scratch}/archives").where("record_type = 'revisit'").collect()
-    assert [r.target_uri for r in found] == ["u1"]
+    for pushdown in ("true", "false"):
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", pushdown)
+        found = warc.read_archives(spark, f"{scratch}/archives").where("record_type = 'revisit'").collect()
+        assert [r.target_uri for r in found] == ["u1"]
+        assert {r.payload for r in warc.read_archives(spark, f"{scratch}/archives", with_payload=False).collect()} == {None}
+    spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+    assert warc.archived_pages(df.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_written_by_others_can_be_read(spark, scratch, packed):
+    # Records made up for this test, with header spellings and payload bytes that the format allows.
+    payload = bytes(range(256))
+    records = [
+        b"WARC/1.0\r\nwarc-type:warcinfo\r\nContent-Length:3\r\n\r\na\nb\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI:  http://x/?a: b\r\nContent-Length: 256\r\n\r\n" + payload + b"\r\n\r\n",
+    ]
+    with open(f"{scratch}/a.warc" + ".gz" * packed, "wb") as file:
+        file.write(b"".join(gzip.compress(r) if packed else r for r in records))
+    rows = warc.read_archives(spark, scratch).collect()
+    assert [(r.record_type, r.target_uri, bytes(r.payload)) for r in rows] == [("warcinfo", None, b"a\nb"), ("response", "http://x/?a: b", payload)]
 
 
 def test_main_text_leaves_out_everything_around_the_article():
@@ -205,6 +228,19 @@ def test_elements_without_end_tags_hide_no_article(before):
     assert page_text.main_text(f"<head><title>T</title><body>{before}<article><p>The text<p>goes on</article>") == "The text goes on"
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a x='", "<!-- ", "<![ x", "<li>", "</p ", "<p x=\">"])
+def test_broken_tags_cost_no_more_than_their_length(part):
+    start = time.perf_counter()
+    page_text.main_text("<article><p>Text " + part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 30  # minutes if each tag were searched to the page's end
+    assert page_text.main_text(f"<article><p>Before<![if !IE]> and<![x[y]]> after<![endif]--></article>{part}") == "Before and after"
+
+
+def test_articles_keep_linked_text_and_words_that_only_look_like_marks():
+    html = "<article><p><a href=x>All of it is linked</a></p><section id=search>How to search.</section><ul><li>One<li><a href=y>Two</a></ul>"
+    assert page_text.main_text(html + "<p class=share><a href=x>Tweet</a></article>") == "All of it is linked How to search. One Two"
+
+
 def test_marked_wrappers_keep_the_article():
     words = "It was the first of the days that they had for the work on the house. " * 5
     for page in (

@@ -17,8 +17,11 @@ those of a very similar set, by reading the index lists of only the shingles in
 which the two differ.
 
 Identical sets count once throughout, so copies are never paired with each
-other. Sets that share a long list of index entries are chained, not paired;
-the comparison that follows is exact, and a large group is compared in blocks.
+other. A shingle of a widespread passage has a long list, whose sets are mostly
+not similar. They are looked up in a second index: each set is dealt into cells
+by hash, more cells than two similar sets can have different shingles, so such
+sets agree in a whole cell. Sets that agree in one are chained, not paired; the
+comparison that follows is exact, and a large group is compared in blocks.
 
 Defined cases: a NULL, empty or blank text has no shingles and is linked with
 nothing. A text shorter than a shingle is one shingle by itself.
@@ -36,19 +39,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.graph import connected_components
-from starmart.llm.tables import attach_groups, stored
+from starmart.llm.tables import attach_groups, checked_side, stored
 from starmart.llm.words import U, chunks, mix, shingle_sets
-from starmart.operators.conform import DEFAULT_MAX_BROADCAST_ROWS
 from starmart.session import shared_root
 
 # Shingles fall into this many classes of equal hash; the classes' loads give the global order.
 LOAD_CLASSES = 1 << 16
-# Entries of an index list compared pair by pair; entries further apart are chained.
+# Entries of an index list compared pair by pair; the sets of longer lists go to the second index.
 LIST_REACH = 32
+# The same for the second index, in which the sets of longer lists are chained.
+CELL_REACH = 2
 # Bits of a set's sketch.
 SKETCH_BITS = 1024
 # Sets and shingles compared in one task.
-BLOCK_SETS, BLOCK_SHINGLES = 2000, 400_000
+BLOCK_SETS, BLOCK_SHINGLES = 2000, 800_000
 
 
 def _set_code(codes: np.ndarray) -> int:
@@ -111,21 +115,60 @@ def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, load: np
                 )
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _cells(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Entries of the second index: one for each cell of a set, with the sum of its shingles' codes as key.
+
+    Two similar sets differ in at most ``apart`` shingles, each of which spoils
+    one cell, so more than ``cells - apart`` others are equal. The number of
+    cells depends on the sets' size. Sizes fall into classes, and a set is
+    entered for its own class and for the next one, where a larger partner may
+    lie. Only if no more than ``apart`` cells are filled could all equal cells
+    be empty; such sets of a class share an entry instead.
+    """
+    growth = 1.001 * 100 / percent
+    for batch in batches:
+        for part in chunks(batch, "text"):
+            keys, places, nodes = [], [], []
+            for codes in shingle_sets(part.column("text"), width):
+                if not len(codes):
+                    continue
+                own, before = int(math.log(len(codes)) / math.log(growth)), len(keys)
+                spread = mix(codes ^ U(0xD1B54A32D192ED03))
+                for size_class in (own, own + 1):
+                    apart = 2 * (100 - percent) * math.ceil(growth ** (size_class + 1)) // (100 + percent)
+                    cell = spread % U(apart + apart // 7 + 3)
+                    order = np.argsort(cell, kind="stable")
+                    cell = cell[order]
+                    first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+                    name = mix(cell[first] + U(size_class << 40))
+                    keys.append(mix(np.add.reduceat(codes[order], first) ^ name))
+                    if len(first) <= apart:
+                        keys.append(mix(np.array([size_class], dtype=U)))
+                n = sum(map(len, keys[before:]))
+                places.append(np.full(n, len(codes) << 32))
+                nodes.append(np.full(n, _set_code(codes)))
+            if nodes:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(places)), pa.array(np.concatenate(nodes))],
+                    names=["shingle", "place", "node"],
+                )
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], percent: int, most: int) -> Iterator[pa.RecordBatch]:
     """Pairs of sets from index entries sorted by shingle and place, in bounded memory.
 
-    Where a list goes on past ``LIST_REACH`` entries of similar size, its sets
-    are tied together unseen (``tied``) and compared later.
+    Where a list goes on past ``most`` entries of similar size, its sets are
+    tied together unseen (``tied``).
     """
     held = np.zeros((3, 0), dtype=np.int64)
     for batch in batches:
         rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-        held = rows[:, -LIST_REACH:]
+        held = rows[:, -most:]
         shingle, place, node = rows
         size, rest = place >> 32, (place >> 32) - (place & 0xFFFFFFFF)
         left, right = [], []
         chained = np.zeros(rows.shape[1] + 1, dtype=np.int64)
-        for reach in range(1, LIST_REACH + 1):
+        for reach in range(1, most + 1):
             near = (shingle[reach:] == shingle[:-reach]) & (size[:-reach] * 100 >= size[reach:] * percent)
             at = np.flatnonzero(near)
             if not len(at):
@@ -134,7 +177,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
             fits = at[np.minimum(rest[at], rest[at + reach]) * (100 + percent) >= need]
             left.append(node[fits])
             right.append(node[fits + reach])
-            if reach == LIST_REACH:
+            if reach == most:
                 np.add.at(chained, at + 1, 1)
                 np.add.at(chained, at + reach + 1, -1)
         on = np.flatnonzero(np.cumsum(chained)[:-1] > 0)
@@ -250,23 +293,30 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     entries = texts.select("text").mapInArrow(
         lambda batches: _index(batches, width, percent, order.value), "shingle long, place long, node long"
     )
-    pairs = (
-        entries.repartition("shingle")
-        .sortWithinPartitions("shingle", "place")
-        .mapInArrow(partial(_candidates, percent=percent), "a long, b long, tied long")
-    )
+
+    def candidates(index: DataFrame, most: int) -> DataFrame:
+        in_order = index.repartition("shingle").sortWithinPartitions("shingle", "place")
+        return in_order.mapInArrow(partial(_candidates, percent=percent, most=most), "a long, b long, tied long")
+
+    def texts_of(sets: DataFrame) -> DataFrame:
+        """Texts of the documents that stand for the sets (``doc_id``)."""
+        ids = checked_side(sets.select(F.col("doc_id").alias("__id")).distinct())
+        return texts.join(ids, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi").select("text")
+
+    pairs = stored(candidates(entries, LIST_REACH), "possible-pairs")
+    crowded = pairs.where("tied = 1").select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    crowded = stored(described.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(crowded, "node"), "crowded-sets")
+    cells = texts_of(crowded).mapInArrow(partial(_cells, width=width, percent=percent), "shingle long, place long, node long")
+    pairs = pairs.where("tied = 0").unionByName(candidates(cells, CELL_REACH))
     worlds = connected_components(_may_match(pairs, described, percent))
 
     # One document stands for each set that has a possible partner.
-    stand_in = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.sum("n_shingles").alias("n")).join(worlds, "node")
+    stand_in = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(worlds, "node")
     wanted = stored(stand_in.select("node", "doc_id", "component", "n"), "compared-sets")
-    n_wanted = wanted.count()
-    ids = wanted.select(F.col("doc_id").alias("__id")).distinct()
-    ids = F.broadcast(ids) if n_wanted <= DEFAULT_MAX_BROADCAST_ROWS else ids
-    chosen = texts.join(ids, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi").select("text")
+    n_wanted, n_shingles = wanted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     sizes = wanted.groupBy("component").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    bins = max(1, math.ceil(n_wanted / (BLOCK_SETS // 2)))
+    bins = max(1, math.ceil(max(2 * n_wanted / BLOCK_SETS, 2 * n_shingles / BLOCK_SHINGLES)))
     placed = wanted.select("node", "component").join(sizes.select("component", blocks.alias("blocks")), "component")
     placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).select(
         "node",
@@ -280,7 +330,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
         ).alias("blocks"),
     )
     links = (
-        chosen.mapInArrow(partial(_sets, width=width), "node long, shingles binary")
+        texts_of(wanted).mapInArrow(partial(_sets, width=width), "node long, shingles binary")
         .join(placed, "node")
         .groupBy("world", "bin", "blocks")
         .applyInArrow(lambda sets: _linked(sets, percent), "a long, b long")

@@ -30,7 +30,7 @@ nothing. A text shorter than a shingle is one shingle by itself.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -53,6 +53,8 @@ CELL_REACH = 2
 SKETCH_BITS = 1024
 # Sets and shingles compared in one task.
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 800_000
+# Blocks of a component whose largest families are compared together, through one set of each.
+JOINED_BLOCKS = 64
 
 
 def _set_code(codes: np.ndarray) -> int:
@@ -254,6 +256,65 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": nodes[apart], "b": nodes[group[apart]]})
 
 
+def _links(wanted: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links that join every family of similar sets; sets are compared only within their ``component``.
+
+    A component too large for one task is compared block by block. The largest
+    families of its blocks mostly turn out to be one family, through one set of
+    each. What then still has to be compared across blocks are the other sets,
+    with each other and with that family. So sets that are already known to
+    belong together are not compared again, and few of them are sent twice.
+    """
+
+    def compare(placed: DataFrame) -> DataFrame:
+        sets = shingles_of(placed).join(placed.select("node", "place"), "node")
+        return stored(sets.groupBy("place").applyInArrow(lambda table: _linked(table, percent), "a long, b long"), "set-links")
+
+    def place(component: Column | str, one: Column | int, other: Column | int = 0, kind: str = "") -> Column:
+        return F.concat_ws("/", component, *(F.lit(x).cast("string") if isinstance(x, int) else x.cast("string") for x in (one, other)), F.lit(kind))
+
+    def blocks_of(rows: DataFrame, name: str) -> DataFrame:
+        """How many tasks the sets of each component need."""
+        size = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)
+        return rows.groupBy("component").agg(F.ceil(size).cast("int").alias(name))
+
+    n_sets, n_shingles = wanted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    bins = max(1, math.ceil(max(2 * n_sets / BLOCK_SETS, 2 * n_shingles / BLOCK_SHINGLES)))
+    dealt = wanted.join(blocks_of(wanted, "blocks"), "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    together = place(F.lit("small"), F.pmod(F.xxhash64("component"), F.lit(bins)))
+    links = compare(dealt.withColumn("place", F.when(F.col("blocks") > 1, place("component", F.col("block"))).otherwise(together)))
+    split = stored(dealt.where("blocks > 1"), "split-components")
+    most = split.agg(F.max("blocks")).first()[0] or 0
+
+    def with_families() -> DataFrame:
+        found = connected_components(links).withColumnRenamed("component", "family")
+        return stored(split.join(found, "node", "left").withColumn("family", F.coalesce("family", "node")), "split-families")
+
+    span, families = 1, with_families() if most else None
+    while span < most:
+        near = families.withColumn("near", F.floor(F.col("block") / span))
+        sized = near.groupBy("component", "near", "family").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("node", "doc_id")).alias("one"))
+        chosen = sized.groupBy("component", "near").agg(F.max_by("one", "size").alias("one"))
+        chosen = chosen.select("one.*", place("component", F.floor(F.col("near") / JOINED_BLOCKS)).alias("place"))
+        links = links.unionByName(compare(stored(chosen, "one-per-block")))
+        families, span = with_families(), span * JOINED_BLOCKS
+    if not most:
+        return links
+
+    largest = families.groupBy("component", "family").agg(F.count(F.lit(1)).alias("size"))
+    largest = largest.groupBy("component").agg(F.max_by("family", "size").alias("largest"))
+    sorted_out = stored(families.join(largest, "component").withColumn("other", F.col("family") != F.col("largest")), "split-families")
+    others = blocks_of(sorted_out.where("other"), "parts")
+    rest = sorted_out.join(others, "component").withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int"))
+    parts, blocks = F.sequence(F.lit(0), F.col("parts") - 1), F.sequence(F.lit(0), F.col("blocks") - 1)
+    among = F.transform(parts, lambda p: place("component", F.least(p, "part"), F.greatest(p, "part"), "others"))
+    with_largest = F.transform(blocks, lambda b: place("component", F.col("part"), b, "largest"))
+    places = F.when(F.col("other"), F.concat(among, with_largest)).otherwise(
+        F.transform(parts, lambda p: place("component", p, F.col("block"), "largest"))
+    )
+    return links.unionByName(compare(rest.select("node", "doc_id", F.explode(places).alias("place"))))
+
+
 def _text_code() -> Column:
     return F.xxhash64("text")
 
@@ -313,29 +374,9 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     # One document stands for each set that has a possible partner.
     stand_in = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(worlds, "node")
     wanted = stored(stand_in.select("node", "doc_id", "component", "n"), "compared-sets")
-    n_wanted, n_shingles = wanted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    sizes = wanted.groupBy("component").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("shingles"))
-    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    bins = max(1, math.ceil(max(2 * n_wanted / BLOCK_SETS, 2 * n_shingles / BLOCK_SHINGLES)))
-    placed = wanted.select("node", "component").join(sizes.select("component", blocks.alias("blocks")), "component")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).select(
-        "node",
-        F.when(F.col("blocks") > 1, F.col("component")).alias("world"),
-        F.when(F.col("blocks") > 1, F.lit(0)).otherwise(F.pmod(F.xxhash64("component"), F.lit(bins))).alias("bin"),
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.col("blocks") - 1),
-                lambda other: F.struct(F.least(other, "block").alias("one"), F.greatest(other, "block").alias("two")),
-            )
-        ).alias("blocks"),
-    )
-    links = (
-        texts_of(wanted).mapInArrow(partial(_sets, width=width), "node long, shingles binary")
-        .join(placed, "node")
-        .groupBy("world", "bin", "blocks")
-        .applyInArrow(lambda sets: _linked(sets, percent), "a long, b long")
+    families = connected_components(
+        _links(wanted, lambda sets: texts_of(sets).mapInArrow(partial(_sets, width=width), "node long, shingles binary"), percent)
     )
-    families = connected_components(links)
 
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_code")
     nodes = described.where("node IS NOT NULL").groupBy("node").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("copies"))

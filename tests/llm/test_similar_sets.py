@@ -43,10 +43,13 @@ def passages() -> list[str]:
     return [" ".join(t) for t in texts]
 
 
-@pytest.mark.parametrize("width,percent,reach,block", [(3, 90, 32, 800_000), (5, 80, 32, 800_000), (3, 90, 2, 2000), (2, 60, 1, 800_000)])
-def test_shared_passages_lose_and_add_no_link(spark, monkeypatch, width, percent, reach, block):
+@pytest.mark.parametrize(
+    "width,percent,reach,block,joined", [(5, 80, 32, 800_000, 64), (3, 90, 2, 2000, 64), (2, 60, 1, 800_000, 64), (1, 30, 2, 700, 2)]
+)
+def test_shared_passages_lose_and_add_no_link(spark, monkeypatch, width, percent, reach, block, joined):
     monkeypatch.setattr(similar_sets, "LIST_REACH", reach)
     monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(similar_sets, "JOINED_BLOCKS", joined)
     texts = passages()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in similar_sets.similar_groups(docs, width, percent).collect()}

@@ -49,7 +49,7 @@ LOAD_CLASSES = 1 << 16
 LIST_REACH = 32
 # The same for the second index, in which the sets of longer lists are chained.
 CELL_REACH = 2
-# Bits of a set's sketch.
+# Bits of a small set's sketch. A larger set has at least one bit per shingle; a shorter sketch would say nothing.
 SKETCH_BITS = 1024
 # Sets and shingles compared in one task.
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 800_000
@@ -77,7 +77,8 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             for codes in found:
                 sizes.append(len(codes))
                 nodes.append(_set_code(codes) if len(codes) else None)
-                odd = np.bincount((codes & U(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                bits = max(SKETCH_BITS, 1 << len(codes).bit_length())
+                odd = np.bincount((codes & U(bits - 1)).astype(np.int64), minlength=bits) & 1
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             load += np.bincount(_load_class(np.concatenate(found)), minlength=LOAD_CLASSES)
             yield pa.RecordBatch.from_arrays(
@@ -196,11 +197,18 @@ def _may_match(pairs: DataFrame, described: DataFrame, percent: int) -> DataFram
     """Pairs whose sketches leave room for the similarity.
 
     A sketch bit is the parity of a set's shingles in one class. Each bit in
-    which two sketches differ stands for a different shingle of the two sets.
+    which two sketches differ stands for a different shingle of the two sets. A
+    longer sketch folds to the length of a shorter one.
     """
     sets = described.where("node IS NOT NULL").groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n"))
     sides = [sets.select(F.col("node").alias(k), F.col("sketch").alias(f"{k}_sketch"), F.col("n").alias(f"{k}_n")) for k in "ab"]
-    differ = F.expr("aggregate(zip_with(a_sketch, b_sketch, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
+
+    def folded(sketch: str, other: str) -> str:
+        fold = f"aggregate(sequence(i, size({sketch}) - 1, size({other})), 0L, (bits, j) -> bits ^ {sketch}[j])"
+        return f"IF(size({sketch}) > size({other}), transform({other}, (_, i) -> {fold}), {sketch})"
+
+    both = f"zip_with({folded('a_sketch', 'b_sketch')}, {folded('b_sketch', 'a_sketch')}, (x, y) -> bit_count(x ^ y))"
+    differ = F.expr(f"aggregate({both}, 0, (n, x) -> n + x)")
     close = differ * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
     loose = pairs.groupBy("a", "b").agg(F.max("tied").alias("tied"))
     return loose.join(sides[0], "a").join(sides[1], "b").where((F.col("tied") == 1) | close).select("a", "b")

@@ -50,6 +50,7 @@ def test_shared_passages_lose_and_add_no_link(spark, monkeypatch, width, percent
     monkeypatch.setattr(similar_sets, "LIST_REACH", reach)
     monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", block)
     monkeypatch.setattr(similar_sets, "JOINED_BLOCKS", joined)
+    monkeypatch.setattr(similar_sets, "SKETCH_BITS", 64)
     texts = passages()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in similar_sets.similar_groups(docs, width, percent).collect()}

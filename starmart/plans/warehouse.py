@@ -444,7 +444,9 @@ def append_rows(rows: DataFrame, root: str, table: str) -> None:
     _fact_writer(rows, MAX_RECORDS_PER_FILE, [c for c in columns if c in rows.columns]).mode("append").parquet(table_path(root, table))
 
 
-def swap_days(spark: SparkSession, root: str, contents: dict[str, tuple[DataFrame, list[dt.date | None]]]) -> None:
+def swap_days(
+    spark: SparkSession, root: str, contents: dict[str, tuple[DataFrame, list[dt.date | None]]], rebalance: bool = True
+) -> None:
     """Give stored days new contents that were computed from the stored rows themselves.
 
     ``contents`` maps a table (the fact or the rejected rows) to its new rows
@@ -455,7 +457,7 @@ def swap_days(spark: SparkSession, root: str, contents: dict[str, tuple[DataFram
     """
     swap = f"{table_path(root, SWAPS_DIR)}/{uuid.uuid4().hex[:12]}"
     for table, (rows, _) in contents.items():
-        _fact_writer(rows, MAX_RECORDS_PER_FILE, STORED_SCHEMAS[table].fieldNames()).parquet(f"{swap}/{table}")
+        _fact_writer(rows, MAX_RECORDS_PER_FILE, STORED_SCHEMAS[table].fieldNames(), rebalance).parquet(f"{swap}/{table}")
     days = [(table, day) for table, (_, filled) in contents.items() for day in filled]
     spark.createDataFrame(days, _SWAP_DAYS).coalesce(1).write.parquet(f"{swap}/days")
     _put_in_place(spark, root, swap)

@@ -131,3 +131,51 @@ def test_a_repeated_backfill_ends_with_its_own_input(spark, star, raw, root):
     for records in (raw, fewer, raw, raw):
         warehouse.backfill(spark, records, root)
         assert_holds(spark, star, root, records)
+
+
+def test_a_refreshed_dimension_moves_arrivals_both_ways(spark, star, raw, root, monkeypatch):
+    countries = star.dims["countries"]
+    codes = [r[0] for r in star.conformed(clean_arrivals(raw)).select("immigration_country_origin").distinct().orderBy("immigration_country_origin").collect()]
+    gained, lost = codes[0], codes[1]
+    older, newer = countries.where(F.col("country_code") != gained), countries.where(F.col("country_code") != lost)
+    warehouse.write_dimension(older, f"{root}/countries", "overwrite")
+    deliveries.merge_records(spark, raw, root)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse, "_put_in_place", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            deliveries.refresh_dimension(spark, root, "countries", newer)
+    moved = deliveries.refresh_dimension(spark, root, "countries", newer).collect()
+    # The stopped run had already decided all moves, which were then put in place first.
+    assert {(r.immigration_country_origin, r.movement) for r in moved} <= {(gained, "admitted"), (lost, "withdrawn")}
+    now = Star({}, None, {**star.dims, "countries": newer})
+    assert_holds(spark, now, root, raw)
+    back = deliveries.refresh_dimension(spark, root, "countries", countries).collect()
+    assert back and {(r.immigration_country_origin, r.movement) for r in back} == {(lost, "admitted")}
+    assert_holds(spark, star, root, raw)
+    assert deliveries.refresh_dimension(spark, root, "countries", countries).count() == 0
+
+
+def test_compaction_leaves_one_file_a_day_and_every_row(spark, star, raw, root):
+    fact = star.conformed(clean_arrivals(raw))
+    for part in range(3):
+        warehouse.append_rows(fact.where(F.col("immigration_id") % 3 == part), root, "fact")
+    first = deliveries.compact_days(spark, root).collect()
+    assert max(r.files_before for r in first) > 1 and {r.files_after for r in first} == {1}
+    assert sum(r.n_rows for r in first) == fact.count()
+    held = files(root, "2016-06-05")
+    assert {r.files_before for r in deliveries.compact_days(spark, root).collect()} == {1}
+    assert files(root, "2016-06-05") == held
+    assert bag(warehouse.read_fact(spark, f"{root}/fact").collect()) == bag(fact.collect())
+
+
+def test_differing_days_count_rows_as_bags(spark, star, raw):
+    fact = star.conformed(clean_arrivals(raw))
+    one = fact.where("immigration_arrival_date = '2016-06-05'")
+    (first,) = one.agg(F.min("immigration_id")).first()
+    stored = fact.where("immigration_arrival_date IS NOT NULL").unionByName(one.where(F.col("immigration_id") == first))
+    undated = fact.where("immigration_arrival_date IS NULL").count()
+    found = {r.arrival_date and str(r.arrival_date): tuple(r[1:]) for r in deliveries.differing_days(stored, fact).collect()}
+    copies = one.where(F.col("immigration_id") == first).count()
+    expected = {"2016-06-05": (one.count() + copies, one.count(), 0, copies)}
+    assert found == expected | ({None: (0, undated, undated, 0)} if undated else {})
+    assert deliveries.differing_days(fact, fact).count() == 0

@@ -4,7 +4,9 @@ A rule is a regular expression with a label, a priority and the keywords that
 each of its matches contains. It is tried only on texts that hold them, which
 changes no result. Most texts hold none, so most texts meet no expression at
 all. Where detections overlap, the rule with the higher priority wins, then the
-longer match; a detection inside an accepted one is suppressed.
+longer match; a detection inside an accepted one is suppressed. Notices may be
+wrapped and stand in comments: line breaks, comment marks and repeated spaces
+count as one space.
 
 Three fixed phrases are looked up besides, by their words: ``cc by``, ``general
 public license`` and ``all rights reserved``. They are always reported.
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,6 +34,11 @@ LETTERS[48:58] = LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# Characters around the lines of a comment.
+COMMENT_MARKS = " \t\r#*/;%-<>!|"
+
+# Between the name of a GNU licence and its version.
+_GNU = r"(?:,? as published by the free software foundation)?[,;]? ?(?:either )?(?:version|v\.?)? ?"
 # Label, how the licence is named, in lower case, and keywords as in ``Rule``.
 NAMES = [
     ("mit", r"mit(?: \(?expat\)?)?", "mit"),
@@ -49,11 +57,11 @@ NAMES = [
     ("epl-2.0", r"eclipse public license,? ?(?:version|v\.?|-)? ?2(?:\.0)?", "eclipse public license"),
     ("eupl-1.2", r"european union public licen[cs]e,? ?(?:version|v\.?)? ?1\.2", "european union public licen"),
     ("cddl-1.0", r"common development and distribution license,? ?(?:version|v\.?)? ?1(?:\.0)?", "common development and distribution license"),
-    ("agpl-3.0", r"(?:gnu )?affero general public license,? ?(?:version|v\.?)? ?3(?:\.0)?", "affero general public license"),
-    ("lgpl-2.1", r"(?:gnu )?(?:lesser|library) general public license,? ?(?:version|v\.?)? ?2\.1", "general public license"),
-    ("lgpl-3.0", r"(?:gnu )?lesser general public license,? ?(?:version|v\.?)? ?3(?:\.0)?", "lesser general public license"),
-    ("gpl-2.0", r"(?:gnu )?(?:general public license|gpl),? ?(?:version|v\.?)? ?2(?:\.0)?", "general public license|gpl"),
-    ("gpl-3.0", r"(?:gnu )?(?:general public license|gpl),? ?(?:version|v\.?)? ?3(?:\.0)?", "general public license|gpl"),
+    ("agpl-3.0", rf"(?:gnu )?affero general public license{_GNU}3(?:\.0)?", "affero general public license"),
+    ("lgpl-2.1", rf"(?:gnu )?(?:lesser|library) general public license{_GNU}2\.1", "general public license"),
+    ("lgpl-3.0", rf"(?:gnu )?lesser general public license{_GNU}3(?:\.0)?", "lesser general public license"),
+    ("gpl-2.0", rf"(?:gnu )?(?:general public license|gpl){_GNU}2(?:\.0)?", "general public license|gpl"),
+    ("gpl-3.0", rf"(?:gnu )?(?:general public license|gpl){_GNU}3(?:\.0)?", "general public license|gpl"),
     ("gfdl-1.3", r"gnu free documentation license,? ?(?:version|v\.?)? ?1\.3", "gnu free documentation license"),
     ("artistic-2.0", r"artistic license,? ?(?:version|v\.?)? ?2(?:\.0)?", "artistic license"),
     ("wtfpl", r"do what the fuck you want to public license", "do what the fuck you want to public license"),
@@ -78,7 +86,7 @@ CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 GRANTS = [
     (r"(?:licensed|released|distributed|published|available|provided|redistributed) under (?:the )?(?:terms of (?:the )?)?{}(?: license)?", "d under|available under"),
     (r"under the terms (?:and conditions )?of the {}(?: license)?", "under the terms"),
-    (r"(?:subject to|governed by|covered by) the {}(?: license)?", "subject to the|ed by the"),
+    (r"(?:subject to|governed by|covered by) the (?:terms of the )?{}(?: license)?", "subject to the|ed by the"),
     (r"license: ?{}(?: license)?\s*$", "license:"),
     (r"the {} license(?: \(|,? applies| text| below)", " license"),
 ]
@@ -125,7 +133,14 @@ def signature_rules() -> list[Rule]:
             rules.append(Rule(label, 85, 0.95, ("cc by|cc-by",), rf"\bcc[- ]{short}[- ]{number}\b"))
             rules.append(Rule(label, 85, 0.95, ("creative commons attribution",), rf"creative commons {long}(?: license)?,? ?{number}"))
             rules.append(Rule(label, 85, 0.9, ("creativecommons.org/licenses/",), rf"creativecommons\.org/licenses/{short}/{number}"))
-    return rules + [Rule(label, 60, 0.6, (word,), pattern) for label, pattern, word in SENTENCES]
+    rules += [Rule(label, 60, 0.6, (word,), pattern) for label, pattern, word in SENTENCES]
+    return [rule._replace(pattern=rule.pattern.replace(" ", r"\s")) for rule in rules]
+
+
+def unwrapped(text: str) -> str:
+    """``text`` with single spaces and single line breaks, and without the comment marks around its lines."""
+    lines = (" ".join(line.strip(COMMENT_MARKS).split()) for line in text.split("\n"))
+    return "\n".join(filter(None, lines))
 
 
 def detect(text: str, rules: list[tuple[Rule, re.Pattern]]) -> list[tuple[Rule, int, int]]:
@@ -133,9 +148,15 @@ def detect(text: str, rules: list[tuple[Rule, re.Pattern]]) -> list[tuple[Rule,
     found = [(rule, m.start(), m.end()) for rule, pattern in rules for m in pattern.finditer(text)]
     found.sort(key=lambda d: (-d[0].priority, d[1] - d[2], d[1], d[0].label))
     accepted: list[tuple[Rule, int, int]] = []
+    # Accepted intervals that lie in no other one, so both lists ascend.
+    starts: list[int] = []
+    ends: list[int] = []
     for rule, start, end in found:
-        if not any(a <= start and end <= b for _, a, b in accepted):
+        i = bisect_right(starts, start)
+        if i == 0 or ends[i - 1] < end:
             accepted.append((rule, start, end))
+            inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+            starts[inside], ends[inside] = [start], [end]
     return accepted
 
 
@@ -189,8 +210,8 @@ def _scan(batches: Iterator[pa.RecordBatch], rules: list[Rule]) -> Iterator[pa.R
             to = np.cumsum(n_base)
             labels, scores = [set(b) for b in base], np.where(n_base > 0, 0.5, 0.0)
             for t, text in enumerate(part.column("text")):
-                text = (text.as_py() or "").lower()
-                detections = detect(text, worth_trying(text, tree))
+                text = unwrapped((text.as_py() or "").lower())
+                detections = detect(text, worth_trying(text.replace("\n", " "), tree))
                 labels[t].update(r.label for r, _, _ in detections)
                 missed = math.prod(1 - r.weight for r, _, _ in detections)
                 scores[t] = 1 - (1 - scores[t]) * missed

@@ -6,153 +6,123 @@ So its block ``k`` is released at slot ``floor(k / w)`` and due by slot
 ``ceil((k + 1) / w)``. Giving each slot to the released block that is due first
 keeps every source less than one block away from its share at every point.
 
-Weights given as whole numbers of parts make a schedule that repeats after as
-many slots as there are parts. One period is worked out once. Every block then
-finds its slot from its own number, and no task ever walks through the schedule.
-
-Weights that follow from the sources' sizes are not rounded to parts, and there
-may be any number of sources. Sources are joined in pairs, lightest first, until
-one tree holds all. At each fork, the slots are dealt to both sides in their
-exact proportion, so a block finds its slot by going up the tree from its
-source. Rounding at the forks adds up to less than two blocks, or four where
-there are more than ``TREE_SOURCES`` sources.
+Weights are whole numbers of parts, so the schedule repeats after as many slots
+as there are parts. One period is worked out once. Every block then finds its
+slot from its own number, and no task ever walks through the whole mix. Weights
+that follow from the sources' sizes are rounded to parts of a period that grows
+with the number of sources.
 
 When a source runs out, its slots stay empty and the others keep their
 proportions. No document is dropped or repeated.
 
 Defined cases: a NULL source is a source of its own. A source without given
-parts shares those of the rest, ``REST``.
+parts shares those of the rest, ``REST``; one that a table of parts lacks is an
+error.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from fractions import Fraction
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import attach_groups, numbered, stored
+from starmart.llm.tables import attach_groups, checked_side, numbered, stored
+from starmart.operators.conform import DEFAULT_MAX_BROADCAST_ROWS
 
 REST = "\x00rest"
-# Sources joined in one task; the trees of more sources are joined in turn.
-TREE_SOURCES = 10_000
-# Both sides of a fork have so many shares together.
-_SHARES = 1 << 26
-
-
-def schedule(parts: dict[str, int]) -> list[tuple[str, int, int]]:
-    """One period: ``(source, number of its block, slot)``, with a slot for every part."""
-    total = sum(parts.values())
-    due = {s: (Fraction(total, p), 0) for s, p in parts.items() if p > 0}
-    out = []
-    for slot in range(total):
-        ready = [(-(-(k + 1) * gap // 1), s) for s, (gap, k) in due.items() if k < parts[s] and k * gap // 1 <= slot]
-        _, source = min(ready)
-        gap, k = due[source]
-        out.append((source, k, slot))
-        due[source] = (gap, k + 1)
-    return out
+# Parts of one period when weights follow from sizes: so many in all, and on average at least so many for a source.
+PERIOD, SOURCE_PARTS = 1 << 16, 16
+
+
+def schedule(parts: list[int]) -> Iterator[tuple[int, int]]:
+    """For each slot of one period, the source (its place in ``parts``) and the number of its block."""
+    period = sum(parts)
+    released: list[tuple[int, int, int]] = []
+    waiting = [(0, source, 0) for source, p in enumerate(parts) if p > 0]
+    heapify(waiting)
+    for slot in range(period):
+        while waiting and waiting[0][0] <= slot:
+            _, source, k = heappop(waiting)
+            heappush(released, (-(-(k + 1) * period // parts[source]), source, k))
+        _, source, k = heappop(released)
+        yield source, k
+        if k + 1 < parts[source]:
+            heappush(waiting, ((k + 1) * period // parts[source], source, k + 1))
 
 
 def tempered_parts(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Target weights that favour small sources: each source's row count to the power ``exponent``.
 
-    Returns ``source``, its number of rows ``size`` and its ``weight``, for every source.
+    Returns ``source``, its number of rows ``size`` and its ``parts``, for every source.
     """
     counts = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.count(F.lit(1)).alias("size"))
-    return stored(counts.withColumn("weight", F.pow("size", F.lit(exponent))), "source-weights")
-
-
-def tree_paths(weights: list[float]) -> list[list[int]]:
-    """For each weight, its shares at the forks from its leaf up to the root; those of a right side are negative."""
-    up: list[tuple[int, int]] = [(0, 0)] * max(0, 2 * len(weights) - 1)
-    heap = [(w, i) for i, w in enumerate(weights)]
-    heapq.heapify(heap)
-    for fork in range(len(weights), len(up)):
-        (left, i), (right, j) = heapq.heappop(heap), heapq.heappop(heap)
-        shares = min(max(round(_SHARES * left / (left + right)), 1), _SHARES - 1)
-        up[i], up[j] = (fork, shares), (fork, shares - _SHARES)
-        heapq.heappush(heap, (left + right, fork))
-    paths = []
-    for i in range(len(weights)):
-        path = []
-        while i < len(up) - 1:
-            i, shares = up[i]
-            path.append(shares)
-        paths.append(path)
-    return paths
-
-
-def _tree(table: pa.Table) -> pa.Table:
-    table = table.sort_by("source")
-    return table.drop_columns("weight").append_column("path", pa.array(tree_paths(table["weight"].to_pylist()), pa.list_(pa.int64())))
-
-
-def _with_paths(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add ``__path``, the way of ``mix_source`` up the tree of all sources."""
-    n_sources = weights.count()
-    tree = F.pmod(F.xxhash64("source"), F.lit(max(1, math.ceil(n_sources / TREE_SOURCES)))).cast("long")
-    dealt = weights.select("source", "size", "weight", tree.alias("tree"))
+    counts = stored(counts, "source-sizes")
+    weight = F.pow("size", F.lit(exponent))
     # Decimals add up to the same sum in any order.
-    trees = sorted(dealt.groupBy("tree").agg(F.sum(F.col("weight").cast("decimal(28, 9)"))).collect())
-    tops = list(zip([t for t, _ in trees], tree_paths([float(w) for _, w in trees]), strict=True))
-    tops = rows.sparkSession.createDataFrame(tops, "tree long, top array<long>")
-    paths = dealt.groupBy("tree").applyInArrow(_tree, "source string, size long, tree long, path array<long>")
-    paths = stored(
-        paths.join(F.broadcast(tops), "tree").select(
-            F.col("source").alias("mix_source"), F.col("size").alias("__size"), F.concat("path", "top").alias("__path")
-        ),
-        "source-paths",
-    )
-    if n_sources <= TREE_SOURCES:
-        return rows.join(F.broadcast(paths), "mix_source", "left").drop("__size")
-    return attach_groups(rows, paths, "mix_source", "__size").drop("__size")
+    n_sources, total = counts.agg(F.count(F.lit(1)), F.sum(weight.cast("decimal(38, 9)"))).first()
+    share = max(PERIOD, SOURCE_PARTS * n_sources) / float(total or 1)
+    return counts.withColumn("parts", F.greatest(F.lit(1.0), F.round(weight * share)).cast("long"))
+
+
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sources = sorted(pair for b in batches for pair in zip(b["__first"].to_pylist(), b["parts"].to_pylist(), strict=True))
+    order, slot = schedule([p for _, p in sources]), 0
+    while some := list(islice(order, 1 << 16)):
+        places = pa.array([sources[i][0] + k for i, k in some], pa.int64())
+        yield pa.RecordBatch.from_arrays([places, pa.array(range(slot, slot + len(some)), pa.int64())], names=["__place", "__slot"])
+        slot += len(some)
 
 
-def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+def _in_blocks(rows: DataFrame, block_rows: int, prefix: str) -> DataFrame:
     # With the text, documents that share an identifier find the same place whenever the mix is worked out again.
     order = F.struct("doc_id", F.xxhash64("text")) if "text" in rows.columns else F.col("doc_id")
     place = F.col("__place")
     return (
-        numbered(rows, "mix_source", order, "__place")
-        .withColumn("mix_block", F.floor(place / block_rows))
-        .withColumn("mix_row", (place % block_rows).cast("int"))
+        numbered(rows, f"{prefix}source", order, "__place")
+        .withColumn(f"{prefix}block", F.floor(place / block_rows))
+        .withColumn(f"{prefix}row", (place % block_rows).cast("int"))
         .drop("__place")
     )
 
 
-def mix_sources(docs: DataFrame, parts: dict[str, int] | DataFrame, block_rows: int = 16) -> DataFrame:
+def mix_sources(docs: DataFrame, parts: dict[str, int] | DataFrame, block_rows: int = 16, prefix: str = "mix_") -> DataFrame:
     """Add each document's place in the mix to ``docs``.
 
-    ``parts`` are whole numbers by source, or weights of all sources as from ``tempered_parts``.
+    ``parts`` are whole numbers by source, or those of all sources as from ``tempered_parts``.
     ``mix_source`` is the source it counts for, ``mix_block`` the number of its
     block there, ``mix_slot`` the block's slot and ``mix_row`` the row's place
     in the block. Sorting by ``mix_slot, mix_row`` gives the mixed order.
+    Columns of ``docs`` with these names are replaced; another ``prefix`` keeps them.
     """
     source = F.coalesce("source", F.lit(""))
-    if isinstance(parts, DataFrame):
-        rows = _in_blocks(_with_paths(docs.withColumn("mix_source", source), parts), block_rows)
-        # From the number of a slot on one side of a fork to its number at the fork.
-        up = f"(k, x) -> ((k + 1) * {_SHARES}L - {_SHARES // 2} - int(x > 0)) div abs(x)"
-        path = F.coalesce("__path", F.raise_error(F.lit("a source has no weight")).cast("array<bigint>"))
-        return rows.withColumn("__path", path).withColumn("mix_slot", F.expr(f"aggregate(__path, mix_block, {up})")).drop("__path")
-    parts = {s: p for s, p in parts.items() if p > 0}
-    parts.setdefault(REST, 1)
-    known = [s for s in parts if s != REST]
-    rows = _in_blocks(docs.withColumn("mix_source", F.when(source.isin(known), source).otherwise(F.lit(REST))), block_rows)
-    period = sum(parts.values())
-    slots = [(s, parts[s], k, slot) for s, k, slot in schedule(parts)]
-    per_source = F.create_map(*[F.lit(x) for s, p in parts.items() for x in (s, p)])
-    rows = rows.withColumn("__parts", per_source[F.col("mix_source")]).withColumn("__k", (F.col("mix_block") % F.col("__parts")).cast("int"))
-    table = docs.sparkSession.createDataFrame(slots, "mix_source string, __n int, __k int, __slot int").drop("__n")
-    slot = F.floor(F.col("mix_block") / F.col("__parts")) * period + F.col("__slot")
-    return rows.join(F.broadcast(table), ["mix_source", "__k"]).withColumn("mix_slot", slot).drop("__parts", "__k", "__slot")
+    if isinstance(parts, dict):
+        given = {REST: 1} | {s: p for s, p in parts.items() if p > 0}
+        source = F.when(source.isin([s for s in given if s != REST]), source).otherwise(F.lit(REST))
+        parts = docs.sparkSession.createDataFrame([(s, 0, p) for s, p in given.items()], "source string, size long, parts long")
+    # One row per source. Its blocks of a period have the places from __first on.
+    before = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
+    sources = stored(parts.select("source", "size", "parts", F.coalesce(F.sum("parts").over(before), F.lit(0)).alias("__first")), "mixed-sources")
+    slots = stored(sources.coalesce(1).mapInArrow(_slots, "__place long, __slot long"), "slots")
+    n_sources, period = sources.agg(F.count(F.lit(1)), F.coalesce(F.sum("parts"), F.lit(0))).first()
+
+    key = f"{prefix}source"
+    rows = _in_blocks(docs.withColumn(key, source), block_rows, prefix)
+    sources = sources.select(F.col("source").alias(key), F.col("size").alias("__size"), F.col("parts").alias("__parts"), "__first")
+    if n_sources <= DEFAULT_MAX_BROADCAST_ROWS:
+        rows = rows.join(F.broadcast(sources), key, "left")
+    else:
+        rows = attach_groups(rows, sources, key, "__size")
+    block, own = F.col(f"{prefix}block"), F.coalesce("__parts", F.raise_error(F.lit("a source has no parts")).cast("long"))
+    rows = rows.withColumn("__place", F.col("__first") + block % own).join(checked_side(slots), "__place")
+    slot = F.floor(block / F.col("__parts")) * period + F.col("__slot")
+    return rows.withColumn(f"{prefix}slot", slot).drop("__size", "__parts", "__first", "__place", "__slot")
 
 
 def in_mixed_order(docs: DataFrame, parts: dict[str, int] | DataFrame, block_rows: int = 16) -> DataFrame:
     """``docs`` sorted into the mixed order, columns unchanged."""
-    mixed = mix_sources(docs, parts, block_rows)
-    return mixed.orderBy("mix_slot", "mix_row").select(*docs.columns)
+    mixed = mix_sources(docs, parts, block_rows, "__mix_")
+    return mixed.orderBy("__mix_slot", "__mix_row").select(*docs.columns)

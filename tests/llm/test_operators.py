@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import math
 import re
+import textwrap
 import time
 from collections import Counter
 
@@ -120,27 +121,36 @@ def test_hosts_stay_where_most_documents_fail_evenly(spark):
         assert [r.host for r in hosts.where("host_failed").collect()] == failed
 
 
-def test_mix_stays_within_one_block_of_the_weights():
-    parts = {"a": 7, "b": 2, "c": 1}
-    placed = Counter()
-    for t, (source, k, slot) in enumerate(mixing.schedule(parts), 1):
-        assert slot == t - 1 and k == placed[source]
+@pytest.mark.parametrize("parts", [[5, 3, 1, 1], [1] * 7, [1000, 1, 1], [2 + i % 5 for i in range(2000)], [7]])
+def test_mix_stays_within_one_block_of_the_weights(parts):
+    period, placed = sum(parts), [0] * len(parts)
+    for t, (source, k) in enumerate(mixing.schedule(parts)):
+        assert k == placed[source]
+        # A source's distance from its share peaks right before and right after its own slots.
+        assert abs(parts[source] * t - k * period) < period and abs(parts[source] * (t + 1) - (k + 1) * period) < period
         placed[source] += 1
-        assert all(abs(placed[s] - p * t / 10) < 1 for s, p in parts.items())
+    assert placed == parts
 
 
-@pytest.mark.parametrize("tree_sources,blocks", [(10_000, 2), (100, 4)])
-def test_every_source_keeps_its_own_share(spark, monkeypatch, tree_sources, blocks):
-    monkeypatch.setattr(mixing, "TREE_SOURCES", tree_sources)
+def test_every_source_keeps_its_own_share(spark):
     sizes = {f"s{i}": 4 for i in range(1500)} | {"big": 2500, "middle": 100}
     rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
-    placed = mixing.mix_sources(docs, mixing.tempered_parts(docs), block_rows=1).collect()
-    total = sum(n**0.5 for n in sizes.values())
+    weights = mixing.tempered_parts(docs)
+    parts = {r.source: r.parts for r in weights.collect()}
+    period, total = sum(parts.values()), sum(n**0.5 for n in sizes.values())
+    placed = mixing.mix_sources(docs, weights, block_rows=1).collect()
     assert len({r.mix_slot for r in placed}) == len(rows)
     for r in placed:
-        share = sizes[r.mix_source] ** 0.5 / total
-        assert abs(r.mix_block - share * r.mix_slot) < blocks and abs(r.mix_block + 1 - share * (r.mix_slot + 1)) < blocks
+        share = parts[r.mix_source] / period
+        assert abs(share * total - sizes[r.mix_source] ** 0.5) < 0.02 * sizes[r.mix_source] ** 0.5
+        assert abs(r.mix_block - share * r.mix_slot) < 1 and abs(r.mix_block + 1 - share * (r.mix_slot + 1)) < 1
+
+
+def test_mixed_order_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], -i) for i in range(40)], "doc_id long, source string, mix_slot long")
+    mixed = mixing.in_mixed_order(docs, {"a": 3, "b": 1}, block_rows=2)
+    assert sorted(mixed.collect()) == sorted(docs.collect())
 
 
 def test_mixing_keeps_all_rows(docs):
@@ -295,6 +305,39 @@ def test_keywords_hide_no_licence(spark):
         assert r.labels == labels and (r.score > 0) == bool(labels)
 
 
+# Opening sentences of published licence notices, with the label each must give.
+NOTICES = {
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance": "apache-2.0",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+    "Foundation, either version 3 of the License, or (at your option) any later version": "gpl-3.0",
+    "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+    "version 2.1 of the License": "lgpl-2.1",
+    "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3": "agpl-3.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions": "bsd",
+    "This software is provided 'as-is', without any express or implied warranty": "zlib",
+    "Distributed under the Boost Software License, Version 1.0": "boost-1.0",
+}
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "//  ", ";; "])
+def test_wrapped_notices_are_found(spark, mark):
+    rows = [(w, t, textwrap.indent(textwrap.fill(t, w, break_long_words=False), mark, lambda _: True)) for t in NOTICES for w in (12, 30, 47, 70)]
+    docs = spark.createDataFrame([(i, text) for i, (_, _, text) in enumerate(rows)], "doc_id long, text string")
+    for r in licence_rules.scan_licences(docs).collect():
+        assert NOTICES[rows[r.doc_id][1]] in r.labels.split(","), rows[r.doc_id]
+
+
+def test_many_notices_in_one_text_take_linear_time():
+    rules = licence_rules.by_keywords(licence_rules.signature_rules())
+    text = licence_rules.unwrapped("copyright (c) 2020 somebody\n" * 50_000)
+    start = time.perf_counter()
+    found = licence_rules.detect(text, licence_rules.worth_trying(text.replace("\n", " "), rules))
+    assert len(found) == 50_000 and time.perf_counter() - start < 20
+
+
 def test_operators_accept_empty_tables(docs, vocabulary):
     none = docs.where("false")
     for result in (

@@ -34,8 +34,8 @@ LETTERS[48:58] = LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Characters around the lines of a comment.
-COMMENT_MARKS = " \t\r#*/;%-<>!|"
+# Characters before and after the lines of a comment. A hyphen at a line's end may belong to its last word.
+COMMENT_STARTS, COMMENT_ENDS = " \t\r#*/;%|<!-", " \t\r#*/|>"
 
 # Between the name of a GNU licence and its version.
 _GNU = r"(?:,? as published by the free software foundation)?[,;]? ?(?:either )?(?:version|v\.?)? ?"
@@ -95,7 +95,7 @@ SENTENCES = [
     ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy", "permission is hereby granted"),
     ("isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", "permission to use"),
     ("bsd", r"redistributions? (?:of source code must|in binary form must) (?:retain|reproduce) the above copyright", "redistribution"),
-    ("zlib", r"this software is provided 'as-is', without any express or implied warranty", "without any express"),
+    ("zlib", r"this software is provided 'as-? ?is', without any express or implied warranty", "without any express"),
     ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered"),
     ("public-domain", r"(?:released|placed|dedicated) (?:in)?to the public domain", "to the public domain"),
     ("cc0-1.0", r"(?:cc0|creative commons zero)(?: 1\.0)?(?: universal)?", "cc0|creative commons zero"),
@@ -139,7 +139,7 @@ def signature_rules() -> list[Rule]:
 
 def unwrapped(text: str) -> str:
     """``text`` with single spaces and single line breaks, and without the comment marks around its lines."""
-    lines = (" ".join(line.strip(COMMENT_MARKS).split()) for line in text.split("\n"))
+    lines = (" ".join(line.lstrip(COMMENT_STARTS).rstrip(COMMENT_ENDS).split()) for line in text.split("\n"))
     return "\n".join(filter(None, lines))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.cleaning import clean_arrivals
+from starmart.jobs.cleaning import clean_airports, clean_arrivals
 from starmart.jobs.star_sql import STAR_CTES_SQL
 from starmart.plans import travel
 from starmart.plans.star import Star
@@ -35,6 +37,16 @@ def flight_passenger_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return travel.flight_passenger_loads(Star.from_tables(spark, tables_dir).conformed())
 
 
+def stay_survival_by_visa_class(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2016, 12, 31)) -> DataFrame:
+    """Share of admitted travellers still present after each number of days, as known on ``as_of``."""
+    return travel.stay_survival_by_visa_class(Star.from_tables(spark, tables_dir).conformed(), as_of)
+
+
+def port_airport_match_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports that each port-of-entry code matches."""
+    return travel.port_airport_match_review(clean_arrivals(spark, tables_dir), clean_airports(spark, tables_dir))
+
+
 TRAVELLERS_PRESENT_BY_DAY_SQL = STAR_CTES_SQL + """,
 stays AS (
   SELECT immigration_country_state AS s, immigration_arrival_date AS a, immigration_departure_date AS d FROM conformed_fact
@@ -84,3 +96,29 @@ SELECT immigration_arrival_date, immigration_airline,
   count(DISTINCT immigration_country_origin) AS n_origins
 FROM conformed_fact WHERE immigration_arrival_mode = 1 AND immigration_flight_number IS NOT NULL GROUP BY 1, 2, 3
 """
+
+STAY_SURVIVAL_BY_VISA_CLASS_SQL = STAR_CTES_SQL + """,
+stays AS (
+  SELECT immigration_visa_type AS class, coalesce(immigration_departure_date <= DATE '2016-12-31', false) AS ended,
+    least(coalesce(immigration_departure_date, DATE '2016-12-31'), DATE '2016-12-31') - immigration_arrival_date AS days
+  FROM conformed_fact
+  WHERE immigration_arrival_date <= DATE '2016-12-31' AND coalesce(immigration_departure_date >= immigration_arrival_date, true)
+),
+lengths AS (SELECT DISTINCT class, days FROM stays WHERE ended),
+counted AS (
+  SELECT l.class, l.days, count(*) AS at_risk, count(*) FILTER (ended AND s.days = l.days) AS departed
+  FROM lengths l JOIN stays s ON s.class IS NOT DISTINCT FROM l.class AND s.days >= l.days GROUP BY 1, 2
+)
+SELECT class AS immigration_visa_type, CAST(days AS INTEGER) AS stay_days, at_risk AS n_at_risk, departed AS n_departed,
+  product(1 - departed / at_risk::DOUBLE) OVER (PARTITION BY class ORDER BY days) AS share_present
+FROM counted
+"""
+
+PORT_AIRPORT_MATCH_REVIEW_SQL = STAR_CTES_SQL + """,
+ports AS (SELECT immigration_country_port AS port, count(*) AS n FROM clean_arrivals GROUP BY 1)
+SELECT port AS immigration_country_port, n AS n_records,
+  count(DISTINCT airport_ident) FILTER (airport_local_code = port) AS n_local,
+  count(DISTINCT airport_ident) FILTER (airport_iata_code = port) AS n_iata,
+  count(DISTINCT airport_region_country) FILTER (airport_local_code = port) AS n_regions
+FROM ports LEFT JOIN clean_airports ON airport_local_code = port OR airport_iata_code = port GROUP BY 1, 2
+"""

@@ -6,6 +6,8 @@ window sees at most one row per calendar day of its key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,3 +117,41 @@ def flight_passenger_loads(fact: DataFrame) -> DataFrame:
         F.count_distinct(PORT).alias("n_ports"),
         F.count_distinct("immigration_country_origin").alias("n_origins"),
     )
+
+
+def stay_survival_by_visa_class(fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per visa class, the share of travellers still present after each number of days at which some left.
+
+    This is the product-limit estimate. A stay without a departure up to
+    ``as_of`` counts among those present for as long as it is known to have
+    lasted, and never as a departure. Stays are counted per class and length
+    first, so the running product sees one row per length.
+    """
+    until = F.lit(as_of)
+    ended = F.coalesce(F.col(LEFT) <= until, F.lit(False))
+    stays = fact.where((F.col(ARRIVED) <= until) & F.coalesce(F.col(LEFT) >= F.col(ARRIVED), F.lit(True)))
+    days = F.datediff(F.when(ended, F.col(LEFT)).otherwise(until), ARRIVED).alias("stay_days")
+    lengths = stays.groupBy("immigration_visa_type", days).agg(F.count(F.lit(1)).alias("n"), F.count_if(ended).alias("n_departed"))
+    by_length = Window.partitionBy("immigration_visa_type").orderBy("stay_days")
+    longer = by_length.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    shorter = by_length.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = lengths.withColumn("n_at_risk", F.sum("n").over(longer))
+    share = F.product(1 - F.col("n_departed") / F.col("n_at_risk")).over(shorter)
+    rows = at_risk.withColumn("share_present", share).where("n_departed > 0")
+    return rows.select("immigration_visa_type", "stay_days", "n_at_risk", "n_departed", "share_present")
+
+
+def port_airport_match_review(arrivals: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each port of entry with its records and the airports that share its code.
+
+    ``n_local`` counts the airports by local code, on which conformance rests,
+    and ``n_iata`` those by IATA code. ``n_regions`` above 1 means that the
+    local code belongs to airports far apart.
+    """
+    ports = arrivals.groupBy(PORT).agg(F.count(F.lit(1)).alias("n_records"))
+    found = F.count_distinct("airport_ident")
+    regions = F.count_distinct("airport_region_country").alias("n_regions")
+    local = airports.groupBy(F.col("airport_local_code").alias(PORT)).agg(found.alias("n_local"), regions)
+    iata = airports.groupBy(F.col("airport_iata_code").alias(PORT)).agg(found.alias("n_iata"))
+    matched = ports.join(local, PORT, "left").join(iata, PORT, "left").na.fill(0, ["n_local", "n_iata", "n_regions"])
+    return matched.select(PORT, "n_records", "n_local", "n_iata", "n_regions")

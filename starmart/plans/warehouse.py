@@ -8,6 +8,7 @@ Layout under a warehouse root::
     <root>/backfill_progress               days a backfill has finished (Parquet, appended)
     <root>/backfill_staging                raw records partitioned by arrival day, for a backfill
     <root>/day_swaps                       new contents of stored days while they are being put in place
+    <root>/erased_travellers               admission numbers that no load may bring back
 
 The dimensions are written before the fact. The fact is conformed against
 the dimensions as stored, not against a second evaluation of the cleaners.
@@ -28,13 +29,13 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
-from starmart.operators.conform import all_ok, failed_relations, integrity_report, verdict
+from starmart.operators.conform import DEFAULT_MAX_BROADCAST_ROWS, all_ok, failed_relations, integrity_report, verdict
 from starmart.operators.reuse import persisted, run_together
-from starmart.functions.parse import days_after
+from starmart.functions.parse import days_after, truncate_to
 from starmart.plans.arrivals import (
     ARRIVAL_RECORDS_SCHEMA,
     DEFAULT_EPOCH,
@@ -55,6 +56,8 @@ REJECTED_DIR = "rejected"
 PROGRESS_DIR = "backfill_progress"
 STAGING_DIR = "backfill_staging"
 SWAPS_DIR = "day_swaps"
+ERASED_DIR = "erased_travellers"
+TRAVELLER = "immigration_admission_number"
 # Partition column of the staged raw records: their decoded arrival date.
 STAGE_DAY = "arrival_day"
 # Spark's directory name for rows whose partition value is NULL.
@@ -90,6 +93,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose write job committed, in ascending order."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
+
+
 # --------------------------------------------------------------- sinks
 
 
@@ -223,13 +233,18 @@ def build_from_sources(
         existing = [p for p in targets if path_exists(spark, p)]
         if existing:
             raise FileExistsError(f"warehouse output already exists: {existing}")
-    star = Star.from_sources(sources, epoch)
+    stored = write_tables(spark, Star.from_sources(sources, epoch), root, mode, reuse_flags)
+    return _audited(spark, stored, root)
+
+
+def write_tables(spark: SparkSession, star: Star, root: str, mode: str = "error", reuse_flags: bool = False) -> Star:
+    """Write all tables of a warehouse without auditing them; return the star over the stored dimensions."""
     write_dimensions(star.dims, root, mode)
-    return _finish(spark, star, root, mode, reuse_flags)
+    return _write_fact_tables(spark, star, root, mode, reuse_flags)
 
 
-def _finish(spark: SparkSession, star: Star, root: str, mode: str, reuse_flags: bool = False) -> BuildResult:
-    stored = star.with_dims(read_dimensions(spark, root))
+def _write_fact_tables(spark: SparkSession, star: Star, root: str, mode: str, reuse_flags: bool = False) -> Star:
+    stored = star.with_dims(read_dimensions(spark, root)).with_fact(without_erased(spark, root, star.fact))
     if reuse_flags:
         # One pass over the raw fact: flag it, keep it, and split it into kept and rejected rows.
         with persisted(stored.flagged()) as flagged:
@@ -245,6 +260,10 @@ def _finish(spark: SparkSession, star: Star, root: str, mode: str, reuse_flags:
                 lambda: write_rejected(stored.rejected(), table_path(root, REJECTED_DIR), mode),
             ]
         )
+    return stored
+
+
+def _audited(spark: SparkSession, stored: Star, root: str) -> BuildResult:
     report = audit(spark, root, stored)
     passed = verdict(report)
     if not passed:
@@ -287,7 +306,35 @@ def resume_from_sources(
         ok = is_complete(spark, path) and same_rows(read_dimension(spark, root, name), star.dims[name])
         if not ok:
             write_dimension(star.dims[name], path, "overwrite")
-    return _finish(spark, star, root, "overwrite")
+    return _audited(spark, _write_fact_tables(spark, star, root, "overwrite"), root)
+
+
+# --------------------------------------------------- erased travellers
+
+
+def mark_erased(spark: SparkSession, root: str, rows: DataFrame, number: Column | None = None) -> DataFrame:
+    """``rows`` with the boolean ``__erased``: whether their traveller was erased from this warehouse.
+
+    ``number`` gives a row's admission number; rows without one are never erased.
+    """
+    path = table_path(root, ERASED_DIR)
+    if not is_complete(spark, path):
+        return rows.withColumn("__erased", F.lit(False))
+    listed = spark.read.schema(ERASED_SCHEMA).parquet(path).distinct()
+    listed = F.broadcast(listed) if listed.count() <= DEFAULT_MAX_BROADCAST_ROWS else listed
+    listed = listed.select(F.col("admission_number").alias("__number"), F.lit(True).alias("__listed"))
+    found = rows.join(listed, (F.col(TRAVELLER) if number is None else number) == F.col("__number"), "left")
+    return found.withColumn("__erased", F.col("__listed").isNotNull()).drop("__number", "__listed")
+
+
+ERASED_SCHEMA = "admission_number bigint"
+
+
+def without_erased(spark: SparkSession, root: str, rows: DataFrame, number: Column | None = None) -> DataFrame:
+    """``rows`` without those of travellers who were erased from this warehouse."""
+    if not is_complete(spark, table_path(root, ERASED_DIR)):
+        return rows
+    return mark_erased(spark, root, rows, number).where(~F.col("__erased")).drop("__erased")
 
 
 # ---------------------------------------------------------- daily load
@@ -381,7 +428,7 @@ def load_days(
     rejected_path = table_path(root, REJECTED_DIR)
     pushed = raw_day_filter(epoch, days)
     source = raw.where(pushed) if pushed is not None else raw
-    batch = clean_arrivals(source, epoch).where(in_days(PARTITION_COLUMN, days))
+    batch = without_erased(spark, root, clean_arrivals(source, epoch).where(in_days(PARTITION_COLUMN, days)))
     if stored is None:
         stored = Star({}, None, read_dimensions(spark, root))
     finish_swaps(spark, root)
@@ -567,6 +614,7 @@ def backfill(
     backfill has finished.
     """
     check_records(raw)
+    raw = without_erased(spark, root, raw, truncate_to("admnum", "bigint"))
     run = input_code(raw, epoch)
     finish_swaps(spark, root)
     earlier = 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import bag
 from starmart.operators.conform import verdict
-from starmart.plans import deliveries, warehouse
+from starmart.plans import deliveries, erasure, warehouse
 from starmart.plans.arrivals import clean_arrivals, parquet_catalog
 from starmart.plans.star import Star
 from starmart.streaming import arrivals as streams
@@ -179,3 +179,50 @@ def test_differing_days_count_rows_as_bags(spark, star, raw):
     expected = {"2016-06-05": (one.count() + copies, one.count(), 0, copies)}
     assert found == expected | ({None: (0, undated, undated, 0)} if undated else {})
     assert deliveries.differing_days(fact, fact).count() == 0
+
+
+def test_erased_travellers_stay_away(spark, star, raw, root, monkeypatch):
+    warehouse.backfill(spark, raw, root)
+    number = F.col("admnum").cast("bigint")
+    gone = (number % 7 == 0) & (F.coalesce(F.col("arrdate") != 20610.0, F.lit(True)))
+    numbers = raw.where(gone).select(number.alias("n"))
+    numbers = numbers.unionByName(numbers).unionByName(spark.createDataFrame([(None,)], "n bigint"))
+    left = raw.join(numbers.distinct(), number == F.col("n"), "left_anti")
+    # A day on which no erased traveller arrived keeps its files.
+    assert left.where("arrdate = 20610").count() == raw.where("arrdate = 20610").count() > 0
+    still = files(root, "2016-06-05")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse, "_put_in_place", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            erasure.erase_travellers(spark, root, numbers)
+    erasure.erase_travellers(spark, root, numbers)
+    assert_holds(spark, star, root, left)
+    assert files(root, "2016-06-05") == still
+    # None of the ways in which records arrive brings them back.
+    day = warehouse.read_fact(spark, f"{root}/fact").where("immigration_arrival_date IS NOT NULL").first().immigration_arrival_date
+    warehouse.load_days(spark, raw, root, [day, None])
+    deliveries.merge_records(spark, raw, root)
+    assert_holds(spark, star, root, left)
+    warehouse.backfill(spark, raw, root)
+    assert_holds(spark, star, root, left)
+    assert erasure.erase_travellers(spark, root, numbers).count() == 0
+
+
+def test_a_correction_to_an_erased_number_removes_the_record(spark, star, raw, root):
+    deliveries.merge_records(spark, raw, root)
+    one = raw.where("arrdate = 20573").orderBy("cicid").limit(1)
+    erasure.erase_travellers(spark, root, spark.createDataFrame([(-5,)], "n bigint"))
+    deliveries.merge_records(spark, one.withColumn("admnum", F.lit(-5.0)), root)
+    assert_holds(spark, star, root, raw.join(one.select("cicid"), "cicid", "left_anti").select(*raw.columns))
+
+
+def test_erasure_reports_rows_per_day(spark, star, raw, root):
+    deliveries.merge_records(spark, raw, root)
+    cleaned = clean_arrivals(raw)
+    first = cleaned.where("immigration_admission_number IS NOT NULL").orderBy("immigration_id").first().immigration_admission_number
+    own = F.coalesce(F.col("immigration_admission_number") == first, F.lit(False))
+    report = erasure.erase_travellers(spark, root, spark.createDataFrame([(first,)], "n bigint")).collect()
+    days = {r[0] for r in cleaned.where(own).select("immigration_arrival_date").distinct().collect()}
+    assert {r.arrival_date for r in report} == days
+    assert sum(r.n_fact_removed for r in report) == star.conformed(cleaned).where(own).count()
+    assert sum(r.n_rejected_removed for r in report) == star.rejected(cleaned).where(own).count()

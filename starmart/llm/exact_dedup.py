@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tables import attach_groups, checked_side, stored
 
-FAN_IN = 32
+# Runs merged into one in each round.
+FAN_IN = 8
 # A row's number holds the partition that wrote it above this many bits.
 _PARTITION_BITS = 33
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Decimal text: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
+# The same with an optional exponent, as doubles print.
+NUMBER_TEXT = DECIMAL_TEXT.replace(r" *\z", r"([eE][+-]?[0-9]+)? *\z")
 # Eight digits, as in a packed MMddyyyy or yyyyMMdd date.
 EIGHT_DIGITS = r"^[0-9]{8}\z"
 
@@ -41,6 +43,12 @@ def parse_decimal_text(c: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast("double"))
 
 
+def parse_number_text(c: Column | str) -> Column:
+    """Number text with an optional exponent to double; NULL otherwise."""
+    c = col_of(c)
+    return F.when(c.rlike(NUMBER_TEXT), F.trim(c).try_cast("double"))
+
+
 def decimal_text_to_int(c: Column | str) -> Column:
     """Decimal text truncated to int, so ``1.0`` gives 1 and ``9.5`` gives 9."""
     return parse_decimal_text(c).try_cast("int")

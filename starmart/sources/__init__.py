@@ -10,6 +10,7 @@ from starmart.sources.catalog import (
     schema_conformance,
     schema_conformance_frame,
 )
+from starmart.sources.layouts import read_changing_layouts
 from starmart.sources.readers import clean_header, read_delimited, read_parquet_dataset, read_positional
 
 __all__ = [
@@ -20,6 +21,7 @@ __all__ = [
     "load_report",
     "missing_required",
     "open_source",
+    "read_changing_layouts",
     "read_delimited",
     "read_parquet_dataset",
     "read_positional",

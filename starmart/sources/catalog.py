@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.operators.reuse import run_together
+from starmart.sources.layouts import read_changing_layouts
 from starmart.sources.readers import read_delimited, read_parquet_dataset, read_positional
 
 
@@ -24,8 +25,9 @@ from starmart.sources.readers import read_delimited, read_parquet_dataset, read_
 class SourceSpec:
     """How to open one source.
 
-    ``fmt`` is ``parquet``, ``csv`` (delimited with a header) or ``positional``
-    (headerless delimited read against ``schema``). ``required`` lists the
+    ``fmt`` is ``parquet``, ``changing_parquet`` (files of several layouts),
+    ``csv`` (delimited with a header) or ``positional`` (headerless delimited
+    read against ``schema``). ``required`` lists the
     columns the cleaning step reads.
     """
 
@@ -56,6 +58,8 @@ def open_source(spark: SparkSession, spec: SourceSpec, declared: bool = False) -
     """
     if spec.fmt == "parquet":
         df = read_parquet_dataset(spark, spec.path, spec.schema if declared else None)
+    elif spec.fmt == "changing_parquet":
+        df = read_changing_layouts(spark, spec.path, spec.schema, spec.required)
     elif spec.fmt == "csv":
         df = read_delimited(spark, spec.path, sep=spec.sep)
     elif spec.fmt == "positional":

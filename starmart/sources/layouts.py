@@ -20,7 +20,8 @@ from starmart.functions.parse import parse_int_text, parse_number_text
 from starmart.operators.reuse import run_together
 
 
-def _as_declared(column: Column, found: DataType, declared: DataType) -> Column:
+def as_declared(column: Column, found: DataType, declared: DataType) -> Column:
+    """A column as its declared type; what does not convert is NULL."""
     if found == declared:
         return column
     if isinstance(found, StringType) and isinstance(declared, NumericType):
@@ -63,7 +64,7 @@ def read_changing_layouts(spark: SparkSession, path: str, schema: StructType, re
         columns = []
         for field in schema.fields:
             name = names.get(field.name.lower())
-            value = F.lit(None).cast(field.dataType) if name is None else _as_declared(F.col(f"`{name}`"), layout[name].dataType, field.dataType)
+            value = F.lit(None).cast(field.dataType) if name is None else as_declared(F.col(f"`{name}`"), layout[name].dataType, field.dataType)
             columns.append(value.alias(field.name))
         parts.append(spark.read.schema(layout).parquet(*members).select(*columns))
     if problems:

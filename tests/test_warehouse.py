@@ -101,7 +101,7 @@ def test_daily_load_replaces_only_its_days(spark, small_tables, scratch):
     assert stored.where(F.col(PARTITION_COLUMN) == other).count() > 0
 
 
-def test_backfill_equals_build_and_resumes(spark, small_tables, scratch):
+def test_backfill_equals_build_and_resumes(spark, small_tables, scratch, monkeypatch):
     sources = parquet_catalog(small_tables).open_checked(spark)
     raw = sources["immigration"]
     day = _decoded_day(raw)
@@ -110,13 +110,26 @@ def test_backfill_equals_build_and_resumes(spark, small_tables, scratch):
     root = os.path.join(scratch, "backfill")
     star = Star.from_sources({**sources, "immigration": subset})
     warehouse.write_dimensions(star.dims, root)
+    load_days = warehouse.load_days
+
+    def stop_at_last_day(*args, **options):
+        if args[3] == [picked[-1]]:
+            raise InterruptedError
+        return load_days(*args, **options)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse, "load_days", stop_at_last_day)
+        with pytest.raises(InterruptedError):
+            warehouse.backfill(spark, subset, root)
+    finished = [warehouse.partition_dir(os.path.join(root, "fact"), d) for d in picked[:-1]]
+    before = [_files(d) for d in finished]
     fact = warehouse.backfill(spark, subset, root)
+    assert [_files(d) for d in finished] == before
     assert bag(fact.collect()) == bag(star.conformed().collect())
     progress = spark.read.parquet(os.path.join(root, "backfill_progress", "*"))
     assert progress.count() == 4
-    before = _files(os.path.join(root, "fact"))
+    # Once a backfill has finished, the same input is loaded anew.
     again = warehouse.backfill(spark, subset, root)
-    assert _files(os.path.join(root, "fact")) == before
     assert bag(again.collect()) == bag(star.conformed().collect())
 
 

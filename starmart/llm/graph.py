@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import stored
+from starmart.llm.tables import shuffled, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,15 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = stored(lowest.select("node", F.least("node", "b").alias("component")), "graph-labels")
     while True:
         near = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
+            both.join(shuffled(labels.withColumnRenamed("node", "b")), "b")
             .groupBy(F.col("a").alias("node"))
             .agg(F.min("component").alias("__near"))
         )
-        lower = labels.join(near, "node").select(
+        lower = labels.join(shuffled(near), "node").select(
             "node", F.col("component").alias("__old"), F.least("component", "__near").alias("__label")
         )
         jump = labels.select(F.col("node").alias("__label"), F.col("component").alias("__next"))
-        moved = lower.join(jump, "__label", "left").select("node", F.least("__label", "__next").alias("component"), "__old")
+        moved = lower.join(shuffled(jump), "__label", "left").select("node", F.least("__label", "__next").alias("component"), "__old")
         moved = stored(moved, "graph-labels")
         labels = moved.select("node", "component")
         if moved.where(F.col("component") != F.col("__old")).isEmpty():

@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.graph import connected_components
-from starmart.llm.tables import attach_groups, checked_side, stored
+from starmart.llm.tables import attach_groups, shuffled, stored
 from starmart.llm.words import U, chunks, mix, shingle_sets
 from starmart.session import shared_root
 
@@ -53,6 +53,8 @@ CELL_REACH = 2
 SKETCH_BITS = 1024
 # Sets and shingles compared in one task.
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 800_000
+# Most document numbers broadcast to pick texts; for more, the texts are shuffled.
+BROADCAST_IDS = 100_000
 # Blocks of a component whose largest families are compared together, through one set of each.
 JOINED_BLOCKS = 64
 
@@ -211,7 +213,7 @@ def _may_match(pairs: DataFrame, described: DataFrame, percent: int) -> DataFram
     differ = F.expr(f"aggregate({both}, 0, (n, x) -> n + x)")
     close = differ * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
     loose = pairs.groupBy("a", "b").agg(F.max("tied").alias("tied"))
-    return loose.join(sides[0], "a").join(sides[1], "b").where((F.col("tied") == 1) | close).select("a", "b")
+    return loose.join(shuffled(sides[0]), "a").join(shuffled(sides[1]), "b").where((F.col("tied") == 1) | close).select("a", "b")
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -275,7 +277,7 @@ def _links(wanted: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], per
     """
 
     def compare(placed: DataFrame) -> DataFrame:
-        sets = shingles_of(placed).join(placed.select("node", "place"), "node")
+        sets = shingles_of(placed).join(shuffled(placed.select("node", "place")), "node")
         return stored(sets.groupBy("place").applyInArrow(lambda table: _linked(table, percent), "a long, b long"), "set-links")
 
     def place(component: Column | str, one: Column | int, other: Column | int = 0, kind: str = "") -> Column:
@@ -288,7 +290,7 @@ def _links(wanted: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], per
 
     n_sets, n_shingles = wanted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     bins = max(1, math.ceil(max(2 * n_sets / BLOCK_SETS, 2 * n_shingles / BLOCK_SHINGLES)))
-    dealt = wanted.join(blocks_of(wanted, "blocks"), "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    dealt = wanted.join(shuffled(blocks_of(wanted, "blocks")), "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     together = place(F.lit("small"), F.pmod(F.xxhash64("component"), F.lit(bins)))
     links = compare(dealt.withColumn("place", F.when(F.col("blocks") > 1, place("component", F.col("block"))).otherwise(together)))
     split = stored(dealt.where("blocks > 1"), "split-components")
@@ -296,7 +298,7 @@ def _links(wanted: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], per
 
     def with_families() -> DataFrame:
         found = connected_components(links).withColumnRenamed("component", "family")
-        return stored(split.join(found, "node", "left").withColumn("family", F.coalesce("family", "node")), "split-families")
+        return stored(split.join(shuffled(found), "node", "left").withColumn("family", F.coalesce("family", "node")), "split-families")
 
     span, families = 1, with_families() if most else None
     while span < most:
@@ -369,18 +371,19 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def texts_of(sets: DataFrame) -> DataFrame:
         """Texts of the documents that stand for the sets (``doc_id``)."""
-        ids = checked_side(sets.select(F.col("doc_id").alias("__id")).distinct())
+        ids = sets.select(F.col("doc_id").alias("__id")).distinct()
+        ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids.hint("shuffle_hash")
         return texts.join(ids, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi").select("text")
 
     pairs = stored(candidates(entries, LIST_REACH), "possible-pairs")
     crowded = pairs.where("tied = 1").select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    crowded = stored(described.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(crowded, "node"), "crowded-sets")
+    crowded = stored(described.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(shuffled(crowded), "node"), "crowded-sets")
     cells = texts_of(crowded).mapInArrow(partial(_cells, width=width, percent=percent), "shingle long, place long, node long")
     pairs = pairs.where("tied = 0").unionByName(candidates(cells, CELL_REACH))
     worlds = connected_components(_may_match(pairs, described, percent))
 
     # One document stands for each set that has a possible partner.
-    stand_in = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(worlds, "node")
+    stand_in = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(shuffled(worlds), "node")
     wanted = stored(stand_in.select("node", "doc_id", "component", "n"), "compared-sets")
     families = connected_components(
         _links(wanted, lambda sets: texts_of(sets).mapInArrow(partial(_sets, width=width), "node long, shingles binary"), percent)
@@ -389,11 +392,11 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_code")
     nodes = described.where("node IS NOT NULL").groupBy("node").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("copies"))
     nodes = stored(
-        nodes.join(families, "node", "left").withColumn("component", F.coalesce("component", "node")), "set-families"
+        nodes.join(shuffled(families), "node", "left").withColumn("component", F.coalesce("component", "node")), "set-families"
     )
     named = nodes.groupBy("component").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("members"))
-    named = attach_groups(nodes.drop("first"), named, "component", "members").select("node", "first", "copies")
-    return attach_groups(described, named, "node", "copies").select(
+    named = attach_groups(nodes.drop("first"), named, "component", "members", many=True).select("node", "first", "copies")
+    return attach_groups(described, named, "node", "copies", many=True).select(
         "doc_id", "text_code", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.col("node").alias("set_code"), "first"
     )
 

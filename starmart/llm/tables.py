@@ -27,12 +27,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+def shuffled(table: DataFrame) -> DataFrame:
+    """``table`` as the side of a join that must not be broadcast, since it grows with the documents.
+
+    Spark would broadcast it while its files are small. Each such table then takes
+    many times their size of the driver's memory.
+    """
+    return table.hint("merge")
+
+
+def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, many: bool = False) -> DataFrame:
     """Left-join ``groups`` (one row per ``key``, with its number of rows in ``size``) to ``rows``.
 
     Hot keys, of which there are at most ``HOT_SHARE``, are broadcast, so their
     rows stay where they are. The other rows meet their group in a shuffle in
-    which no key stands out. Rows without a key keep NULLs.
+    which no key stands out. Rows without a key keep NULLs. ``many`` says that
+    there may be nearly as many groups as rows, too many for a broadcast.
     """
     total = rows.count()
     hot = groups.where(F.col(size) * HOT_SHARE > total)
@@ -40,7 +50,7 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     few = F.broadcast(hot)
     return (
         keyed.join(few, key)
-        .unionByName(keyed.join(F.broadcast(hot.select(key)), key, "left_anti").join(groups, key, "left"))
+        .unionByName(keyed.join(F.broadcast(hot.select(key)), key, "left_anti").join(shuffled(groups) if many else groups, key, "left"))
         .unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
     )
 

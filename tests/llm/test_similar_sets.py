@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from starmart.llm import similar_sets
+from starmart.llm import graph, similar_sets, tables
 
 
 def components(texts: list[str], width: int, percent: int) -> list[int]:
@@ -57,3 +57,26 @@ def test_shared_passages_lose_and_add_no_link(spark, monkeypatch, width, percent
     expected = components(texts, width, percent)
     assert [found[i] for i in range(len(texts))] == expected
     assert len(set(expected)) < len(texts)
+
+
+def test_tables_as_long_as_the_documents_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return tables.stored(df, label)
+
+    monkeypatch.setattr(graph, "stored", noted)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(0, 40, 2)] + [(1, 2)], "a long, b long")
+    found = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert found == {i: 0 if i < 4 else i - i % 2 for i in range(40)}
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("BroadcastHashJoin" in p for p in plans)
+
+
+def test_texts_are_found_alike_by_broadcast_and_by_shuffle(spark, monkeypatch):
+    docs = spark.createDataFrame([*enumerate(passages()), (None, "a b c d e f g")], "doc_id long, text string")
+    found = [sorted(map(str, similar_sets.similar_groups(docs).collect()))]
+    monkeypatch.setattr(similar_sets, "BROADCAST_IDS", 0)
+    found.append(sorted(map(str, similar_sets.similar_groups(docs).collect())))
+    assert found[0] == found[1]

@@ -121,6 +121,19 @@ def test_dedup_of_a_hot_record(spark, small_tables, scratch):
     assert deduped.where(F.col("immigration_id") == int(hot_id)).count() == 1
 
 
+def test_seen_record_ids_are_kept_once_and_on_disk(spark, small_tables, scratch):
+    incoming, ckpt = os.path.join(scratch, "incoming"), os.path.join(scratch, "ckpt")
+    read_table(spark, small_tables, "arrival_records").write.parquet(incoming)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    query = streams.record_dedup(spark, incoming, os.path.join(scratch, "dedup"), ckpt)
+    streams.run_to_end([query])
+    with open(os.path.join(ckpt, "offsets", "0"), encoding="utf-8") as fh:
+        assert "RocksDBStateStoreProvider" in fh.read()
+    assert len(os.listdir(os.path.join(ckpt, "state"))) == 1
+    assert spark.conf.get(provider, None) == before
+
+
 def test_compacted_running_counts_read_the_same(spark, small_tables, scratch):
     star = Star.from_tables(spark, small_tables)
     root = os.path.join(scratch, "wh")

@@ -102,3 +102,13 @@ def test_attach_without_broadcast_matches(spark, tables):
     big = attach(star.fact, [("immigration_country_origin", names)], max_broadcast_rows=0)
     assert bag(small.collect()) == bag(big.collect())
     assert small.count() == star.fact.count()
+
+
+def test_kept_key_sets_are_broadcast_by_one_task(spark):
+    dims = {"visa": spark.createDataFrame([(i % 50,) for i in range(200)], "visa_code int")}
+    keys = key_sets(dims, [ForeignKey("visa", "immigration_visa_code", "visa_code")]).persist()
+    try:
+        assert keys.frames["visa"].rdd.getNumPartitions() == 1
+        assert sorted(r[0] for r in keys.frames["visa"].collect()) == list(range(50))
+    finally:
+        keys.unpersist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import threading
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -240,3 +241,20 @@ def test_parquet_input_is_never_silently_empty(spark, small_tables, scratch):
     shutil.copy(file, os.path.join(scratch, "folder", "data.bin"))
     with pytest.raises(FileNotFoundError):
         read_parquet_dataset(spark, os.path.join(scratch, "folder"), records.schema)
+
+
+def test_a_backfill_loads_days_side_by_side(spark, small_tables, scratch, monkeypatch):
+    sources = parquet_catalog(small_tables).open_checked(spark)
+    day = _decoded_day(sources["immigration"])
+    two = [r[0] for r in sources["immigration"].select(day.alias("d")).where("d is not null").distinct().orderBy("d").limit(2).collect()]
+    subset = sources["immigration"].where(day.isin(*two))
+    star = Star.from_sources({**sources, "immigration": subset})
+    warehouse.write_dimensions(star.dims, scratch)
+    load_days, both = warehouse.load_days, threading.Barrier(2, timeout=60)
+
+    def load_with_the_other(*args, **options):
+        both.wait()
+        return load_days(*args, **options)
+
+    monkeypatch.setattr(warehouse, "load_days", load_with_the_other)
+    assert bag(warehouse.backfill(spark, subset, scratch).collect()) == bag(star.conformed().collect())

@@ -226,3 +226,26 @@ def test_erasure_reports_rows_per_day(spark, star, raw, root):
     assert {r.arrival_date for r in report} == days
     assert sum(r.n_fact_removed for r in report) == star.conformed(cleaned).where(own).count()
     assert sum(r.n_rejected_removed for r in report) == star.rejected(cleaned).where(own).count()
+
+
+def test_day_files_are_written_by_tasks_of_their_own(spark, star, raw, root, monkeypatch):
+    """A task sorts the rows it writes, so it gets those of one file, however many the files of a swap are."""
+    fact = star.conformed(clean_arrivals(raw))
+    for part in range(3):
+        warehouse.append_rows(fact.where(F.col("immigration_id") % 3 == part), root, "fact")
+    held = []
+    overwrite = warehouse._overwrite_days
+
+    def seen(rows, *args, **options):
+        per_task = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct(F.coalesce(F.col("immigration_arrival_date").cast("string"), F.lit("none"))))
+        held.extend(n for _, n in per_task.collect())
+        overwrite(rows, *args, **options)
+
+    monkeypatch.setattr(warehouse, "_overwrite_days", seen)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # one read split holds all of these small files
+    try:
+        assert {r.files_after for r in deliveries.compact_days(spark, root).collect()} == {1}
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert len(held) > 1 and set(held) == {1}
+    assert bag(warehouse.read_fact(spark, f"{root}/fact").collect()) == bag(fact.collect())

@@ -249,3 +249,20 @@ def test_day_files_are_written_by_tasks_of_their_own(spark, star, raw, root, mon
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert len(held) > 1 and set(held) == {1}
     assert bag(warehouse.read_fact(spark, f"{root}/fact").collect()) == bag(fact.collect())
+
+
+def test_an_erasure_spreads_the_days_it_writes_anew(spark, star, raw, root):
+    """A task sorts the rows it writes, so it gets a shuffle partition of them and not all that one read split holds."""
+    deliveries.merge_records(spark, raw, root)
+    numbers = clean_arrivals(raw).select("immigration_admission_number").where("immigration_admission_number % 3 = 0")
+    settings = {"spark.sql.files.minPartitionNum": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        days = {r.arrival_date for r in erasure.erase_travellers(spark, root, numbers).collect()}
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    # File names begin with the number of the task that wrote them.
+    tasks = {name.split("-")[1] for day in days if day for name in files(root, str(day))}
+    assert len(days) > 1 and len(tasks) > 1
